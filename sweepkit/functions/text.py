@@ -7,6 +7,7 @@ Arrow-batched pandas UDF and only for values that are not plain ASCII.
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -50,17 +51,18 @@ def startswith_literal(c: str | Column, prefix: str) -> Column:
     return col_(c).startswith(prefix)
 
 
-def _fold_one(s: str | None) -> str | None:
-    if s is None:
-        return None
-    s = unicodedata.normalize("NFD", s.rstrip(" "))
-    s = "".join(ch for ch in s if unicodedata.category(ch) != "Mn")
-    return s.casefold()
+@functools.cache
+def _fold_udf():
+    """The folding UDF. Its body is a closure, so it ships to Python workers by value
+    and needs only the standard library there, not this package."""
+    def fold_one(s):
+        s = unicodedata.normalize("NFD", s.rstrip(" "))
+        return "".join(ch for ch in s if unicodedata.category(ch) != "Mn").casefold()
 
+    def fold(s: pd.Series) -> pd.Series:
+        return s.map(fold_one, na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def _fold_udf(s: pd.Series) -> pd.Series:
-    return s.map(_fold_one, na_action="ignore")
+    return F.pandas_udf(fold, T.StringType())
 
 
 def fold_text(c: str | Column) -> Column:
@@ -77,4 +79,4 @@ def fold_text(c: str | Column) -> Column:
     # so ASCII rows hand the UDF a NULL instead of their text.
     return F.when(c.isNull(), F.lit(None).cast("string")) \
         .when(ascii_only, F.lower(F.regexp_replace(c, " +$", ""))) \
-        .otherwise(_fold_udf(F.when(~ascii_only, c)))
+        .otherwise(_fold_udf()(F.when(~ascii_only, c)))

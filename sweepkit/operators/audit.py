@@ -91,21 +91,16 @@ def append_audit(spark: SparkSession, path: str, site_id: int, logged_at: dt.dat
                  mode: str, entries: Sequence[tuple[str, int, int]], run_id: str) -> DataFrame:
     """Append one row per (rule, n_deleted, n_remaining) entry, in order, for a run.
 
-    seq continues the site's sequence, so rows stay distinct across runs logged at the
-    same time. If the run's rows are already present nothing is appended. Returns the
-    run's audit rows.
+    seq is the entry's position in the run (1, 2, ...; a pass total comes last), so a
+    row is identified by (site_id, logged_at, run_id, seq). If the run's rows are
+    already present nothing is appended. Returns the run's audit rows.
     """
     done = _rows_of_run(spark, path, site_id, run_id)
     if done is not None and done.limit(1).count() > 0:
         return done.select(AUDIT_COLUMNS)
     if not entries:
         return spark.createDataFrame([], AUDIT_SCHEMA).select(AUDIT_COLUMNS)
-    prior = _read(spark, path)
-    base = 0
-    if prior is not None:
-        # Partition pruning on site_id; one scalar comes back.
-        base = prior.where(F.col("site_id") == site_id).agg(F.max("seq")).first()[0] or 0
-    rows = [(site_id, logged_at, base + i + 1, mode, rule, label_for(rule), int(n), int(rem),
+    rows = [(site_id, logged_at, i + 1, mode, rule, label_for(rule), int(n), int(rem),
              run_id, logged_at.date()) for i, (rule, n, rem) in enumerate(entries)]
     df = spark.createDataFrame(rows, AUDIT_SCHEMA)
     df.coalesce(1).write.mode("append").partitionBy("site_id", "log_date").parquet(path)
