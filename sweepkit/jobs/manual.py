@@ -126,9 +126,11 @@ def disable_autoload(spark: SparkSession, site_dir: str,
     changed = hit & ~F.coalesce(F.col("autoload") == "no", F.lit(False))
     updated = opts.withColumn("__changed", changed) \
         .withColumn("autoload", F.when(hit, F.lit("no")).otherwise(F.col("autoload")))
+    # Partitioned by whether the flag changed: the count comes from the written layout.
     path = run.write_once("site_options", updated.withColumn(
-        "changed", F.col("__changed")).drop("__changed"), partition_by=["changed"])
-    n_changed = spark.read.parquet(path).where(F.col("changed")).count()
+        "autoload_update", F.when(F.col("__changed"), "changed").otherwise("unchanged"))
+        .drop("__changed"), partition_by=["autoload_update"])
+    n_changed = spark.read.parquet(path).where(F.col("autoload_update") == "changed").count()
     append_audit(spark, audit_path(spark, site_dir), cfg.site_id, cfg.as_of, "MANUAL",
                  [("wp_options_autoload", len(names), 0)], run.run_id)
     return spark.createDataFrame([(len(names), n_changed)], "requested bigint, changed bigint")

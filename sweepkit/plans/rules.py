@@ -107,7 +107,7 @@ def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> No
         j = df.join(F.broadcast(sel), df["__group_id"] == sel["__sel"], "left")
     else:
         keys = list(rule.key)
-        sel = (df.where(hit).select(*[F.col(k).alias(f"__s_{k}") for k in keys])
+        sel = (df.where(hit).select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct()
                .orderBy(*[f"__s_{k}" for k in keys]).limit(limit).withColumn("__in", F.lit(True)))
         cond = None
         for k in keys:
