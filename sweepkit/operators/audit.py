@@ -73,15 +73,23 @@ def label_for(rule: str) -> str:
     return RULE_LABELS.get(rule, rule)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at `path` with its declared schema (partition columns included), or
+    None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path)
     except AnalysisException:
         return None
+    return spark.read.schema(schema).parquet(path)
 
 
-def _rows_of_run(spark: SparkSession, path: str, site_id: int, run_id: str) -> DataFrame | None:
-    df = _read(spark, path)
+def read_audit(spark: SparkSession, path: str) -> DataFrame | None:
+    return _read(spark, path, AUDIT_SCHEMA)
+
+
+def _rows_of_run(spark: SparkSession, path: str, site_id: int, run_id: str,
+                 schema: T.StructType = AUDIT_SCHEMA) -> DataFrame | None:
+    df = _read(spark, path, schema)
     if df is None:
         return None
     return df.where((F.col("site_id") == site_id) & (F.col("run_id") == run_id))
@@ -115,7 +123,7 @@ def append_details(spark: SparkSession, path: str, site_id: int, logged_at: dt.d
     the DataFrame, without passing through the driver.
     """
     cols = ["site_id", "logged_at", "seq", "item", "n"]
-    done = _rows_of_run(spark, path, site_id, run_id)
+    done = _rows_of_run(spark, path, site_id, run_id, DETAIL_SCHEMA)
     if done is not None and done.limit(1).count() > 0:
         return done.select(cols)
     df = counts.where(F.col("n") > 0).select(
@@ -124,7 +132,7 @@ def append_details(spark: SparkSession, path: str, site_id: int, logged_at: dt.d
         F.lit(seq).cast("bigint").alias("seq"), F.col("item").cast("string"),
         F.col("n").cast("bigint"), F.lit(run_id).alias("run_id"))
     df.write.mode("append").partitionBy("site_id").parquet(path)
-    out = _rows_of_run(spark, path, site_id, run_id)
+    out = _rows_of_run(spark, path, site_id, run_id, DETAIL_SCHEMA)
     return out.select(cols) if out is not None else df.select(cols)
 
 
