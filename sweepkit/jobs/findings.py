@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepkit.functions.rows import literal_rows
 from sweepkit.functions.text import fold_text
 from sweepkit.jobs.common import DEFAULT_CONFIG, site_for
 from sweepkit.operators import dedup, integrity, purge, transients
@@ -42,7 +43,7 @@ def _term_ids(s: Site) -> DataFrame:
 def _termmeta(s: Site) -> DataFrame:
     if s.has("termmeta"):
         return s["termmeta"]
-    return s.spark.createDataFrame([], "meta_id bigint, term_id bigint, meta_key string, meta_value string")
+    return literal_rows(s.spark, [], "meta_id bigint, term_id bigint, meta_key string, meta_value string")
 
 
 def orphan_termmeta(spark: SparkSession, site_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def orphan_action_logs(spark: SparkSession, site_dir: str) -> DataFrame:
     """Scheduler log rows whose job is gone; NULL job ids included."""
     s = site_for(spark, site_dir)
     if not s.scheduler_enabled:
-        return s.spark.createDataFrame([], "log_id bigint, action_id bigint, message string, "
+        return literal_rows(s.spark, [], "log_id bigint, action_id bigint, message string, "
                                            "log_date_gmt timestamp_ntz")
     return integrity.orphans(s["scheduler_logs"], s["scheduler_actions"], "action_id", "action_id")
 
@@ -134,7 +135,7 @@ def action_scheduler_old(spark: SparkSession, site_dir: str) -> DataFrame:
     """Finished jobs scheduled more than seven days before the run."""
     s = site_for(spark, site_dir)
     if not s.scheduler_enabled:
-        return s.spark.createDataFrame([], "action_id bigint, hook string, status string, "
+        return literal_rows(s.spark, [], "action_id bigint, hook string, status string, "
                                            "scheduled_date_gmt timestamp_ntz, args string, attempts bigint")
     return purge.finished_jobs_older_than(s["scheduler_actions"], DEFAULT_CONFIG.as_of,
                                           DEFAULT_CONFIG.job_retention_days)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepkit.config import SweepConfig
+from sweepkit.functions.rows import literal_rows
 from sweepkit.jobs.common import (DEFAULT_CONFIG, SITE_HANDLERS, audit_details_path, audit_path,
                                   run_for, site_for)
 from sweepkit.operators import integrity, registry
@@ -71,7 +72,7 @@ def delete_keys(spark: SparkSession, site_dir: str, scope: str, keys: Sequence[s
         per_table = c if per_table is None else per_table.unionByName(c)
     total = per_table.agg(F.coalesce(F.sum("n_deleted"), F.lit(0))).first()[0]
     seq = None
-    details = spark.createDataFrame([], "site_id bigint, logged_at timestamp_ntz, seq bigint, item string, n bigint")
+    details = literal_rows(spark, [], "site_id bigint, logged_at timestamp_ntz, seq bigint, item string, n bigint")
     if total > 0:
         rows = append_audit(spark, audit_path(spark, site_dir), cfg.site_id, cfg.as_of, "MANUAL",
                             [("custom_fields", total, 0)], run.run_id)
@@ -133,7 +134,7 @@ def disable_autoload(spark: SparkSession, site_dir: str,
     n_changed = spark.read.parquet(path).where(F.col("autoload_update") == "changed").count()
     append_audit(spark, audit_path(spark, site_dir), cfg.site_id, cfg.as_of, "MANUAL",
                  [("wp_options_autoload", len(names), 0)], run.run_id)
-    return spark.createDataFrame([(len(names), n_changed)], "requested bigint, changed bigint")
+    return literal_rows(spark, [(len(names), n_changed)], "requested bigint, changed bigint")
 
 
 def delete_cron_events(spark: SparkSession, site_dir: str, confirmed: bool = True,

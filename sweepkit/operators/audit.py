@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sweepkit.functions.rows import literal_rows
+
 # Display text of each rule key in the audit trail. A rule missing here is shown
 # under its own key.
 RULE_LABELS = {
@@ -107,10 +109,10 @@ def append_audit(spark: SparkSession, path: str, site_id: int, logged_at: dt.dat
     if done is not None and done.limit(1).count() > 0:
         return done.select(AUDIT_COLUMNS)
     if not entries:
-        return spark.createDataFrame([], AUDIT_SCHEMA).select(AUDIT_COLUMNS)
+        return literal_rows(spark, [], AUDIT_SCHEMA).select(AUDIT_COLUMNS)
     rows = [(site_id, logged_at, i + 1, mode, rule, label_for(rule), int(n), int(rem),
              run_id, logged_at.date()) for i, (rule, n, rem) in enumerate(entries)]
-    df = spark.createDataFrame(rows, AUDIT_SCHEMA)
+    df = literal_rows(spark, rows, AUDIT_SCHEMA)
     df.coalesce(1).write.mode("append").partitionBy("site_id", "log_date").parquet(path)
     return _rows_of_run(spark, path, site_id, run_id).select(AUDIT_COLUMNS)
 

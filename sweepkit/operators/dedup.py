@@ -3,48 +3,84 @@
 Groups compare exactly with NULL equal to NULL. The survivor is always the lowest id
 (never dropDuplicates, whose survivor is arbitrary).
 
-Plan: one partial+final aggregation finds, per group, the lowest id and the group
-size; a join back on the group columns (null-safe) marks every other member. The
-aggregation combines map-side, so a hot group (one owner's repeated value making up a
-third of the table) collapses to one row per map task before the shuffle, and AQE's
-skew-join handling splits the hot group's rows across tasks in the join back. A
-row_number window would instead sort the whole hot group in one task.
+Plan, built so that wide values are never shuffled for the whole table:
+
+1. A narrow pass shuffles only (owner, 64-bit hash of the other group columns, 1) and
+   counts per (owner, hash) with map-side combining, so a hot group (one owner's
+   repeated value making up a third of the table) collapses to one row per task.
+   (owner, hash) pairs seen twice or more are the candidates.
+2. The candidate pairs are materialized and measured; when small they are broadcast,
+   so every row learns whether it is a candidate without moving.
+3. Only candidate rows are grouped exactly on (owner, key, value), null-safe, for the
+   lowest id and group size, and joined back. A hash collision only adds a candidate;
+   it never merges two different values.
+
+No window sorts a group in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepkit.operators.sizing import measured_side
+
+
+def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
+    return [keys.get(c, c) if keys else c for c in by]
+
+
+def _candidates(df: DataFrame, gcols: list[str], eligible: Column | None) -> DataFrame:
+    """`df` with boolean __cand: eligible rows whose (owner, hash) pair repeats."""
+    owner, wide = gcols[0], gcols[1:]
+    el = eligible if eligible is not None else F.lit(True)
+    h = F.xxhash64(*[F.col(c) for c in wide]) if wide else F.lit(0).cast("bigint")
+    hashed = df.withColumn("__h", h).withColumn("__el", el)
+    pairs = (hashed.where(F.col("__el")).groupBy(F.col(owner).alias("__co"), F.col("__h").alias("__ch"))
+             .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
+    pairs = measured_side(pairs).withColumn("__hit_pair", F.lit(True))
+    j = hashed.join(pairs, hashed[owner].eqNullSafe(pairs["__co"]) & (hashed["__h"] == pairs["__ch"]), "left")
+    return j.withColumn("__cand", F.col("__el") & F.coalesce(F.col("__hit_pair"), F.lit(False))) \
+        .drop("__co", "__ch", "__hit_pair", "__el")
+
+
+def _exact_groups(rows: DataFrame, gcols: list[str], id_col: str) -> DataFrame:
+    return (rows.groupBy(*gcols)
+            .agg(F.min(id_col).alias("kept_id"), F.count(F.lit(1)).alias("n_members"))
+            .where(F.col("n_members") > 1))
+
 
 def duplicate_groups(df: DataFrame, by: Sequence[str], id_col: str,
                      keys: dict[str, str] | None = None) -> DataFrame:
     """One row per group of two or more rows: the group columns, kept_id, n_members.
 
-    keys -- optional map from group column to a derived column to group on instead
-    (for folded comparison); the derived columns must already exist on `df`.
+    keys -- optional map from group column to a derived column to compare instead
+    (folded comparison); the derived columns must already exist on `df`.
     """
-    gcols = [keys.get(c, c) if keys else c for c in by]
-    return (df.groupBy(*gcols)
-            .agg(F.min(id_col).alias("kept_id"), F.count(F.lit(1)).alias("n_members"))
-            .where(F.col("n_members") > 1))
+    gcols = _gcols(by, keys)
+    cand = _candidates(df.select(*dict.fromkeys(gcols + [id_col])), gcols, None)
+    return _exact_groups(cand.where(F.col("__cand")), gcols, id_col)
 
 
 def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
-                    keys: dict[str, str] | None = None) -> DataFrame:
-    """`df` with column kept_id: the group's survivor for members of duplicate groups,
-    NULL for rows in no such group. A row is removable when kept_id != id."""
-    gcols = [keys.get(c, c) if keys else c for c in by]
-    groups = duplicate_groups(df, by, id_col, keys)
-    g = groups.select(*[F.col(c).alias(f"__g_{i}") for i, c in enumerate(gcols)], "kept_id")
+                    keys: dict[str, str] | None = None, eligible: Column | None = None) -> DataFrame:
+    """`df` with column kept_id: the group's survivor for members of duplicate groups
+    (among `eligible` rows), NULL for every other row. A row is removable when
+    kept_id != id."""
+    gcols = _gcols(by, keys)
+    flagged = _candidates(df, gcols, eligible)
+    cand = flagged.where(F.col("__cand"))
+    g = _exact_groups(cand, gcols, id_col)
+    g = g.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(gcols)], "kept_id")
     cond = None
     for i, c in enumerate(gcols):
-        e = df[c].eqNullSafe(g[f"__g_{i}"])
+        e = cand[c].eqNullSafe(g[f"__g{i}"])
         cond = e if cond is None else cond & e
-    out = df.join(g, cond, "left")
-    return out.drop(*[f"__g_{i}" for i in range(len(gcols))])
+    marked = cand.join(g, cond, "left").drop(*[f"__g{i}" for i in range(len(gcols))])
+    rest = flagged.where(~F.col("__cand")).withColumn("kept_id", F.lit(None).cast(df.schema[id_col].dataType))
+    return marked.unionByName(rest).drop("__h", "__cand")
 
 
 def duplicates(df: DataFrame, by: Sequence[str], id_col: str) -> DataFrame:

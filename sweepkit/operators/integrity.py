@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepkit.operators.sizing import measured_side
+
 _PK = "__parent_key"
 
 
@@ -26,26 +28,55 @@ def parent_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(F.col(f"`{key}`").alias(_PK)).where(F.col(_PK).isNotNull()).distinct()
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+def missing_parent_keys(child: DataFrame, parent: DataFrame, child_key: str,
+                        parent_key: str) -> DataFrame:
+    """The distinct non-NULL child keys that match no parent key (column __mk).
+
+    The child's keys are deduplicated map-side first, so an owner holding a third of all
+    rows becomes one row per task before anything is shuffled; only distinct keys meet
+    the parent table.
+    """
+    owners = child.select(F.col(f"`{child_key}`").alias("__mk")).where(F.col("__mk").isNotNull()).distinct()
+    pk = parent.select(F.col(f"`{parent_key}`").alias(_PK))
+    return owners.join(pk, owners["__mk"] == pk[_PK], "left_anti")
+
+
+def _missing_flags(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+                   measured: bool) -> DataFrame:
+    miss = missing_parent_keys(child, parent, child_key, parent_key)
+    if measured:
+        miss = measured_side(miss)
+    return miss.withColumn("__missing", F.lit(True))
+
+
+def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+            measured: bool = True) -> DataFrame:
     """Rows of `child` whose `child_key` equals no `parent_key` of `parent`.
 
     A NULL child key matches nothing and so is an orphan; so is owner 0 when no parent
     has id 0. Columns pass through unchanged.
+
+    Plan: distinct child keys are anti-joined with the parent keys; the missing keys,
+    usually few, are materialized and broadcast when measured small, so the child rows
+    are filtered where they lie instead of being shuffled (measured=False leaves the
+    choice to the planner).
     """
-    pk = parent.select(F.col(f"`{parent_key}`").alias(_PK))
-    return child.join(pk, child[f"`{child_key}`"] == pk[_PK], "left_anti")
+    miss = _missing_flags(child, parent, child_key, parent_key, measured)
+    j = child.join(miss, child[f"`{child_key}`"] == miss["__mk"], "left")
+    return j.where(F.col("__missing") | child[f"`{child_key}`"].isNull()).drop("__mk", "__missing")
 
 
 def with_parent_flag(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
-                     flag: str) -> DataFrame:
+                     flag: str, measured: bool = True) -> DataFrame:
     """Add boolean `flag`: whether the row's `child_key` exists among the parent keys.
 
-    A left outer join against the distinct parent keys, so each child row appears
-    exactly once; the aggregate's hash partitioning is reused by the join.
+    Built like `orphans`: only distinct child keys meet the parent, and the (measured)
+    set of missing keys is joined back, so each child row appears exactly once.
     """
-    pk = parent_keys(parent, parent_key).withColumn(flag, F.lit(True))
-    joined = child.join(pk, child[f"`{child_key}`"] == pk[_PK], "left")
-    return joined.drop(_PK).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    miss = _missing_flags(child, parent, child_key, parent_key, measured)
+    j = child.join(miss, child[f"`{child_key}`"] == miss["__mk"], "left")
+    exists = child[f"`{child_key}`"].isNotNull() & F.col("__missing").isNull()
+    return j.withColumn(flag, exists).drop("__mk", "__missing")
 
 
 def children_of(child: DataFrame, removed_parents: DataFrame, child_key: str,

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sweepkit.functions.rows import literal_rows
 from sweepkit.functions.sizes import autoload_status, item_size_label, kilobytes, total_size_label
 from sweepkit.functions.text import byte_length, contains_ci
 from sweepkit.sources.site import Site
@@ -48,7 +49,7 @@ def key_catalog(site: Site, scope: str = "post") -> DataFrame:
         k = site[t].select("meta_key")
         keys = k if keys is None else keys.unionByName(k)
     if keys is None:
-        return site.spark.createDataFrame([], "meta_key string")
+        return literal_rows(site.spark, [], "meta_key string")
     return keys.distinct().orderBy("meta_key")
 
 
@@ -61,7 +62,7 @@ def key_search(site: Site, scope: str, text: str) -> DataFrame:
                                              contains_ci("meta_key", text))
         keys = k if keys is None else keys.unionByName(k)
     if keys is None:
-        return site.spark.createDataFrame([], "meta_key string")
+        return literal_rows(site.spark, [], "meta_key string")
     return keys.distinct().orderBy("meta_key")
 
 

@@ -39,8 +39,7 @@ def _rows(agg: DataFrame, names: list[str]) -> DataFrame:
 
 def duplicate_members(df: DataFrame, owner: str, id_col: str) -> DataFrame:
     """Rows in duplicate groups, survivors included (one row, column `members`)."""
-    g = duplicate_groups(df.select(owner, "meta_key", "meta_value", id_col),
-                         [owner, "meta_key", "meta_value"], id_col)
+    g = duplicate_groups(df, [owner, "meta_key", "meta_value"], id_col)
     return g.agg(_long(F.sum("n_members")).alias("members"))
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
+from sweepkit.functions.rows import literal_rows
 from sweepkit.operators.audit import append_audit
-from sweepkit.plans.rules import RULES, Tables, apply_capped, run_rules, weekly_rule_names
+from sweepkit.plans.rules import HIT, RULES, Tables, apply_capped, run_rules, weekly_rule_names
 from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.site import Site
 from sweepkit.sources.snapshots import KEPT, REMOVED_BY, RunFolder
@@ -185,7 +186,7 @@ def step_rows(spark, res: PassResult, extra: str | None = None) -> DataFrame:
         rows.append(tuple(row))
     if extra:
         schema = T.StructType(STEP_SCHEMA.fields + [T.StructField(extra, T.LongType())])
-    return spark.createDataFrame(rows, schema)
+    return literal_rows(spark, rows, schema)
 
 
 def run_pass(name: str, site: Site, cfg: SweepConfig, run: RunFolder,
@@ -229,8 +230,9 @@ def run_all(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str | None
 def tag_capped(site: Site, cfg: SweepConfig, name: str, limit: int) -> tuple[Tagged | None, dict[str, int]]:
     """A capped daily or weekly pass: each rule claims one batch of its candidates.
 
-    Also returns, per rule, how many candidates the batch leaves for later runs (one
-    count per rule, taken on the tables as the rule sees them).
+    Also returns, per rule, how many rows the uncapped rule would claim on the tables
+    as it sees them; minus the rows the batch removed, that is what is left for later
+    runs.
     """
     if name == "daily":
         if not site.scheduler_enabled:
@@ -241,49 +243,113 @@ def tag_capped(site: Site, cfg: SweepConfig, name: str, limit: int) -> tuple[Tag
         tables = _tables(site, {"posts", "postmeta", "comments", "commentmeta", "term_taxonomy",
                                 "term_relationships", "users", "usermeta", "terms", "termmeta"})
         names = weekly_rule_names(cfg, site.has("termmeta") and site.has("terms"))
-    left: dict[str, int] = {}
     steps = []
+    candidates_all: dict[str, int] = {}
     for i, rule_name in enumerate(names, start=1):
         rule = RULES[rule_name]
         if not tables.has(rule.table):
             continue
-        n_all = rule.candidates(tables, cfg).count()
-        apply_capped(rule, tables, cfg, limit)
-        n_taken = tables.tagged(rule.table).where(F.col(REMOVED_BY) == rule_name).count()
-        left[rule_name] = n_all - n_taken
+        candidates_all[rule_name] = apply_capped(rule, tables, cfg, limit)
         steps.append((i, rule_name, rule.table))
-    return Tagged(tables, steps), left
+    return Tagged(tables, steps), candidates_all
 
 
 def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str | None,
-                 max_rounds: int = 50) -> tuple[list[tuple[int, int, str, str, int]], Site]:
+                 max_rounds: int = 100) -> tuple[list[tuple[int, int, str, str, int]], Site]:
     """Repeat the weekly pass until a round removes nothing (that round included).
 
-    Intermediate rounds are checkpointed (reliable checkpoints in the shared folder);
-    only the final tables are written as snapshots.
+    Round 1 is a full weekly pass, checkpointed. Later rounds are evaluated
+    semi-naively: tables only shrink, so a rule can find new rows only through a parent
+    lookup whose parent lost rows in the previous round (removing rows never creates a
+    duplicate group, a pattern match or a missing comment or user). Such a rule is
+    re-run only on the rows that point at a removed parent key; every other rule
+    removes 0. Each round's removed keys are small and written to the run folder; the
+    final snapshots are written once.
     """
-    rows = []
-    current = site
-    for rnd in range(1, max_rounds + 1):
-        tagged = tag_weekly(current, cfg)
-        frozen = {t: tagged.tables.finished(t).checkpoint(eager=True) for t in tagged.tables.touched}
-        counts = {}
-        for t, df in frozen.items():
-            for r in df.groupBy(REMOVED_BY).count().collect():
-                counts[r[0]] = r[1]
-        for step, rule, table in tagged.steps:
-            rows.append((rnd, step, rule, table, counts.get(rule, 0)))
-        current = current.replace(**{t: df.where(F.col(REMOVED_BY) == KEPT).drop(REMOVED_BY)
-                                     for t, df in frozen.items()})
-        if all(counts.get(rule, 0) == 0 for _, rule, _ in tagged.steps):
-            break
-    else:
-        raise RuntimeError(f"weekly pass did not settle within {max_rounds} rounds")
+    spark = site.spark
+    tagged = tag_weekly(site, cfg)
+    names = [r for _, r, _ in tagged.steps]
+    frozen = {t: tagged.tables.finished(t).checkpoint(eager=True) for t in tagged.tables.touched}
+    rows: list[tuple[int, int, str, str, int]] = []
+    counts: dict[str, int] = {}
+    for df in frozen.values():
+        for r in df.groupBy(REMOVED_BY).count().collect():
+            counts[r[0]] = r[1]
+    rows += [(1, s, r, t, counts.get(r, 0)) for s, r, t in tagged.steps]
+    current = {t: df.where(F.col(REMOVED_BY) == KEPT).drop(REMOVED_BY) for t, df in frozen.items()}
+    # Keys removed in the previous round, per table.
+    delta = {t: df.where(F.col(REMOVED_BY) != KEPT).select(*TABLE_KEYS[t]) for t, df in frozen.items()}
+    changed = {t for t in frozen if any(counts.get(r, 0) for _, r, tt in tagged.steps if tt == t)}
+    rnd = 1
+    while changed:
+        rnd += 1
+        if rnd > max_rounds:
+            raise RuntimeError(f"weekly pass did not settle within {max_rounds} rounds")
+        base = {t: site[t] for t in WEEKLY_TABLES if site.has(t)}
+        base.update(current)
+        tables = Tables(base)
+        removed_now: dict[str, list[DataFrame]] = {}
+        round_counts = {}
+        for step, name in enumerate(names, start=1):
+            rule = RULES[name]
+            lookups = [(p, c, k) for p, c, k in rule.parents if p in changed and p != "site_options"]
+            n = 0
+            if lookups:
+                df = tables.tagged(rule.table)
+                cond = None
+                for p, c, k in lookups:
+                    d = delta[p].select(F.col(k).alias(f"__d_{c}")).distinct()
+                    df = df.join(d, df[c] == d[f"__d_{c}"], "left").withColumn(
+                        f"__in_{c}", F.col(f"__d_{c}").isNotNull()).drop(f"__d_{c}")
+                    e = F.col(f"__in_{c}")
+                    cond = e if cond is None else cond | e
+                restricted = df.where(cond).drop(*[f"__in_{c}" for _, c, _ in lookups])
+                hits = rule.mark(restricted, tables, cfg).where(F.col(HIT)).select(*TABLE_KEYS[rule.table])
+                path = run.write_once(f"round{rnd}/{name}", hits)
+                keys = spark.read.parquet(path)
+                n = keys.count()
+                if n:
+                    removed_now.setdefault(rule.table, []).append(keys)
+                    tables.set(rule.table, _tag_keys(tables.tagged(rule.table), keys, rule))
+            round_counts[name] = n
+            rows.append((rnd, step, name, rule.table, n))
+        changed = set()
+        for t, parts in removed_now.items():
+            keys = parts[0]
+            for p in parts[1:]:
+                keys = keys.unionByName(p)
+            current[t] = _without(current[t], keys, TABLE_KEYS[t])
+            delta[t] = keys
+            changed.add(t)
     written = {}
     for t in tagged.tables.touched:
         path = run.write_once(t, current[t])
-        written[t] = site.spark.read.parquet(path)
+        written[t] = spark.read.parquet(path)
     if audit_path:
         entries = [(rule, n, 0) for (_, _, rule, _, n) in rows]
-        append_audit(site.spark, audit_path, cfg.site_id, cfg.as_of, "AUTO", entries, run.run_id)
+        append_audit(spark, audit_path, cfg.site_id, cfg.as_of, "AUTO", entries, run.run_id)
     return rows, site.replace(**written)
+
+
+def _tag_keys(df: DataFrame, keys: DataFrame, rule) -> DataFrame:
+    """Mark the rows with the given keys as claimed by `rule`."""
+    k = list(TABLE_KEYS[rule.table])
+    hit = keys.select(*[F.col(c).alias(f"__k_{c}") for c in k]).distinct().withColumn("__hit_k", F.lit(True))
+    cond = None
+    for c in k:
+        e = df[c] == hit[f"__k_{c}"]
+        cond = e if cond is None else cond & e
+    j = df.join(hit, cond, "left")
+    out = j.withColumn(REMOVED_BY, F.when(F.col(REMOVED_BY).isNull() & F.col("__hit_k"), F.lit(rule.name))
+                       .otherwise(F.col(REMOVED_BY)))
+    return out.select(df.columns)
+
+
+def _without(df: DataFrame, keys: DataFrame, key) -> DataFrame:
+    k = list(key)
+    r = keys.select(*[F.col(c).alias(f"__w_{c}") for c in k])
+    cond = None
+    for c in k:
+        e = df[c] == r[f"__w_{c}"]
+        cond = e if cond is None else cond & e
+    return df.join(r, cond, "left_anti")

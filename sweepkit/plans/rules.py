@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
-from sweepkit.operators.dedup import duplicate_groups
+from sweepkit.operators import dedup
 from sweepkit.operators.purge import (FINISHED_JOB_STATES, dirsize_pred, embed_cache_pred,
                                       trashed_pred)
 from sweepkit.operators.transients import deadline_value, is_deadline, paired_value_name
@@ -77,6 +77,12 @@ class Rule:
     mark: Callable[[DataFrame, Tables, SweepConfig], DataFrame]
     key: tuple[str, ...] = ()
     grouped: bool = False
+    # (parent table, child column, parent key) lookups the rule makes. A rule without
+    # parents is row-local or group-local: removing rows never gives it new candidates.
+    parents: tuple[tuple[str, str, str], ...] = ()
+    # For grouped rules: the group columns and the row id whose minimum survives.
+    group_by: tuple[str, ...] = ()
+    id_col: str = ""
 
     def __post_init__(self):
         if not self.key:
@@ -94,28 +100,36 @@ class Rule:
         tables.set(self.table, _claim(df, self.name, F.col(HIT)).select(base_cols))
 
 
-def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> None:
-    """Claim only a batch: the `limit` lowest keys, or for grouped rules the `limit`
-    groups with the lowest surviving id. The batch is a bounded top-k, broadcast back
-    by key (its size is at most `limit` rows)."""
+def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> int:
+    """Claim only a batch: the `limit` lowest keys, or for grouped rules every
+    non-survivor of the `limit` groups with the lowest surviving id.
+
+    The batch is chosen eagerly with a bounded top-k (at most `limit` keys or survivor
+    ids reach the driver) and claimed with an IN list of those literals, so later rules
+    and the final write do not re-run the selection. Returns the number of rows the
+    uncapped rule would claim.
+    """
     base = tables.tagged(rule.table)
-    df = rule.mark(base, tables, cfg)
+    marked = rule.mark(base, tables, cfg)
     hit = F.col(REMOVED_BY).isNull() & F.coalesce(F.col(HIT), F.lit(False))
+    hits = marked.where(hit)
+    n_all = hits.count()
     if rule.grouped:
-        sel = (df.where(hit).select(F.col("__group_id").alias("__sel")).distinct()
-               .orderBy("__sel").limit(limit).withColumn("__in", F.lit(True)))
-        j = df.join(F.broadcast(sel), df["__group_id"] == sel["__sel"], "left")
+        ids = [r[0] for r in hits.select("__group_id").distinct().orderBy("__group_id").limit(limit).collect()]
+        claim = hit & F.col("__group_id").isin(ids)
+        out = _claim(marked, rule.name, claim)
     else:
         keys = list(rule.key)
-        sel = (df.where(hit).select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct()
-               .orderBy(*[f"__s_{k}" for k in keys]).limit(limit).withColumn("__in", F.lit(True)))
-        cond = None
-        for k in keys:
-            e = df[k] == sel[f"__s_{k}"]
-            cond = e if cond is None else cond & e
-        j = df.join(F.broadcast(sel), cond, "left")
-    out = _claim(j, rule.name, hit & F.coalesce(F.col("__in"), F.lit(False))).select(base.columns)
-    tables.set(rule.table, out)
+        chosen = [tuple(r) for r in hits.select(*keys).distinct().orderBy(*keys).limit(limit).collect()]
+        if len(keys) == 1:
+            claim = F.col(keys[0]).isin([k[0] for k in chosen])
+        else:
+            types = {f.name: f.dataType for f in base.schema.fields}
+            claim = F.struct(*keys).isin([F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(keys, k)])
+                                          for k in chosen])
+        out = _claim(base, rule.name, claim if chosen else F.lit(False))
+    tables.set(rule.table, out.select(base.columns))
+    return n_all
 
 
 # ---- rule kinds -------------------------------------------------------------------
@@ -131,7 +145,7 @@ def orphan_rule(name: str, table: str, owner: str, parent: str, parent_key: str)
     def mark(df, tables, cfg):
         flagged = integrity.with_parent_flag(df, tables.kept(parent), owner, parent_key, "__exists")
         return flagged.withColumn(HIT, ~F.col("__exists")).drop("__exists")
-    return Rule(name, table, mark)
+    return Rule(name, table, mark, parents=((parent, owner, parent_key),))
 
 
 def duplicate_rule(name: str, table: str, owner: str, id_col: str) -> Rule:
@@ -140,18 +154,10 @@ def duplicate_rule(name: str, table: str, owner: str, id_col: str) -> Rule:
     by = [owner, "meta_key", "meta_value"]
 
     def mark(df, tables, cfg):
-        rem = df.where(F.col(REMOVED_BY).isNull())
-        groups = duplicate_groups(rem, by, id_col)
-        g = groups.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(by)],
-                          F.col("kept_id").alias("__group_id"))
-        cond = None
-        for i, c in enumerate(by):
-            e = df[c].eqNullSafe(g[f"__g{i}"])
-            cond = e if cond is None else cond & e
-        j = df.join(g, cond & F.col(REMOVED_BY).isNull(), "left")
-        j = j.drop(*[f"__g{i}" for i in range(len(by))])
-        return j.withColumn(HIT, F.col("__group_id").isNotNull() & (F.col(id_col) != F.col("__group_id")))
-    return Rule(name, table, mark, grouped=True)
+        marked = dedup.mark_duplicates(df, by, id_col, eligible=F.col(REMOVED_BY).isNull())
+        marked = marked.withColumnRenamed("kept_id", "__group_id")
+        return marked.withColumn(HIT, F.col("__group_id").isNotNull() & (F.col(id_col) != F.col("__group_id")))
+    return Rule(name, table, mark, grouped=True, group_by=tuple(by), id_col=id_col)
 
 
 def term_link_rule(name: str = "orphan_term_relationships") -> Rule:
@@ -163,7 +169,9 @@ def term_link_rule(name: str = "orphan_term_relationships") -> Rule:
         f1 = integrity.with_parent_flag(df, tt, "term_taxonomy_id", "term_taxonomy_id", "__tt")
         f2 = integrity.with_parent_flag(f1, tables.kept("posts"), "object_id", "ID", "__post")
         return f2.withColumn(HIT, F.col("__tt") & ~F.col("__post")).drop("__tt", "__post")
-    return Rule(name, "term_relationships", mark)
+    return Rule(name, "term_relationships", mark,
+                parents=(("term_taxonomy", "term_taxonomy_id", "term_taxonomy_id"),
+                         ("posts", "object_id", "ID")))
 
 
 def variation_rule(name: str = "orphaned_variations", post_type: str = "product_variation") -> Rule:
@@ -171,21 +179,20 @@ def variation_rule(name: str = "orphaned_variations", post_type: str = "product_
     def mark(df, tables, cfg):
         if not cfg.shop:
             return df.withColumn(HIT, F.lit(False))
-        current = df.where(F.col(REMOVED_BY).isNull())
-        flagged = integrity.with_parent_flag(df, current, "post_parent", "ID", "__exists")
+        flagged = integrity.with_parent_flag(df, tables.kept("posts"), "post_parent", "ID", "__exists")
         return flagged.withColumn(HIT, (F.col("post_type") == post_type) & ~F.col("__exists")) \
             .drop("__exists")
-    return Rule(name, "posts", mark)
+    return Rule(name, "posts", mark, parents=(("posts", "post_parent", "ID"),))
 
 
 def unpaired_deadline_rule(name: str = "orphan_transient_timeouts") -> Rule:
     """Deadline rows whose value row is not among the kept options."""
     def mark(df, tables, cfg):
-        names = df.where(F.col(REMOVED_BY).isNull()).select(F.col("option_name").alias("__n"))
+        names = tables.kept("site_options").select(F.col("option_name").alias("__n"))
         flagged = integrity.with_parent_flag(df.withColumn("__pair", paired_value_name()),
                                              names, "__pair", "__n", "__paired")
         return flagged.withColumn(HIT, is_deadline() & ~F.col("__paired")).drop("__paired", "__pair")
-    return Rule(name, "site_options", mark)
+    return Rule(name, "site_options", mark, parents=(("site_options", "__pair", "option_name"),))
 
 
 def _finished_old(cfg: SweepConfig) -> Column:

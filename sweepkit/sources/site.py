@@ -7,12 +7,11 @@ files (``<dir>/<prefix><name>.parquet``), from the catalog, or handed in directl
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepkit.sources.snapshots import exists
 from sweepkit.sources.schemas import (OPTIONAL_TABLES, REQUIRED_TABLES, SCANNED_TABLES,
                                       TABLE_SCHEMAS)
 
@@ -44,29 +43,52 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-@dataclass
 class Site:
-    """The tables of one site plus the switches that enable or disable rules."""
+    """The tables of one site.
+
+    Tables are opened on first use: a job that reads two tables lists and opens only
+    those two. `has` checks whether an optional table exists.
+    """
 
-    spark: SparkSession
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame] | None = None,
+                 loader=None, names: tuple[str, ...] = ()):
+        self.spark = spark
+        self.tables: dict[str, DataFrame] = dict(tables or {})
+        self._loader = loader
+        self._names = tuple(n for n in names if n not in self.tables)
+        self._missing: set[str] = set()
+
+    def _load(self, name: str) -> DataFrame | None:
+        if name in self.tables:
+            return self.tables[name]
+        if name in self._missing or self._loader is None or name not in self._names:
+            return None
+        df = self._loader(name)
+        if df is None:
+            self._missing.add(name)
+            return None
+        self.tables[name] = df
+        return df
 
     def has(self, name: str) -> bool:
-        return name in self.tables
+        return self._load(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.tables:
+        df = self._load(name)
+        if df is None:
             raise SiteError(f"site has no table {name!r}")
-        return self.tables[name]
+        return df
 
     def get(self, name: str) -> DataFrame | None:
-        return self.tables.get(name)
+        return self._load(name)
 
     def replace(self, **tables: DataFrame) -> "Site":
         """A new Site with some tables swapped for new snapshots."""
         merged = dict(self.tables)
         merged.update(tables)
-        return Site(self.spark, merged)
+        out = Site(self.spark, merged, self._loader, self._names)
+        out._missing = set(self._missing)
+        return out
 
     @property
     def scheduler_enabled(self) -> bool:
@@ -86,20 +108,23 @@ class Site:
 def load_site(spark: SparkSession, source: str, prefix: str = "",
               required: tuple[str, ...] = REQUIRED_TABLES,
               optional: tuple[str, ...] = OPTIONAL_TABLES,
-              file_info: bool = False) -> Site:
-    """Load a site's tables lazily.
+              file_info: bool = False, check_required: bool = False) -> Site:
+    """A site whose tables are read lazily, each on first use.
 
     source -- a folder holding ``<prefix><table>.parquet`` files or folders, or
               ``catalog:<database>`` to read ``<database>.<prefix><table>`` tables.
     file_info -- add ``_file``/``_file_size`` columns from Parquet file metadata, used
               to estimate reclaimable bytes per file.
 
-    A missing required table fails the load; a missing optional table is left out, which
-    disables the rules that read it.
+    A missing required table fails when a job first reads it, which is while the job's
+    plan is built and before any rule runs (check_required fails at load instead); a
+    missing optional table disables the rules that read it. Declared columns are
+    checked and cast when a table is opened.
     """
-    frames: dict[str, DataFrame] = {}
-    for name in tuple(required) + tuple(t for t in optional if t not in required):
-        if source.startswith("catalog:"):
+    catalog = source.startswith("catalog:")
+
+    def loader(name: str) -> DataFrame | None:
+        if catalog:
             full = f"{source[len('catalog:'):]}.{prefix}{name}"
             df = spark.table(full) if spark.catalog.tableExists(full) else None
         else:
@@ -107,12 +132,19 @@ def load_site(spark: SparkSession, source: str, prefix: str = "",
         if df is None:
             if name in required:
                 raise SiteError(f"required table {name!r} not found under {source!r}")
-            continue
-        if file_info and not source.startswith("catalog:"):
+            return None
+        if file_info and not catalog:
             df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                            F.col("_metadata.file_size").alias("_file_size"))
-        frames[name] = conform(df, name) if name in TABLE_SCHEMAS else df
-    return Site(spark, frames)
+        return conform(df, name) if name in TABLE_SCHEMAS else df
+
+    names = tuple(required) + tuple(t for t in optional if t not in required)
+    site = Site(spark, loader=loader, names=names)
+    if check_required:
+        for name in required:
+            if not catalog and not exists(spark, f"{source.rstrip('/')}/{prefix}{name}.parquet"):
+                raise SiteError(f"required table {name!r} not found under {source!r}")
+    return site
 
 
 def site_scan(site: Site, tables: tuple[str, ...] = SCANNED_TABLES) -> DataFrame:

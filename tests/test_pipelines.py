@@ -42,12 +42,39 @@ def test_fixpoint_leaves_nothing(spark, sf_dirs):
     assert P.candidates(P.tag_weekly(final, CFG)).count() == 0
 
 
+def naive_rounds(site):
+    """Full weekly passes until one removes nothing: the brute-force fixed point."""
+    rows, current, rnd = [], site, 0
+    while True:
+        rnd += 1
+        tagged = P.tag_weekly(current, CFG)
+        frozen = {t: tagged.tables.finished(t).checkpoint(eager=True) for t in tagged.tables.touched}
+        counts = {}
+        for df in frozen.values():
+            counts.update(dict(df.groupBy(REMOVED_BY).count().collect()))
+        rows += [(rnd, s, r, t, counts.get(r, 0)) for s, r, t in tagged.steps]
+        current = current.replace(**{t: df.where(F.col(REMOVED_BY) == KEPT).drop(REMOVED_BY)
+                                     for t, df in frozen.items()})
+        if all(counts.get(r, 0) == 0 for _, r, _ in tagged.steps):
+            return rows, current
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_fixpoint_matches_naive_rounds(spark, sf_dirs, dataset):
+    site = load_site(spark, sf_dirs[dataset])
+    rows, final = P.run_fixpoint(site, CFG, fresh_run(spark, "fixn"), None)
+    want, want_final = naive_rounds(site)
+    assert rows == want
+    for t in ("posts", "postmeta", "term_relationships"):
+        assert final[t].count() == want_final[t].count()
+
+
 def test_capped_daily_converges_to_uncapped(spark, sf_dirs):
     site = load_site(spark, sf_dirs["sf0.001"])
     full = P.write_pass("daily", P.tag_daily(site, CFG), fresh_run(spark, "full"), site)
     current = site
     for _ in range(20):
-        tagged, left = P.tag_capped(current, CFG, "daily", 100)
+        tagged, _ = P.tag_capped(current, CFG, "daily", 100)
         res = P.write_pass("daily", tagged, fresh_run(spark, "cap"), current)
         assert all(n <= 100 for n in res.deleted.values())
         current = res.site

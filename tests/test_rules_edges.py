@@ -120,11 +120,13 @@ def test_missing_tables_and_columns(spark, site_dir, tmp_path):
     assert scan["scheduler_actions"] == 0 and scan["posts"] == 1
     assert findings.action_scheduler_old(spark, d).count() == 0
     with pytest.raises(SiteError):
-        load_site(spark, str(tmp_path / "nowhere"))
+        load_site(spark, str(tmp_path / "nowhere"))["posts"]
+    with pytest.raises(SiteError):
+        load_site(spark, str(tmp_path / "nowhere"), check_required=True)
     bad = tmp_path / "bad"
     spark.range(3).withColumnRenamed("id", "ID").write.parquet(str(bad / "posts.parquet"))
     with pytest.raises(SiteError):
-        load_site(spark, str(bad), required=("posts",))
+        load_site(spark, str(bad), required=("posts",))["posts"]
 
 
 def test_size_labels(spark, site_dir):
