@@ -100,11 +100,8 @@ def duplicated_postmeta_ci(spark: SparkSession, site_dir: str) -> DataFrame:
     """Repeated post attributes when case, accents and trailing spaces are ignored,
     with the survivor's id."""
     s = site_for(spark, site_dir)
-    pm = s["postmeta"].withColumn("__fk", fold_text("meta_key")).withColumn("__fv", fold_text("meta_value"))
-    marked = dedup.mark_duplicates(pm, ["post_id", "meta_key", "meta_value"], "meta_id",
-                                   keys={"meta_key": "__fk", "meta_value": "__fv"})
-    return marked.where(F.col("meta_id") != F.col("kept_id")).select(
-        "meta_id", "post_id", "meta_key", "meta_value", F.col("kept_id").alias("kept_meta_id"))
+    return dedup.folded_duplicates(s["postmeta"], "post_id", "meta_id", ["meta_key", "meta_value"],
+                                   fold_text).withColumnRenamed("kept_id", "kept_meta_id")
 
 
 def capped_batch(spark: SparkSession, site_dir: str, limit: int = 500) -> DataFrame:

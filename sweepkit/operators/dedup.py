@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import measured_side
+from sweepkit.operators.sizing import materialize, measured_side
 
 
 def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
@@ -95,3 +95,36 @@ def duplicate_stats(df: DataFrame, by: Sequence[str], id_col: str) -> DataFrame:
     return g.agg(F.count(F.lit(1)).alias("groups"),
                  F.coalesce(F.sum("n_members"), F.lit(0)).cast("bigint").alias("members")) \
         .select("groups", "members", (F.col("members") - F.col("groups")).alias("removable"))
+
+
+def folded_duplicates(df: DataFrame, owner: str, id_col: str, folded: Sequence[str],
+                      fold) -> DataFrame:
+    """Members of groups equal in `owner` and in fold(c) for each column of `folded`
+    (NULL equal to NULL, never to ''), except the lowest id; columns unchanged plus
+    kept_id.
+
+    The fold may be costly (a Python UDF), so it runs once over the table, into a narrow
+    checkpointed projection (id, owner, 64-bit hash of the folded columns); the rows of
+    repeated (owner, hash) pairs are then fetched by id (a measured broadcast when few)
+    and folded again exactly, and only they are grouped.
+    """
+    fk = [f"__f{i}" for i in range(len(folded))]
+    narrow = df.select(F.col(id_col).alias("__id"), F.col(owner).alias("__o"),
+                       F.xxhash64(*[fold(c) for c in folded]).alias("__h"),
+                       *[F.col(c).isNull().alias(f"__n{i}") for i, c in enumerate(folded)])
+    narrow = materialize(narrow)
+    keycols = ["__o", "__h"] + [f"__n{i}" for i in range(len(folded))]
+    pairs = narrow.groupBy(*keycols).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") > 1)
+    ids = narrow.join(pairs, [narrow[c].eqNullSafe(pairs[c]) for c in keycols], "left_semi") \
+        .select(F.col("__id").alias("__cid")).distinct()
+    ids = measured_side(ids)
+    cand = df.join(ids, df[id_col] == ids["__cid"], "left_semi")
+    cand = cand.select("*", *[fold(c).alias(k) for c, k in zip(folded, fk)])
+    g = _exact_groups(cand, [owner] + fk, id_col)
+    g = g.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate([owner] + fk)], "kept_id")
+    cond = None
+    for i, c in enumerate([owner] + fk):
+        e = cand[c].eqNullSafe(g[f"__g{i}"])
+        cond = e if cond is None else cond & e
+    out = cand.join(g, cond, "inner").where(F.col(id_col) != F.col("kept_id"))
+    return out.select(*df.columns, "kept_id")

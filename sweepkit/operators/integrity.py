@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import measured_side
+from sweepkit.operators.sizing import materialize, measured_side
 
 _PK = "__parent_key"
 
@@ -149,7 +149,7 @@ def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
             raise CycleError(f"ancestors not resolved after {max_rounds} rounds")
         nxt = step(ptr)
         if checkpoint:
-            nxt = nxt.checkpoint(eager=True)
+            nxt = materialize(nxt)
         now = unresolved(nxt)
         if now >= left:
             raise CycleError("removed comments form a parent cycle")

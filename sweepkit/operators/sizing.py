@@ -1,13 +1,21 @@
-"""Broadcast only what is measured to be small.
-
-A side of a join is broadcast only after it has been materialized (a reliable
-checkpoint in the shared checkpoint folder) and counted: within the bounds it is
-broadcast, so the large side is probed where it lies and never shuffled; beyond them
-the join falls back to a shuffle join, with AQE splitting skewed partitions.
+"""Materializing intermediate results and broadcasting only what is measured small.
+
+An intermediate result that several later steps read, or whose size decides the join
+strategy, is computed once and written as a Parquet table under the session's shared
+folder (spark.checkpoint.dir): the write cuts its lineage and survives executor loss,
+and reading it back costs one small scan. (A reliable `checkpoint()` would compute its
+input twice, once to count and once to write, unless the input were cached first.)
+
+A side of a join is broadcast only after it has been materialized and counted: within
+the bounds it is broadcast, so the large side is probed where it lies and never
+shuffled; beyond them the join falls back to a shuffle join, with AQE splitting skewed
+partitions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +26,14 @@ BROADCAST_MAX_ROWS = 20_000_000
 BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """`df` computed once, written to a new folder in the shared folder, read back."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/sweepkit-intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def measured_side(df: DataFrame, row_bytes: Column | None = None,
                   max_rows: int = BROADCAST_MAX_ROWS,
                   max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -26,8 +42,7 @@ def measured_side(df: DataFrame, row_bytes: Column | None = None,
     row_bytes -- an estimate of each row's size in bytes (default 16 bytes a row, right
     for one or two id columns).
     """
-    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
-    cp = df.checkpoint(eager=True)
+    cp = materialize(df)
     size = F.sum(row_bytes) if row_bytes is not None else F.count(F.lit(1)) * 16
     n, nbytes = cp.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
     return F.broadcast(cp) if n <= max_rows and nbytes <= max_bytes else cp

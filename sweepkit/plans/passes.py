@@ -20,10 +20,11 @@ from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
 from sweepkit.functions.rows import literal_rows
 from sweepkit.operators.audit import append_audit
+from sweepkit.operators.sizing import materialize
 from sweepkit.plans.rules import HIT, RULES, Tables, apply_capped, run_rules, weekly_rule_names
 from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.site import Site
-from sweepkit.sources.snapshots import KEPT, REMOVED_BY, RunFolder
+from sweepkit.sources.snapshots import KEPT, REMOVED_BY, RunFolder, is_complete
 
 DAILY_RULES = ["action_scheduler_old", "orphan_action_logs"]
 MONTHLY_RULES = ["trashed_comments", "expired_transients", "orphan_transient_timeouts"]
@@ -141,32 +142,58 @@ def candidates(tagged: Tagged) -> DataFrame:
     return out
 
 
+DONE_MARKER = "_pass_done"
+
+
 def write_pass(name: str, tagged: Tagged, run: RunFolder, site: Site) -> PassResult:
-    """Write each touched table once (partitioned by the removing rule) and read the
-    per-rule counts back from the written layout."""
+    """Write each touched table once (partitioned by the removing rule), then a marker
+    that the pass is complete, and read the per-rule counts back from the written
+    layout."""
+    for table in tagged.tables.touched:
+        run.write_tagged(table, tagged.tables.finished(table))
+    run.write_once(DONE_MARKER, literal_rows(site.spark, [(name,)], "pass string"))
+    return read_pass(name, tagged.steps, tagged.tables.touched, tagged.cascade_table, run, site)
+
+
+def read_pass(name: str, steps: list[tuple[int, str, str]], touched: list[str],
+              cascade_table: str | None, run: RunFolder, site: Site) -> PassResult:
+    """The result of a written pass, from its folders alone."""
     deleted: dict[str, int] = {}
     remaining: dict[str, int] = {}
     cascaded = 0
     new_tables = {}
-    for table in tagged.tables.touched:
-        run.write_tagged(table, tagged.tables.finished(table))
+    for table in touched:
         counts = {r[0]: r[1] for r in run.tagged(table).groupBy(REMOVED_BY).count().collect()}
         remaining[table] = counts.pop(KEPT, 0)
         for rule, n in counts.items():
-            if table == tagged.cascade_table and RULES[rule].table != table:
+            if table == cascade_table and RULES[rule].table != table:
                 cascaded += n
             else:
                 deleted[rule] = deleted.get(rule, 0) + n
         new_tables[table] = run.kept(table)
-    for _, rule, table in tagged.steps:
+    for _, rule, table in steps:
         deleted.setdefault(rule, 0)
         remaining.setdefault(table, 0)
-    res = PassResult(name, tagged.steps, deleted, remaining, cascaded, site.replace(**new_tables))
-    res.audit_entries = [(rule, deleted[rule], 0) for _, rule, _ in tagged.steps] + \
+    res = PassResult(name, steps, deleted, remaining, cascaded, site.replace(**new_tables))
+    res.audit_entries = [(rule, deleted[rule], 0) for _, rule, _ in steps] + \
         [(PASS_AUDIT_RULE[name], res.total, 0)]
     return res
 
 
+def planned_steps(name: str, site: Site, cfg: SweepConfig) -> tuple[list, list[str], str | None]:
+    """The steps, touched tables and cascade table a pass has on this site."""
+    if name == "daily":
+        names = DAILY_RULES
+    elif name == "weekly":
+        names = weekly_rule_names(cfg, site.has("termmeta") and site.has("terms"))
+    else:
+        steps = [(i, r, RULES[r].table) for i, r in enumerate(MONTHLY_RULES, start=1)]
+        return steps, ["comments", "commentmeta", "site_options"], "commentmeta"
+    steps = [(i, r, RULES[r].table) for i, r in enumerate(names, start=1)]
+    touched = list(dict.fromkeys(t for _, _, t in steps))
+    return steps, touched, None
+
+
 STEP_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
                             T.StructField("rule", T.StringType()),
                             T.StructField("table_name", T.StringType()),
@@ -193,15 +220,20 @@ def run_pass(name: str, site: Site, cfg: SweepConfig, run: RunFolder,
              audit_path: str | None = None, limit: int | None = None) -> PassResult | None:
     """Tag, write and (optionally) audit one pass. None when the pass cannot run
     (the daily pass without scheduler tables)."""
-    if name == "daily":
-        tagged = tag_daily(site, cfg, limit)
-    elif name == "weekly":
-        tagged = tag_weekly(site, cfg, limit)
+    if limit is None and is_complete(site.spark, run.table_path(DONE_MARKER)):
+        # A finished pass of this run: read it back, recompute nothing.
+        steps, touched, cascade = planned_steps(name, site, cfg)
+        res = read_pass(name, steps, touched, cascade, run, site)
     else:
-        tagged = tag_monthly(site, cfg)
-    if tagged is None:
-        return None
-    res = write_pass(name, tagged, run, site)
+        if name == "daily":
+            tagged = tag_daily(site, cfg, limit)
+        elif name == "weekly":
+            tagged = tag_weekly(site, cfg, limit)
+        else:
+            tagged = tag_monthly(site, cfg)
+        if tagged is None:
+            return None
+        res = write_pass(name, tagged, run, site)
     if audit_path:
         append_audit(site.spark, audit_path, cfg.site_id, cfg.as_of, "AUTO",
                      res.audit_entries, run.run_id)
@@ -269,7 +301,7 @@ def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str |
     spark = site.spark
     tagged = tag_weekly(site, cfg)
     names = [r for _, r, _ in tagged.steps]
-    frozen = {t: tagged.tables.finished(t).checkpoint(eager=True) for t in tagged.tables.touched}
+    frozen = {t: materialize(tagged.tables.finished(t)) for t in tagged.tables.touched}
     rows: list[tuple[int, int, str, str, int]] = []
     counts: dict[str, int] = {}
     for df in frozen.values():

@@ -91,7 +91,15 @@ class RunFolder:
         columns: that folder is the new snapshot. Removed rows land beside it, one folder
         per rule, which gives per-rule counts from file metadata alone.
         """
-        return self.write_once(name, tagged, partition_by=[REMOVED_BY])
+        # Few distinct values: write them with concurrent writers per task instead of
+        # sorting every task's rows by the partition column first.
+        conf = self.spark.conf
+        before = conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        conf.set("spark.sql.maxConcurrentOutputFileWriters", "32")
+        try:
+            return self.write_once(name, tagged, partition_by=[REMOVED_BY])
+        finally:
+            conf.set("spark.sql.maxConcurrentOutputFileWriters", before)
 
     def kept(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.table_path(name)}/{REMOVED_BY}={KEPT}")
