@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import materialize, measured_side
+from sweepkit.operators.sizing import materialize, measure, measured_side
 
 
 def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
@@ -68,17 +68,32 @@ def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
                     keys: dict[str, str] | None = None, eligible: Column | None = None) -> DataFrame:
     """`df` with column kept_id: the group's survivor for members of duplicate groups
     (among `eligible` rows), NULL for every other row. A row is removable when
-    kept_id != id."""
+    kept_id != id.
+
+    The exact groups are materialized and measured. When small (the usual case: a few
+    percent of rows repeat) they are broadcast and every row is matched where it lies,
+    in a single scan. Otherwise only the candidate rows are shuffled to meet them and
+    the other rows pass by on a separate branch.
+    """
     gcols = _gcols(by, keys)
     flagged = _candidates(df, gcols, eligible)
     cand = flagged.where(F.col("__cand"))
     g = _exact_groups(cand, gcols, id_col)
     g = g.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(gcols)], "kept_id")
+    width = sum([F.coalesce(F.octet_length(F.col(f"__g{i}").cast("string")), F.lit(0))
+                 for i in range(1, len(gcols))], F.lit(24))
+    g, small = measure(g, row_bytes=width)
+    drop = [f"__g{i}" for i in range(len(gcols))]
+    if small:
+        cond = F.col("__cand")
+        for i, c in enumerate(gcols):
+            cond = cond & flagged[c].eqNullSafe(g[f"__g{i}"])
+        return flagged.join(F.broadcast(g), cond, "left").drop(*drop, "__h", "__cand")
     cond = None
     for i, c in enumerate(gcols):
         e = cand[c].eqNullSafe(g[f"__g{i}"])
         cond = e if cond is None else cond & e
-    marked = cand.join(g, cond, "left").drop(*[f"__g{i}" for i in range(len(gcols))])
+    marked = cand.join(g, cond, "left").drop(*drop)
     rest = flagged.where(~F.col("__cand")).withColumn("kept_id", F.lit(None).cast(df.schema[id_col].dataType))
     return marked.unionByName(rest).drop("__h", "__cand")
 

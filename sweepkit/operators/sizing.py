@@ -34,10 +34,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def measured_side(df: DataFrame, row_bytes: Column | None = None,
-                  max_rows: int = BROADCAST_MAX_ROWS,
-                  max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """`df` materialized, broadcast if its measured size is within the bounds.
+def measure(df: DataFrame, row_bytes: Column | None = None,
+            max_rows: int = BROADCAST_MAX_ROWS,
+            max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """`df` materialized, and whether its measured size is within the broadcast bounds.
 
     row_bytes -- an estimate of each row's size in bytes (default 16 bytes a row, right
     for one or two id columns).
@@ -45,4 +45,13 @@ def measured_side(df: DataFrame, row_bytes: Column | None = None,
     cp = materialize(df)
     size = F.sum(row_bytes) if row_bytes is not None else F.count(F.lit(1)) * 16
     n, nbytes = cp.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
-    return F.broadcast(cp) if n <= max_rows and nbytes <= max_bytes else cp
+    return cp, n <= max_rows and nbytes <= max_bytes
+
+
+def measured_side(df: DataFrame, row_bytes: Column | None = None,
+                  max_rows: int = BROADCAST_MAX_ROWS,
+                  max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """`df` materialized, with a broadcast hint when its measured size is within the
+    bounds."""
+    cp, small = measure(df, row_bytes, max_rows, max_bytes)
+    return F.broadcast(cp) if small else cp

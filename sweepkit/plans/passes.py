@@ -290,25 +290,30 @@ def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str |
                  max_rounds: int = 100) -> tuple[list[tuple[int, int, str, str, int]], Site]:
     """Repeat the weekly pass until a round removes nothing (that round included).
 
-    Round 1 is a full weekly pass, checkpointed. Later rounds are evaluated
+    Round 1 is a full weekly pass, written like any pass. Later rounds are evaluated
     semi-naively: tables only shrink, so a rule can find new rows only through a parent
     lookup whose parent lost rows in the previous round (removing rows never creates a
     duplicate group, a pattern match or a missing comment or user). Such a rule is
     re-run only on the rows that point at a removed parent key; every other rule
-    removes 0. Each round's removed keys are small and written to the run folder; the
-    final snapshots are written once.
+    removes 0. Each round's removed keys are small and written to the run folder; a
+    table later rounds shrink is written once more at the end, the others keep round
+    1's snapshot.
     """
     spark = site.spark
     tagged = tag_weekly(site, cfg)
     names = [r for _, r, _ in tagged.steps]
-    frozen = {t: materialize(tagged.tables.finished(t)) for t in tagged.tables.touched}
+    frozen = {}
+    for t in tagged.tables.touched:
+        run.write_tagged(f"round1/{t}", tagged.tables.finished(t))
+        frozen[t] = run.tagged(f"round1/{t}")
     rows: list[tuple[int, int, str, str, int]] = []
     counts: dict[str, int] = {}
     for df in frozen.values():
         for r in df.groupBy(REMOVED_BY).count().collect():
             counts[r[0]] = r[1]
     rows += [(1, s, r, t, counts.get(r, 0)) for s, r, t in tagged.steps]
-    current = {t: df.where(F.col(REMOVED_BY) == KEPT).drop(REMOVED_BY) for t, df in frozen.items()}
+    current = {t: run.kept(f"round1/{t}") for t in frozen}
+    shrunk_later: set[str] = set()
     # Keys removed in the previous round, per table.
     delta = {t: df.where(F.col(REMOVED_BY) != KEPT).select(*TABLE_KEYS[t]) for t, df in frozen.items()}
     changed = {t for t in frozen if any(counts.get(r, 0) for _, r, tt in tagged.steps if tt == t)}
@@ -353,10 +358,15 @@ def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str |
             current[t] = _without(current[t], keys, TABLE_KEYS[t])
             delta[t] = keys
             changed.add(t)
+            shrunk_later.add(t)
+    # A table no later round touched keeps round 1's snapshot folder; the others are
+    # written once, without every later round's removals.
     written = {}
     for t in tagged.tables.touched:
-        path = run.write_once(t, current[t])
-        written[t] = spark.read.parquet(path)
+        if t in shrunk_later:
+            written[t] = spark.read.parquet(run.write_once(t, current[t]))
+        else:
+            written[t] = run.kept(f"round1/{t}")
     if audit_path:
         entries = [(rule, n, 0) for (_, _, rule, _, n) in rows]
         append_audit(spark, audit_path, cfg.site_id, cfg.as_of, "AUTO", entries, run.run_id)

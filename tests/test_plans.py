@@ -24,10 +24,18 @@ def test_rule_plans_stay_in_the_jvm(spark, sf_dirs):
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
-def test_dedup_uses_no_window(spark, sf_dirs):
+def test_dedup_uses_no_window_and_no_table_shuffle(spark, sf_dirs):
     p = plan(findings.duplicated_postmeta(spark, sf_dirs["sf0.001"]))
     assert "Window" not in p
-    assert "HashAggregate" in p
+    # Candidate pairs and exact groups are measured small here, so both are broadcast
+    # and the attribute table is read once without an exchange.
+    assert p.count("BroadcastHashJoin") >= 2
+    assert "Exchange hashpartitioning" not in p
+
+
+def test_orphans_probe_a_broadcast_of_missing_owners(spark, sf_dirs):
+    p = plan(findings.orphan_postmeta(spark, sf_dirs["sf0.001"]))
+    assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dirs):
