@@ -26,12 +26,15 @@ BROADCAST_MAX_ROWS = 20_000_000
 BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 
 
+def _new_path(df: DataFrame) -> str:
+    return f"{shared_root(df.sparkSession)}/sweepkit-intermediate/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """`df` computed once, written to a new folder in the shared folder, read back."""
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/sweepkit-intermediate/{uuid.uuid4().hex}"
+    path = _new_path(df)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def measure(df: DataFrame, row_bytes: Column | None = None,
@@ -39,12 +42,15 @@ def measure(df: DataFrame, row_bytes: Column | None = None,
             max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
     """`df` materialized, and whether its measured size is within the broadcast bounds.
 
-    row_bytes -- an estimate of each row's size in bytes (default 16 bytes a row, right
-    for one or two id columns).
+    row_bytes -- an estimate of each row's size in bytes. Without it a row counts 16
+    bytes (one or two ids) and the count comes from Parquet metadata alone.
     """
     cp = materialize(df)
-    size = F.sum(row_bytes) if row_bytes is not None else F.count(F.lit(1)) * 16
-    n, nbytes = cp.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    if row_bytes is None:
+        n = cp.count()
+        nbytes = 16 * n
+    else:
+        n, nbytes = cp.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
     return cp, n <= max_rows and nbytes <= max_bytes
 
 

@@ -27,6 +27,8 @@ from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.snapshots import KEPT, REMOVED_BY
 
 HIT = "__hit"
+# Largest capped batch whose keys are gathered on the driver.
+MAX_BATCH = 1_000_000
 
 
 class Tables:
@@ -114,6 +116,12 @@ def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> in
     hit = F.col(REMOVED_BY).isNull() & F.coalesce(F.col(HIT), F.lit(False))
     hits = marked.where(hit)
     n_all = hits.count()
+    if n_all <= limit:
+        # Everything fits in one batch: claim like the uncapped rule.
+        tables.set(rule.table, _claim(marked, rule.name, hit).select(base.columns))
+        return n_all
+    if limit > MAX_BATCH:
+        raise ValueError(f"a batch of more than {MAX_BATCH} rows is not collected; run uncapped")
     if rule.grouped:
         ids = [r[0] for r in hits.select("__group_id").distinct().orderBy("__group_id").limit(limit).collect()]
         claim = hit & F.col("__group_id").isin(ids)
