@@ -46,10 +46,6 @@ def contains_ci(c: str | Column, text: str) -> Column:
     return F.lower(col_(c)).contains(text.lower())
 
 
-def startswith_literal(c: str | Column, prefix: str) -> Column:
-    """Case-sensitive literal prefix test; pushed down to the Parquet scan."""
-    return col_(c).startswith(prefix)
-
 
 @functools.cache
 def _fold_udf():

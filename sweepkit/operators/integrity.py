@@ -9,9 +9,9 @@ tenth of all attributes) across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sweepkit.operators.sizing import materialize, measured_side
@@ -19,14 +19,6 @@ from sweepkit.operators.sizing import materialize, measured_side
 _PK = "__parent_key"
 
 
-def parent_keys(parent: DataFrame, key: str) -> DataFrame:
-    """The distinct non-NULL keys of a parent table under a private column name.
-
-    The private name avoids clashes such as comment_id/comment_ID, which Spark resolves
-    as one name.
-    """
-    return parent.select(F.col(f"`{key}`").alias(_PK)).where(F.col(_PK).isNotNull()).distinct()
-
 
 def missing_parent_keys(child: DataFrame, parent: DataFrame, child_key: str,
                         parent_key: str) -> DataFrame:
@@ -79,11 +71,30 @@ def with_parent_flag(child: DataFrame, parent: DataFrame, child_key: str, parent
     return j.withColumn(flag, exists).drop("__mk", "__missing")
 
 
+def with_member_flag(df: DataFrame, keys: DataFrame, cols: Sequence[str], key_cols: Sequence[str],
+                     flag: str) -> DataFrame:
+    """Add boolean `flag`: whether the row's `cols` equal some row of `keys[key_cols]`.
+
+    For membership in a set that is usually small (trashed comments, a batch of removed
+    keys): the distinct keys are materialized and measured, and broadcast when small,
+    so `df` is probed where it lies. NULL never matches.
+    """
+    k = keys.select(*[F.col(f"`{c}`").alias(f"__k{i}") for i, c in enumerate(key_cols)]).distinct()
+    k = measured_side(k, row_bytes=F.lit(8 * len(key_cols) + 8)).withColumn("__member", F.lit(True))
+    cond = None
+    for i, c in enumerate(cols):
+        e = df[f"`{c}`"] == k[f"__k{i}"]
+        cond = e if cond is None else cond & e
+    j = df.join(k, cond, "left")
+    return j.withColumn(flag, F.coalesce(F.col("__member"), F.lit(False))) \
+        .drop("__member", *[f"__k{i}" for i in range(len(cols))])
+
+
 def children_of(child: DataFrame, removed_parents: DataFrame, child_key: str,
                 parent_key: str) -> DataFrame:
     """Rows of `child` owned by one of `removed_parents` (a cascade on delete)."""
-    pk = removed_parents.select(F.col(f"`{parent_key}`").alias(_PK))
-    return child.join(pk, child[f"`{child_key}`"] == pk[_PK], "left_semi")
+    flagged = with_member_flag(child, removed_parents, [child_key], [parent_key], "__gone")
+    return flagged.where(F.col("__gone")).drop("__gone")
 
 
 def orphan_term_links(links: DataFrame, taxonomy: DataFrame, posts: DataFrame,
@@ -164,16 +175,8 @@ def reparent(rows: DataFrame, removed: DataFrame, id_col: str, parent_col: str)
     id and parent columns); survivors are the rows of `rows` not in `removed`.
     """
     anc = resolve_ancestors(removed, id_col, parent_col)
-    survivors = rows.join(removed.select(F.col(id_col).alias("__x")),
-                          rows[id_col] == F.col("__x"), "left_anti")
-    a = anc.select(F.col("id").alias("__aid"), F.col("anc").alias("new_parent"))
+    survivors = with_member_flag(rows, removed, [id_col], [id_col], "__removed") \
+        .where(~F.col("__removed")).drop("__removed")
+    a = measured_side(anc.select(F.col("id").alias("__aid"), F.col("anc").alias("new_parent")))
     out = survivors.join(a, survivors[parent_col] == a["__aid"], "inner")
     return out.select(F.col(id_col), F.col(parent_col).alias("old_parent"), "new_parent")
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond

@@ -68,13 +68,3 @@ def validate_selection(items: Iterable[str], max_items: int, what: str = "items"
     if len(out) > max_items:
         raise SelectionError(f"at most {max_items} {what} per request, got {len(out)}")
     return out
-
-
-def rows_named(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Rows whose `column` equals one of `names` exactly; NULL never matches."""
-    return df.where(F.col(column).isin(list(names)))
-
-
-def lowest_keys(candidates: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
-    """The `limit` candidates with the lowest key (a bounded top-k, no global sort)."""
-    return candidates.orderBy(*key).limit(limit)

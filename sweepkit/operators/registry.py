@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepkit.functions.stamps import epoch_to_local_text
-from sweepkit.operators.purge import validate_selection
 
 REGISTRY_OPTION = "cron"
 
@@ -122,11 +121,6 @@ def events_of_pairs(events: DataFrame, pairs: DataFrame, max_pairs: int = 50) ->
     return events.join(F.broadcast(p), cond, "left_semi")
 
 
-def validate_pairs(pairs: Sequence[tuple[str, int]], confirmed: bool, max_pairs: int = 50) -> list:
-    if not confirmed:
-        raise PermissionError("deleting scheduled events needs confirmation")
-    return validate_selection(pairs, max_pairs, "events")
-
 
 def rebuild_registry(options: DataFrame, removed: DataFrame, name: str = REGISTRY_OPTION) -> DataFrame:
     """The registry value without the removed (run_at, hook, event_key) events, as JSON.

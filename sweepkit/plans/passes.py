@@ -20,7 +20,7 @@ from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
 from sweepkit.functions.rows import literal_rows
 from sweepkit.operators.audit import append_audit
-from sweepkit.operators.sizing import materialize
+from sweepkit.operators.sizing import measured_side
 from sweepkit.plans.rules import HIT, RULES, Tables, apply_capped, run_rules, weekly_rule_names
 from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.site import Site
@@ -96,8 +96,8 @@ def tag_monthly(site: Site, cfg: SweepConfig, reparent: bool = True,
     steps.append((1, "trashed_comments", "comments"))
     comments = tables.tagged("comments")
     removed = comments.where(F.col(REMOVED_BY) == "trashed_comments")
-    cm = integrity.with_parent_flag(tables.tagged("commentmeta"), removed, "comment_id",
-                                    "comment_ID", "__gone")
+    cm = integrity.with_member_flag(tables.tagged("commentmeta"), removed, ["comment_id"],
+                                    ["comment_ID"], "__gone")
     cm = cm.withColumn(REMOVED_BY, F.when(F.col(REMOVED_BY).isNull() & F.col("__gone"),
                                           F.lit("trashed_comments")).otherwise(F.col(REMOVED_BY)))
     tables.set("commentmeta", cm.drop("__gone"))
@@ -105,7 +105,7 @@ def tag_monthly(site: Site, cfg: SweepConfig, reparent: bool = True,
     if reparent:
         moved = integrity.reparent(comments.drop(REMOVED_BY), removed.drop(REMOVED_BY),
                                    "comment_ID", "comment_parent")
-        m = moved.select(F.col("comment_ID").alias("__mid"), F.col("new_parent").alias("__np"))
+        m = measured_side(moved.select(F.col("comment_ID").alias("__mid"), F.col("new_parent").alias("__np")))
         c = comments.join(m, comments["comment_ID"] == m["__mid"], "left")
         c = c.withColumn("comment_parent", F.coalesce(F.col("__np"), F.col("comment_parent")))
         tables.set("comments", c.select(comments.columns))
@@ -376,12 +376,7 @@ def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str |
 def _tag_keys(df: DataFrame, keys: DataFrame, rule) -> DataFrame:
     """Mark the rows with the given keys as claimed by `rule`."""
     k = list(TABLE_KEYS[rule.table])
-    hit = keys.select(*[F.col(c).alias(f"__k_{c}") for c in k]).distinct().withColumn("__hit_k", F.lit(True))
-    cond = None
-    for c in k:
-        e = df[c] == hit[f"__k_{c}"]
-        cond = e if cond is None else cond & e
-    j = df.join(hit, cond, "left")
+    j = integrity.with_member_flag(df, keys, k, k, "__hit_k")
     out = j.withColumn(REMOVED_BY, F.when(F.col(REMOVED_BY).isNull() & F.col("__hit_k"), F.lit(rule.name))
                        .otherwise(F.col(REMOVED_BY)))
     return out.select(df.columns)
@@ -389,9 +384,4 @@ def _tag_keys(df: DataFrame, keys: DataFrame, rule) -> DataFrame:
 
 def _without(df: DataFrame, keys: DataFrame, key) -> DataFrame:
     k = list(key)
-    r = keys.select(*[F.col(c).alias(f"__w_{c}") for c in k])
-    cond = None
-    for c in k:
-        e = df[c] == r[f"__w_{c}"]
-        cond = e if cond is None else cond & e
-    return df.join(r, cond, "left_anti")
+    return integrity.with_member_flag(df, keys, k, k, "__gone").where(~F.col("__gone")).drop("__gone")
