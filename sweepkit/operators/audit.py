@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sweepkit.functions.rows import literal_rows
+from sweepkit.sources.snapshots import is_complete
 
 # Display text of each rule key in the audit trail. A rule missing here is shown
 # under its own key.
@@ -97,24 +98,47 @@ def _rows_of_run(spark: SparkSession, path: str, site_id: int, run_id: str,
     return df.where((F.col("site_id") == site_id) & (F.col("run_id") == run_id))
 
 
+def _append_once(spark: SparkSession, path: str, site_id: int, run_id: str, rows: DataFrame,
+                 schema: T.StructType, partition_by: list[str]) -> DataFrame:
+    """Append a run's rows to the table at `path` exactly once; returns the run's rows.
+
+    Each run keeps, beside the table, a copy of its rows and a marker written after the
+    append. A finished run is recognised from its marker alone, so the cost does not grow
+    with the table's history; only a run stopped between append and marker looks into
+    the table, once, to see whether its rows already arrived.
+    """
+    ledger = f"{path}_runs/site_id={site_id}/run_id={run_id}"
+    copy, marker = f"{ledger}/rows", f"{ledger}/appended"
+    if is_complete(spark, marker):
+        return spark.read.schema(schema).parquet(copy)
+    if is_complete(spark, copy):
+        done = _rows_of_run(spark, path, site_id, run_id, schema)
+        arrived = done is not None and done.limit(1).count() > 0
+    else:
+        rows.write.mode("overwrite").parquet(copy)
+        arrived = False
+    saved = spark.read.schema(schema).parquet(copy)
+    if not arrived:
+        saved.coalesce(1).write.mode("append").partitionBy(*partition_by).parquet(path)
+    literal_rows(spark, [(run_id,)], "run_id string").write.mode("overwrite").parquet(marker)
+    return saved
+
+
 def append_audit(spark: SparkSession, path: str, site_id: int, logged_at: dt.datetime,
                  mode: str, entries: Sequence[tuple[str, int, int]], run_id: str) -> DataFrame:
     """Append one row per (rule, n_deleted, n_remaining) entry, in order, for a run.
 
     seq is the entry's position in the run (1, 2, ...; a pass total comes last), so a
-    row is identified by (site_id, logged_at, run_id, seq). If the run's rows are
-    already present nothing is appended. Returns the run's audit rows.
+    row is identified by (site_id, logged_at, run_id, seq). A run's rows are appended
+    once, however often the run is restarted. Returns the run's audit rows.
     """
-    done = _rows_of_run(spark, path, site_id, run_id)
-    if done is not None and done.limit(1).count() > 0:
-        return done.select(AUDIT_COLUMNS)
     if not entries:
         return literal_rows(spark, [], AUDIT_SCHEMA).select(AUDIT_COLUMNS)
     rows = [(site_id, logged_at, i + 1, mode, rule, label_for(rule), int(n), int(rem),
              run_id, logged_at.date()) for i, (rule, n, rem) in enumerate(entries)]
-    df = literal_rows(spark, rows, AUDIT_SCHEMA)
-    df.coalesce(1).write.mode("append").partitionBy("site_id", "log_date").parquet(path)
-    return _rows_of_run(spark, path, site_id, run_id).select(AUDIT_COLUMNS)
+    out = _append_once(spark, path, site_id, run_id, literal_rows(spark, rows, AUDIT_SCHEMA),
+                       AUDIT_SCHEMA, ["site_id", "log_date"])
+    return out.select(AUDIT_COLUMNS)
 
 
 def append_details(spark: SparkSession, path: str, site_id: int, logged_at: dt.datetime,
@@ -122,20 +146,15 @@ def append_details(spark: SparkSession, path: str, site_id: int, logged_at: dt.d
     """Append (item, n) detail rows linked to the audit row (site_id, logged_at, seq).
 
     `counts` has columns item and n; rows with n = 0 are left out. Written straight from
-    the DataFrame, without passing through the driver.
+    the DataFrame, without passing through the driver, and once per run.
     """
     cols = ["site_id", "logged_at", "seq", "item", "n"]
-    done = _rows_of_run(spark, path, site_id, run_id, DETAIL_SCHEMA)
-    if done is not None and done.limit(1).count() > 0:
-        return done.select(cols)
     df = counts.where(F.col("n") > 0).select(
         F.lit(site_id).cast("bigint").alias("site_id"),
         F.lit(logged_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("logged_at"),
         F.lit(seq).cast("bigint").alias("seq"), F.col("item").cast("string"),
         F.col("n").cast("bigint"), F.lit(run_id).alias("run_id"))
-    df.write.mode("append").partitionBy("site_id").parquet(path)
-    out = _rows_of_run(spark, path, site_id, run_id, DETAIL_SCHEMA)
-    return out.select(cols) if out is not None else df.select(cols)
+    return _append_once(spark, path, site_id, run_id, df, DETAIL_SCHEMA, ["site_id"]).select(cols)
 
 
 def recent_entries(audit: DataFrame, site_id: int, n: int = 20) -> DataFrame:

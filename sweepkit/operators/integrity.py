@@ -131,14 +131,14 @@ class CycleError(RuntimeError):
 
 
 def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
-                      max_rounds: int = 64, checkpoint: bool = True) -> DataFrame:
+                      max_rounds: int = 64, cut_lineage: bool = True) -> DataFrame:
     """For each removed row, the first ancestor value that is not itself removed.
 
     Pointer doubling: every round replaces a pointer that still lands on a removed row
     by that row's pointer, so a chain of length L resolves in about log2(L) rounds of one
-    join each. Each round is checkpointed to keep the plan from growing. A loop among
-    removed rows never resolves; it shows as a round that leaves the number of
-    unresolved rows unchanged, and raises CycleError.
+    join each. Each round is written to the shared folder (cut_lineage) so the plan does
+    not grow. A loop among removed rows never resolves; it shows as a round that leaves
+    the number of unresolved rows unchanged, and raises CycleError.
 
     Returns (id, anc) for every removed row; anc may be 0 or an id absent from the table.
     """
@@ -159,7 +159,7 @@ def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
         if rounds >= max_rounds:
             raise CycleError(f"ancestors not resolved after {max_rounds} rounds")
         nxt = step(ptr)
-        if checkpoint:
+        if cut_lineage:
             nxt = materialize(nxt)
         now = unresolved(nxt)
         if now >= left:

@@ -1,4 +1,5 @@
-"""Jobs without reference SQL, checked against brute force, round trips and their own laws."""
+"""Jobs without reference SQL, checked against brute force, round trips and their own laws.
+Hand-written rows here are made up for the tests."""
 
 import unicodedata
 import uuid
