@@ -32,7 +32,7 @@ from sweepkit.llm.words import shingle_hashes, word_hashes
 
 SHINGLE = 5
 PERCENT = 75            # least similarity, in percent
-_WORDS = 16             # 64-bit words of a signature
+_WORDS = 8              # 64-bit words of a signature
 _PIVOT_ROUNDS = 2
 
 
@@ -45,42 +45,36 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the key of the shingle set, for every row."""
+    """doc_id, n_shingles and the key of the shingle set, for every row, and `need`: how many
+    of the set's shingles in the upper half of the hash range must occur in another set, if
+    the set has a partner. A partner lacks at most a quarter of a set's shingles."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(own), key) for key, own in _sets(batch)]
+            found = [(len(own), key, len(own) - int(np.searchsorted(own, 0)) - len(own) * (100 - PERCENT) // 100)
+                     for key, own in _sets(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())],
-                ["doc_id", "n_shingles", "key"])
+                [batch["doc_id"], *[pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)]],
+                ["doc_id", "n_shingles", "key", "need"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, key long")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, key long, need long")
 
 
-def _sets_with_shared_shingles(docs: DataFrame) -> DataFrame:
-    """Keys of the sets that can have a partner, judged by half of the hash range.
-
-    A partner lacks at most a quarter of a set's shingles. So of those in any part of the hash
-    range, all but that many must occur in another set too.
-    """
+def _sets_with_shared_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Keys of the sets that share as many shingles with others as a partner asks for."""
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {key: own for key, own in _sets(batch) if len(own)}
-            upper = [own[np.searchsorted(own, 0):] for own in found.values()]
-            sizes = [len(x) for x in upper]
-            # `need`: how many of the rows sent must be shared; sets that need none get one row.
-            need = [n - len(own) * (100 - PERCENT) // 100 for n, own in zip(sizes, found.values())]
-            sent = [x if k > 0 else np.array([-1 - key], np.int64) for x, k, key in zip(upper, need, found)]
+            upper = {key: own[np.searchsorted(own, 0):] for key, own in _sets(batch)}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*sent, np.empty(0, np.int64)])),
-                 pa.array(np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x in sent])),
-                 pa.array(np.repeat(np.maximum(need, 0).astype(np.int32), [len(x) for x in sent]))],
-                ["shingle", "key", "need"])
+                [pa.array(np.concatenate([*upper.values(), np.empty(0, np.int64)])),
+                 pa.array(np.repeat(np.fromiter(upper, np.int64, len(upper)), [len(x) for x in upper.values()]))],
+                ["shingle", "key"])
 
     by_shingle = Window.partitionBy("shingle")
-    rows = docs.select("text").mapInArrow(halves, "shingle long, key long, need int")
-    return (rows.withColumn("other", F.min("key").over(by_shingle) != F.max("key").over(by_shingle))
-            .where("other OR need = 0").groupBy("key", "shingle").agg(F.min("need").alias("need"))
-            .groupBy("key").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("key"))
+    shared = (docs.select("text").mapInArrow(halves, "shingle long, key long")
+              .withColumn("other", F.min("key").over(by_shingle) != F.max("key").over(by_shingle)).where("other")
+              .select("key", "shingle").distinct().groupBy("key").agg(F.count("*").alias("shared")))
+    return (members.where("n_shingles > 0").groupBy("key").agg(F.first("need").alias("need"))
+            .join(shared, "key", "left").where("need <= coalesce(shared, 0)").select("key"))
 
 
 def _signature(own: np.ndarray) -> np.ndarray:
@@ -142,7 +136,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect the same sets as all pairs of similar sets do."""
     marks = sets.drop("shingles")
-    lists = saved(_short_lists(sets).join(marks, "key"))
+    lists = saved(_short_lists(sets).join(marks, "key").repartition("shingle"))
     links = None
     for step in range(_PIVOT_ROUNDS):
         pivots = lists.groupBy("shingle").agg(F.min_by(F.struct("key", "n", *[f"s{k}" for k in range(_WORDS)]),
@@ -172,7 +166,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     its component but never names it. Repeated rows each get their row.
     """
     members = saved(shingle_sets(docs))
-    sets = saved(_full_sets(docs, saved(_sets_with_shared_shingles(docs)), members))
+    sets = saved(_full_sets(docs, saved(_sets_with_shared_shingles(docs, members)), members))
     roots = connected(similar_sets(sets)).withColumnRenamed("node", "key")
     grouped = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least"))
     grouped = grouped.join(roots, "key", "left").select("key", "least", F.coalesce("root", "key").alias("root"))
