@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,12 @@ class Lattice:
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode()
 
 
+@lru_cache(maxsize=1)
+def _lattice(path: str) -> Lattice:
+    """The worker process's own lattice, which keeps its known words from task to task."""
+    return Lattice(path)
+
+
 def _as_bytes(char: str) -> bytes:
     return _BLANK.encode() if char == _LITERAL else char.encode()
 
@@ -173,7 +180,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
             ["doc_id", "chunk", "ids", "score", "lossless"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = _lattice(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -181,7 +188,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
                 yield rows(lattice, ((d, 0, t, len(t), 0, 0) for d, t in zip(part["doc_id"].to_pylist(), texts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ahead = Lattice(model).reach - 1
+        ahead = _lattice(model).reach - 1
         for batch in batches:
             for doc, name, text in zip(batch["doc_id"].to_pylist(), batch["name"].to_pylist(), batch["text"]):
                 text = text.as_py()
@@ -191,7 +198,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
                         "size": pa.array([min(chunk, len(text) - at)], pa.int32()), "text": [text[at:at + chunk + ahead]]})
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = _lattice(model)
         for batch in batches:
             found = [lattice.transfer(_to_pieces(t.as_py()), n) for t, n in zip(batch["text"], batch["size"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["name"], batch["chunk"], pa.array([m.tobytes() for m in found], pa.binary())],
@@ -205,7 +212,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
                          "leave": pa.array(states[1:], pa.int32())})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = _lattice(model)
         for batch in batches:
             columns = [batch[c].to_pylist() for c in ("doc_id", "chunk", "text", "size", "entry", "leave")]
             yield rows(lattice, ((d, k, _to_pieces(t), n, i, o) for d, k, t, n, i, o in zip(*columns)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sweepkit.llm.common import read_table, saved
-from sweepkit.llm.tokens import UnitTokenizer
+from sweepkit.llm.tokens import unit_tokenizer
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     `part` and `nth` number the pieces of one length within the task that made them.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = UnitTokenizer(tokenizer), TaskContext.get().partitionId()
+        encoder, part = unit_tokenizer(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], np.uint32)
         for batch in batches:

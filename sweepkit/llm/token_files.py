@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sweepkit.llm.common import read_table
-from sweepkit.llm.tokens import UnitTokenizer
+from sweepkit.llm.tokens import unit_tokenizer
 from sweepkit.sources.snapshots import shared_root
 
 BLOCK = 1 << 16
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     A null text holds only the end id; null doc_ids come first; repeated doc_ids all stay.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = UnitTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, first = unit_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
 
         def record() -> pa.RecordBatch:

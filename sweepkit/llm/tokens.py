@@ -1,8 +1,8 @@
 """Token ids of whole texts from a `tokenizers` file, encoding each distinct unit once.
 
 A text is cut where every pre-tokenizer of the supported kind (byte-level or word-end BPE)
-cuts as well: before blanks that follow a non-blank, and between a word of letters and a
-full stop or comma. The ids of a text are then the ids of its units in order, exactly as
+cuts as well: before blanks that follow a non-blank, and between a word of letters and
+punctuation other than an apostrophe. The ids of a text are then the ids of its units in order, exactly as
 the library gives them for the whole text, at a fraction of the cost.
 """
 
@@ -12,13 +12,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
 # \x1c-\x1f are blanks for Python but not for the tokenizers.
-_UNITS = re.compile(r" ?[^\W\d_]+(?=[ \n.,]|\Z)|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+_UNITS = re.compile(r" ?[^\W\d_]+(?=[ \n.,:;!?#*$%&|()-]|\Z)|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _GROUP_CHARS = 1 << 20
-_CACHE_UNITS = 400_000
+_CACHE_UNITS = 1_000_000
 
 
 class UnitTokenizer:
@@ -54,3 +55,9 @@ class UnitTokenizer:
         self.known.update((u, array("I", e.ids).tobytes()) for u, e in zip(new, encoded))
         for row in units:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def unit_tokenizer(path: str) -> UnitTokenizer:
+    """The worker process's own encoder, which keeps its known units from task to task."""
+    return UnitTokenizer(path)
