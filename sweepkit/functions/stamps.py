@@ -24,7 +24,7 @@ def days_before(t: dt.datetime, days: int) -> Column:
 
 
 # '[YYYY-MM-DD HH:MM:SS]' at the start of a log line.
-STAMP_PATTERN = r"^\[([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\]"
+STAMP_PATTERN = r"^\[([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\]"
 
 
 def leading_stamp(line: str | Column) -> Column:

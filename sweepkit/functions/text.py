@@ -74,5 +74,5 @@ def fold_text(c: str | Column) -> Column:
     # Python UDFs are evaluated for every row whatever the condition around them,
     # so ASCII rows hand the UDF a NULL instead of their text.
     return F.when(c.isNull(), F.lit(None).cast("string")) \
-        .when(ascii_only, F.lower(F.regexp_replace(c, " +$", ""))) \
+        .when(ascii_only, F.lower(F.rtrim(c))) \
         .otherwise(_fold_udf()(F.when(~ascii_only, c)))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from sweepkit.config import SweepConfig
+from sweepkit.sources.schemas import OPTIONAL_TABLES
 from sweepkit.sources.site import Site, load_site
 from sweepkit.sources.snapshots import RunFolder, run_id_for, shared_root
 
@@ -20,17 +22,33 @@ SITE_HANDLERS = ("shop_cleanup_sessions", "shop_scheduled_sales", "mailer_queue_
                  "forms_digest_send", "stats_rollup_hourly")
 
 
-def site_for(spark: SparkSession, site_dir: str, file_info: bool = False) -> Site:
-    return load_site(spark, site_dir, file_info=file_info)
+def site_for(spark: SparkSession, site_dir: str, file_info: bool = False,
+             term_attributes: bool = False) -> Site:
+    """The site's tables. The cleanup passes and the health report leave term attributes
+    alone; jobs about them ask for those tables."""
+    optional = tuple(t for t in OPTIONAL_TABLES if term_attributes or t not in ("terms", "termmeta"))
+    return load_site(spark, site_dir, optional=optional, file_info=file_info)
 
 
 def site_digest(site_dir: str) -> str:
     return hashlib.sha1(site_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def input_state(spark: SparkSession, site_dir: str) -> str:
+    """A digest of the path, size and modification time of every Parquet file of the site."""
+    if site_dir.startswith("catalog:"):
+        return ""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(site_dir.rstrip("/")))
+    one = F.xxhash64("path", "length", F.col("modificationTime").cast("double")).cast("decimal(38,0)")
+    return "{}-{}".format(*files.agg(F.count("*"), F.sum(one)).first())
+
+
 def run_for(spark: SparkSession, job: str, site_dir: str, cfg: SweepConfig, *params) -> RunFolder:
-    """The run folder of `job` on this site with these parameters (stable across restarts)."""
-    return RunFolder(spark, run_id_for(spark, job, site_dir.rstrip("/"), cfg, *params))
+    """The run folder of `job` on this site with these parameters. A restart on
+    unchanged tables resumes it; changed tables make a new run."""
+    state = input_state(spark, site_dir)
+    return RunFolder(spark, run_id_for(spark, job, site_dir.rstrip("/"), state, cfg, *params))
 
 
 def audit_path(spark: SparkSession, site_dir: str) -> str:

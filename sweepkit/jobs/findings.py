@@ -48,13 +48,13 @@ def _termmeta(s: Site) -> DataFrame:
 
 def orphan_termmeta(spark: SparkSession, site_dir: str) -> DataFrame:
     """Term attributes whose term is gone; empty for a site without term attributes."""
-    s = site_for(spark, site_dir)
+    s = site_for(spark, site_dir, term_attributes=True)
     return integrity.orphans(_termmeta(s), _term_ids(s), "term_id", "term_id")
 
 
 def duplicated_termmeta(spark: SparkSession, site_dir: str) -> DataFrame:
     """Repeated term attributes but the lowest id; empty without term attributes."""
-    s = site_for(spark, site_dir)
+    s = site_for(spark, site_dir, term_attributes=True)
     return dedup.duplicates(_termmeta(s), ["term_id", "meta_key", "meta_value"], "meta_id")
 
 

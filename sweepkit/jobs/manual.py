@@ -125,35 +125,37 @@ def disable_autoload(spark: SparkSession, site_dir: str,
     opts = site["site_options"]
     hit = F.col("option_name").isin(names)
     changed = hit & ~F.coalesce(F.col("autoload") == "no", F.lit(False))
-    updated = opts.withColumn("__changed", changed) \
-        .withColumn("autoload", F.when(hit, F.lit("no")).otherwise(F.col("autoload")))
-    # Partitioned by whether the flag changed: the count comes from the written layout.
-    path = run.write_once("site_options", updated.withColumn(
-        "autoload_update", F.when(F.col("__changed"), "changed").otherwise("unchanged"))
-        .drop("__changed"), partition_by=["autoload_update"])
-    n_changed = spark.read.parquet(path).where(F.col("autoload_update") == "changed").count()
+    n_changed = opts.where(changed).count()
+    run.write_once("site_options", opts.withColumn(
+        "autoload", F.when(hit, F.lit("no")).otherwise(F.col("autoload"))))
     append_audit(spark, audit_path(spark, site_dir), cfg.site_id, cfg.as_of, "MANUAL",
                  [("wp_options_autoload", len(names), 0)], run.run_id)
     return literal_rows(spark, [(len(names), n_changed)], "requested bigint, changed bigint")
 
 
 def delete_cron_events(spark: SparkSession, site_dir: str, confirmed: bool = True,
-                       max_pairs: int = 50, cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Remove every event of the 50 earliest orphan (hook, run time) pairs, whatever its
-    key or arguments, and rewrite the registry option without them."""
+                       selected: Sequence[tuple[str, int]] | None = None,
+                       cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Remove every event of the selected (hook, run time) pairs, whatever its key or
+    arguments, and rewrite the registry option without them. At most 50 pairs may be
+    selected; without a selection the 50 earliest orphan pairs go."""
+    max_pairs = 50
     if not confirmed:
         raise PermissionError("deleting scheduled events needs confirmation")
     site = site_for(spark, site_dir)
     opts = site["site_options"]
     events = registry.flatten_events(opts)
     orphans = registry.unhandled_events(events, SITE_HANDLERS, cfg.timezone)
-    pairs = registry.select_pairs(orphans, max_pairs)
+    if selected is None:
+        pairs = registry.select_pairs(orphans, max_pairs)
+    else:
+        pairs = literal_rows(spark, sorted(set(selected)), "hook string, run_at bigint")
     n_pairs = pairs.count()
     if n_pairs == 0:
         raise SelectionError("no events selected")
     if n_pairs > max_pairs:
         raise SelectionError(f"at most {max_pairs} events per request")
-    run = run_for(spark, "delete_cron_events", site_dir, cfg, max_pairs)
+    run = run_for(spark, "delete_cron_events", site_dir, cfg, selected)
     removed_path = run.write_once("removed_events",
                                   registry.events_of_pairs(events, pairs, max_pairs)
                                   .select("run_at", "hook", "event_key"))

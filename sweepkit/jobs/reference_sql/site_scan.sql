@@ -9,3 +9,5 @@ UNION ALL SELECT 'usermeta', count(*) FROM usermeta
 UNION ALL SELECT 'site_options', count(*) FROM site_options
 UNION ALL SELECT 'scheduler_actions', count(*) FROM scheduler_actions
 UNION ALL SELECT 'scheduler_logs', count(*) FROM scheduler_logs
+UNION ALL SELECT 'terms', count(*) FROM terms
+UNION ALL SELECT 'termmeta', count(*) FROM termmeta

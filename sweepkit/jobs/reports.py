@@ -18,7 +18,7 @@ SITE_HEALTH_METRICS = tuple(m for m in HEALTH_METRICS
 
 def site_scan(spark: SparkSession, site_dir: str) -> DataFrame:
     """Load and validate the site's tables; row count per table."""
-    return scan(site_for(spark, site_dir))
+    return scan(site_for(spark, site_dir, term_attributes=True))
 
 
 def health_report(spark: SparkSession, site_dir: str) -> DataFrame:

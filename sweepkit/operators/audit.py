@@ -160,7 +160,7 @@ def append_details(spark: SparkSession, path: str, site_id: int, logged_at: dt.d
 def recent_entries(audit: DataFrame, site_id: int, n: int = 20) -> DataFrame:
     """A site's latest n audit rows, newest first (a bounded top-k)."""
     return audit.where(F.col("site_id") == site_id) \
-        .orderBy(F.desc("logged_at"), F.desc("seq")).limit(n)
+        .orderBy(F.desc("logged_at"), F.desc("run_id"), F.desc("seq")).limit(n)
 
 
 def expired_entries(audit: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:

@@ -131,7 +131,7 @@ class CycleError(RuntimeError):
 
 
 def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
-                      max_rounds: int = 64, cut_lineage: bool = True) -> DataFrame:
+                      cut_lineage: bool = True) -> DataFrame:
     """For each removed row, the first ancestor value that is not itself removed.
 
     Pointer doubling: every round replaces a pointer that still lands on a removed row
@@ -154,17 +154,14 @@ def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
         return p.join(ids, p["anc"] == ids["__rid"], "left_semi").count()
 
     left = unresolved(ptr)
-    rounds = 0
     while left > 0:
-        if rounds >= max_rounds:
-            raise CycleError(f"ancestors not resolved after {max_rounds} rounds")
         nxt = step(ptr)
         if cut_lineage:
             nxt = materialize(nxt)
         now = unresolved(nxt)
         if now >= left:
             raise CycleError("removed comments form a parent cycle")
-        ptr, left, rounds = nxt, now, rounds + 1
+        ptr, left = nxt, now
     return ptr
 
 

@@ -286,8 +286,7 @@ def tag_capped(site: Site, cfg: SweepConfig, name: str, limit: int) -> tuple[Tag
     return Tagged(tables, steps), candidates_all
 
 
-def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str | None,
-                 max_rounds: int = 100) -> tuple[list[tuple[int, int, str, str, int]], Site]:
+def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str | None) -> tuple[list[tuple[int, int, str, str, int]], Site]:
     """Repeat the weekly pass until a round removes nothing (that round included).
 
     Round 1 is a full weekly pass, written like any pass. Later rounds are evaluated
@@ -320,8 +319,6 @@ def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str |
     rnd = 1
     while changed:
         rnd += 1
-        if rnd > max_rounds:
-            raise RuntimeError(f"weekly pass did not settle within {max_rounds} rounds")
         base = {t: site[t] for t in WEEKLY_TABLES if site.has(t)}
         base.update(current)
         tables = Tables(base)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
 from sweepkit.operators import dedup
+from sweepkit.operators.sizing import materialize
 from sweepkit.operators.purge import (FINISHED_JOB_STATES, dirsize_pred, embed_cache_pred,
                                       trashed_pred)
 from sweepkit.operators.transients import deadline_value, is_deadline, paired_value_name
@@ -27,8 +28,6 @@ from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.snapshots import KEPT, REMOVED_BY
 
 HIT = "__hit"
-# Largest capped batch whose keys are gathered on the driver.
-MAX_BATCH = 1_000_000
 
 
 class Tables:
@@ -102,40 +101,41 @@ class Rule:
         tables.set(self.table, _claim(df, self.name, F.col(HIT)).select(base_cols))
 
 
+def _lowest(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The `limit` lowest rows by `keys`, written as a table.
+
+    Spark keeps a queue as long as the limit for a top-k; beyond 10,000 rows it sorts
+    instead, so a batch of any size needs no more memory than a small one.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.topKSortFallbackThreshold"
+    before = conf.get(name)
+    conf.set(name, "10000")
+    try:
+        return materialize(rows.orderBy(*keys).limit(limit))
+    finally:
+        conf.set(name, before)
+
+
 def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> int:
     """Claim only a batch: the `limit` lowest keys, or for grouped rules every
     non-survivor of the `limit` groups with the lowest surviving id.
 
-    The batch is chosen eagerly with a bounded top-k (at most `limit` keys or survivor
-    ids reach the driver) and claimed with an IN list of those literals, so later rules
-    and the final write do not re-run the selection. Returns the number of rows the
-    uncapped rule would claim.
+    The rule's candidate keys are written once; the count and the batch both come from
+    them, and the batch is joined back, so no key passes through the driver. Returns the
+    number of rows the uncapped rule would claim.
     """
     base = tables.tagged(rule.table)
     marked = rule.mark(base, tables, cfg)
     hit = F.col(REMOVED_BY).isNull() & F.coalesce(F.col(HIT), F.lit(False))
-    hits = marked.where(hit)
+    keys = ["__group_id"] if rule.grouped else list(rule.key)
+    hits = materialize(marked.where(hit).select(*keys))
     n_all = hits.count()
     if n_all <= limit:
-        # Everything fits in one batch: claim like the uncapped rule.
         tables.set(rule.table, _claim(marked, rule.name, hit).select(base.columns))
         return n_all
-    if limit > MAX_BATCH:
-        raise ValueError(f"a batch of more than {MAX_BATCH} rows is not collected; run uncapped")
-    if rule.grouped:
-        ids = [r[0] for r in hits.select("__group_id").distinct().orderBy("__group_id").limit(limit).collect()]
-        claim = hit & F.col("__group_id").isin(ids)
-        out = _claim(marked, rule.name, claim)
-    else:
-        keys = list(rule.key)
-        chosen = [tuple(r) for r in hits.select(*keys).distinct().orderBy(*keys).limit(limit).collect()]
-        if len(keys) == 1:
-            claim = F.col(keys[0]).isin([k[0] for k in chosen])
-        else:
-            types = {f.name: f.dataType for f in base.schema.fields}
-            claim = F.struct(*keys).isin([F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(keys, k)])
-                                          for k in chosen])
-        out = _claim(base, rule.name, claim if chosen else F.lit(False))
+    batch = _lowest(hits.distinct(), keys, limit)
+    chosen = integrity.with_member_flag(marked, batch, keys, keys, "__chosen")
+    out = _claim(chosen, rule.name, hit & F.col("__chosen"))
     tables.set(rule.table, out.select(base.columns))
     return n_all
 

@@ -40,7 +40,7 @@ REQUIRED_TABLES = ("posts", "postmeta", "comments", "commentmeta", "term_taxonom
 # Tables whose absence only disables the rules that read them.
 OPTIONAL_TABLES = ("scheduler_actions", "scheduler_logs", "terms", "termmeta", "cleanup_log")
 # The tables a site scan reports, in report order.
-SCANNED_TABLES = REQUIRED_TABLES + ("scheduler_actions", "scheduler_logs")
+SCANNED_TABLES = REQUIRED_TABLES + ("terms", "termmeta", "scheduler_actions", "scheduler_logs")
 
 # Row key of each table, used to remove rows by key and to order capped batches.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {

@@ -13,6 +13,8 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Partition column of tagged tables: the rule that removes the row, or KEPT.
 REMOVED_BY = "removed_by"
@@ -69,6 +71,8 @@ class RunFolder:
         self.run_id = run_id
         self.root = root or shared_root(spark)
         self.path = f"{self.root}/runs/{run_id}"
+        # Schemas of the tables written or resumed here: an empty table has no file to infer one from.
+        self._schemas: dict[str, StructType] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -77,6 +81,7 @@ class RunFolder:
                    fmt: str = "parquet") -> str:
         """Write `df` to the run's folder `name` unless a previous attempt finished it."""
         path = self.table_path(name)
+        self._schemas[name] = df.schema
         if not is_complete(self.spark, path):
             w = df.write.mode("overwrite").format(fmt)
             if partition_by:
@@ -102,10 +107,13 @@ class RunFolder:
             conf.set("spark.sql.maxConcurrentOutputFileWriters", before)
 
     def kept(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_path(name)}/{REMOVED_BY}={KEPT}")
+        return self.read(name).where(F.col(REMOVED_BY) == KEPT).drop(REMOVED_BY)
 
     def tagged(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(self.table_path(name))
