@@ -23,7 +23,7 @@ from sweepkit.llm.common import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 6
-MAX_TRAINING_TEXTS = 4000
+MAX_TRAINING_TEXTS = 500
 EPOCHS, RATE, HIDDEN, MARGIN = 6, 0.2, 0.15, 3.0
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -133,7 +133,7 @@ def learn(texts: list[str]) -> np.ndarray:
     for _ in range(EPOCHS):
         for size, parts, features, gold in cases:
             shown = features * (random.random(features.shape[1]) >= HIDDEN)
-            change = -_expected(size, parts, np.exp(np.clip(shown @ weights.T, -30, 30))).T @ shown
+            change = -_expected(size, parts, np.exp(np.clip(shown @ weights.T, -10, 10))).T @ shown
             for k, kind in gold.items():
                 change[kind] += shown[k]
             change -= 1e-3 * weights
@@ -145,19 +145,19 @@ def learn(texts: list[str]) -> np.ndarray:
 def _expected(size: int, parts: list, factor: np.ndarray) -> np.ndarray:
     """Probability of each (segment, kind) by the forward and backward sums; a token outside
     all spans has factor 1."""
-    total = factor.sum(axis=1)
-    ahead, behind = np.zeros(size + 1), np.zeros(size + 1)
-    ahead[0] = behind[size] = 1
+    total = factor.sum(axis=1).tolist()
+    ahead, behind = [1.0] + [0.0] * size, [0.0] * size + [1.0]
+    k = 0                                   # segments come ordered by their start
     for place in range(size):
         ahead[place + 1] += ahead[place]
-        for k, (i, j, _) in enumerate(parts):
-            if i == place:
-                ahead[j] += ahead[i] * total[k]
-    for place in range(size, 0, -1):
-        behind[place - 1] += behind[place]
-        for k, (i, j, _) in enumerate(parts):
-            if i == place - 1:
-                behind[i] += behind[j] * total[k]
+        while k < len(parts) and parts[k][0] == place:
+            ahead[parts[k][1]] += ahead[place] * total[k]
+            k += 1
+    for place in reversed(range(size)):
+        behind[place] += behind[place + 1]
+        while k and parts[k - 1][0] == place:
+            k -= 1
+            behind[place] += behind[parts[k][1]] * total[k]
     return np.array([ahead[i] * behind[j] / ahead[size] for i, j, _ in parts])[:, None] * factor if parts else factor
 
 
