@@ -1,10 +1,12 @@
 """Removing passages that repeat across documents, found by winnowing over line hashes.
 
 A passage is a run of lines with at least `MIN_WORDS` words. From every line on, the shortest
-such run is a window; the line with the smallest hash in a window is a fingerprint. Two
-documents that share a passage share its windows and so at least one fingerprint. Each
-fingerprint is compared with its first place in the corpus only: the two documents are
-laid over each other there, and the matching lines on both sides make up the repeated run.
+such run is a window; the line with the smallest hash in a window is its fingerprint. Two
+documents that share a passage share its windows and so at least one fingerprint. A
+fingerprint counts only together with its window's lines, since a common line alone may first
+occur where the passage does not. It is compared with its first place in the corpus: the two
+documents are laid over each other there, and the matching lines on both sides make up the
+repeated run.
 
 Blank lines (without a word) neither break nor belong to a run, and stay where they are.
 """
@@ -47,9 +49,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     so_far = Window.partitionBy("key").orderBy("pos")
     each = each.withColumn("before", F.sum("words").over(so_far) - F.col("words"))
     ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
-    windows = (each.withColumn("least", F.min(F.struct("hash", "pos")).over(ahead))
-               .withColumn("enough", F.sum("words").over(ahead) >= min_words).where("enough"))
-    prints = saved(windows.select("key", F.col("least.hash").alias("hash"), F.col("least.pos").alias("pos")).distinct())
+    windows = (each.withColumn("window", F.collect_list(F.struct("hash", "pos", "words")).over(ahead))
+               .where(F.aggregate("window.words", F.lit(0), lambda a, b: a + b) >= min_words))
+    prints = saved(windows.select("key", F.xxhash64("window.hash").alias("hash"), F.array_min("window").pos.alias("pos")))
     firsts = prints.groupBy("hash").agg(F.min(F.struct("key", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = (prints.join(firsts, "hash").where(F.struct("key", "pos") != F.col("first"))
              .select("key", F.col("first.key").alias("source"), (F.col("pos") - F.col("first.pos")).alias("shift"))

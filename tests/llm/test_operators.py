@@ -121,6 +121,15 @@ def test_later_copies_of_a_passage_go(spark):
     assert got == dict(rows) | {2: "second\n\nend two"}
 
 
+def test_common_lines_do_not_hide_a_repeated_passage(spark):
+    """Every line of the passage first occurs alone, in documents that don't hold the passage."""
+    lines = [sentence(k, 20) for k in range(3)]
+    rows = [(k, f"{sentence(50 + k, 9)}\n{line}\n{sentence(60 + k, 9)}") for k, line in enumerate(lines)]
+    rows += [(8, "\n".join(["eight", *lines])), (9, "\n".join(["nine", *lines, "end"]))]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {9: "nine\nend"}
+
+
 def test_quality_counts_and_verdicts(docs):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     assert got[0].n_words == 200 and got[0].kept
