@@ -20,6 +20,8 @@ from sweepkit.operators.audit import append_audit, append_details
 from sweepkit.operators.profile import scope_tables
 from sweepkit.operators.purge import SelectionError, validate_selection
 from sweepkit.operators.storage import tag_by_key
+from sweepkit.plans.passes import tag_rule
+from sweepkit.plans.rules import RULES
 from sweepkit.sources.site import Site
 
 # The key deletion request of this site: keys in every attribute scope.
@@ -183,6 +185,27 @@ def cron_orphans(spark: SparkSession, site_dir: str) -> DataFrame:
     return registry.unhandled_events(events, SITE_HANDLERS, DEFAULT_CONFIG.timezone)
 
 
+def run_rule(spark: SparkSession, site_dir: str, rule: str = "dirsize_cache",
+             cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Remove the rows of one chosen rule, write the new snapshots and append one audit
+    row. Returns rule, table_name, n_deleted and n_cascaded."""
+    if rule not in RULES:
+        raise SelectionError(f"no rule named {rule!r}")
+    site = site_for(spark, site_dir, term_attributes=True)
+    if not site.has(RULES[rule].table):
+        raise SelectionError(f"rule {rule!r} needs the table {RULES[rule].table!r}")
+    run = run_for(spark, "run_rule", site_dir, cfg, rule)
+    tagged = tag_rule(site, cfg, rule)
+    removed = {}
+    for table in tagged.tables.touched:
+        run.write_tagged(table, tagged.tables.finished(table))
+        removed[table] = run.tagged(table).where(F.col("removed_by") == rule).count()
+    n = removed.pop(RULES[rule].table)
+    append_audit(spark, audit_path(spark, site_dir), cfg.site_id, cfg.as_of, "MANUAL", [(rule, n, 0)], run.run_id)
+    return literal_rows(spark, [(rule, RULES[rule].table, n, sum(removed.values()))],
+                        "rule string, table_name string, n_deleted bigint, n_cascaded bigint")
+
+
 def apply_deletes(spark: SparkSession, site_dir: str) -> DataFrame:
     """The post-attribute snapshot without the orphan attributes, written to a new
     folder (the input is never overwritten)."""

@@ -91,9 +91,29 @@ def tag_monthly(site: Site, cfg: SweepConfig, reparent: bool = True,
     """Empty the comment trash (attributes cascade, replies move up), then expired cache
     deadlines, then deadlines left without a value."""
     tables = tables or _tables(site, ["comments", "commentmeta", "site_options"])
-    steps = []
+    moved = empty_trash(tables, cfg, reparent)
+    steps = [(1, "trashed_comments", "comments")]
+    for i, name in enumerate(["expired_transients", "orphan_transient_timeouts"], start=2):
+        RULES[name].apply(tables, cfg)
+        steps.append((i, name, "site_options"))
+    return Tagged(tables, steps, cascade_table="commentmeta", reparented=moved)
+
+
+def tag_rule(site: Site, cfg: SweepConfig, name: str) -> Tagged:
+    """One rule on its own, with all that goes with it: emptying the comment trash also
+    removes the comments' attributes and moves their replies up."""
+    rule = RULES[name]
+    if name == "trashed_comments":
+        tables = _tables(site, ["comments", "commentmeta"])
+        return Tagged(tables, [(1, name, rule.table)], "commentmeta", empty_trash(tables, cfg))
+    tables = _tables(site, {rule.table, *(parent for parent, _, _ in rule.parents)})
+    rule.apply(tables, cfg)
+    return Tagged(tables, [(1, name, rule.table)])
+
+
+def empty_trash(tables: Tables, cfg: SweepConfig, reparent: bool = True) -> DataFrame | None:
+    """Tag trashed comments and their attributes; returns the replies that move up."""
     RULES["trashed_comments"].apply(tables, cfg)
-    steps.append((1, "trashed_comments", "comments"))
     comments = tables.tagged("comments")
     removed = comments.where(F.col(REMOVED_BY) == "trashed_comments")
     cm = integrity.with_member_flag(tables.tagged("commentmeta"), removed, ["comment_id"],
@@ -109,10 +129,7 @@ def tag_monthly(site: Site, cfg: SweepConfig, reparent: bool = True,
         c = comments.join(m, comments["comment_ID"] == m["__mid"], "left")
         c = c.withColumn("comment_parent", F.coalesce(F.col("__np"), F.col("comment_parent")))
         tables.set("comments", c.select(comments.columns))
-    for i, name in enumerate(["expired_transients", "orphan_transient_timeouts"], start=2):
-        RULES[name].apply(tables, cfg)
-        steps.append((i, name, "site_options"))
-    return Tagged(tables, steps, cascade_table="commentmeta", reparented=moved)
+    return moved
 
 
 def tag_cleanup(site: Site, cfg: SweepConfig) -> Tables:

@@ -8,9 +8,11 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from sweepkit.config import SweepConfig
-from sweepkit.jobs import findings, logs, passes, storage
-from sweepkit.jobs.common import run_for
+from sweepkit.jobs import findings, logs, manual, passes, storage
+from sweepkit.jobs.common import audit_path, run_for, site_for
+from sweepkit.operators.audit import read_audit
 from sweepkit.plans import passes as P
+from sweepkit.plans.rules import RULES, Tables
 from sweepkit.sources.site import load_site
 from sweepkit.sources.snapshots import REMOVED_BY, RunFolder
 
@@ -88,6 +90,19 @@ def test_compaction_keeps_every_row(spark, sf_dirs):
         assert new.exceptAll(old).count() == 0 and old.exceptAll(new).count() == 0
 
 
+def test_each_rule_runs_alone(spark, sf_dirs):
+    d = sf_dirs["sf0.001"]
+    site = site_for(spark, d, term_attributes=True)
+    for name, rule in RULES.items():
+        row = manual.run_rule(spark, d, name).first()
+        tables = Tables({t: site[t] for t in {rule.table, *(p for p, _, _ in rule.parents)}})
+        assert row["n_deleted"] == rule.candidates(tables, CFG).count()
+        run = run_for(spark, "run_rule", d, CFG, name)
+        assert run.read(rule.table).where(F.col(REMOVED_BY) == "kept").count() == site[rule.table].count() - row["n_deleted"]
+    audit = read_audit(spark, audit_path(spark, d)).where("mode = 'MANUAL'")
+    assert {r["rule"] for r in audit.select("rule").collect()} >= set(RULES)
+
+
 def test_recent_audit_rows(spark, sf_dirs):
     d = sf_dirs["sf0.001"]
     passes.daily_cleanup(spark, d)
