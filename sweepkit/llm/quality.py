@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,19 @@ for _number, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLM
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
+_SLICE_BYTES = 1 << 22
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `_SLICE_BYTES` of text, since counting takes several
+    times the memory of the text."""
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        number = np.cumsum(lengths, dtype=np.int64) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 class Batch:
     """Words, lines and characters of the texts of one Arrow batch."""
 
@@ -99,7 +113,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
     """For each language: shares of the character classes, hashes of its common words, and
     their shares with the rest of the words last. Counted over all documents with a language."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             part = Batch(batch["text"])
             lang = batch["lang"].dictionary_encode()
             names, code = lang.dictionary.to_pylist(), lang.indices.fill_null(-1).to_numpy()
@@ -172,7 +186,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     longs = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             part = Batch(batch["text"])
             n = base_counts(part)
             chars, words = distances(part, batch["lang"].to_pylist(), references)
