@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(),
-                                encoder.encode(x.as_py() for x in batch["text"])):
+                                encoder.encode(batch["text"])):
                 ids = np.concatenate([ids, end]).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     cut = ids[start:start + capacity]

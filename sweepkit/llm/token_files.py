@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             lengths: list[int] = []
             parts: list[np.ndarray] = []
             for name, ids in zip(batch["doc_id"].to_pylist(),
-                                 encoder.encode(x.as_py() for x in batch["text"])):
+                                 encoder.encode(batch["text"])):
                 names.append(name)
                 lengths.append(len(ids) + 1)
                 parts += [ids, end]
