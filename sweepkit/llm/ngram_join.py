@@ -34,6 +34,7 @@ SHINGLE = 5
 PERCENT = 75            # least similarity, in percent
 _WORDS = 8              # 64-bit words of a signature
 _PIVOT_ROUNDS = 2
+_FILTER_BITS = 1 << 25
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -84,10 +85,28 @@ def _signature(own: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _id_filter(docs: DataFrame) -> np.ndarray:
+    """A bit for the hash of each doc_id. Its size is fixed; the more ids there are, the more
+    others pass as well."""
+    place = F.xxhash64("doc_id").bitwiseAND(F.lit(_FILTER_BITS - 1))
+    rows = (docs.select(place.alias("place")).groupBy(F.expr("place >> 6").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toPandas())
+    words = np.zeros(_FILTER_BITS // 64, np.int64)
+    words[rows["word"]] = rows["bits"]
+    return words
+
+
 def _full_sets(docs: DataFrame, keys: DataFrame, members: DataFrame) -> DataFrame:
-    """key, n, signature words s0.. and all shingles of each of the sets in `keys`."""
+    """key, n, signature words s0.. and all shingles of each of the sets in `keys`. One document
+    of each set is read again where it lies, so that no text is shuffled."""
+    wanted = _id_filter(members.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")))
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["hash"].to_numpy() & (_FILTER_BITS - 1)
+            batch = batch.filter(pa.array((wanted[place >> 6] >> (place & 63) & 1).astype(bool)))
+            if not batch.num_rows:
+                continue
             found = dict(_sets(batch))
             marks = np.array([_signature(own) for own in found.values()]).reshape(-1, _WORDS)
             yield pa.RecordBatch.from_arrays(
@@ -96,9 +115,8 @@ def _full_sets(docs: DataFrame, keys: DataFrame, members: DataFrame) -> DataFram
                  pa.array(list(found.values()), pa.list_(pa.int64()))],
                 ["key", "n", *[f"s{k}" for k in range(_WORDS)], "shingles"])
 
-    one_each = members.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     marks = ", ".join(f"s{k} long" for k in range(_WORDS))
-    return (docs.select("doc_id", "text").join(one_each, "doc_id")
+    return (docs.select(F.xxhash64("doc_id").alias("hash"), "text")
             .mapInArrow(full, f"key long, n long, {marks}, shingles array<long>")
             .join(keys, "key", "left_semi").dropDuplicates(["key"]))
 
