@@ -20,7 +20,7 @@ from sweepkit.operators.audit import append_audit, append_details
 from sweepkit.operators.profile import scope_tables
 from sweepkit.operators.purge import SelectionError, validate_selection
 from sweepkit.operators.storage import tag_by_key
-from sweepkit.plans.passes import tag_rule
+from sweepkit.plans.passes import tag_rule, tag_rules
 from sweepkit.plans.rules import RULES
 from sweepkit.sources.site import Site
 
@@ -29,6 +29,11 @@ DEFAULT_SCOPE = "all"
 DEFAULT_KEYS = ("color", "legacy_field", "Größe", "absent_key")
 DEFAULT_OPTION_NAMES = ("template", "permalink_structure", "absent_option")
 DEFAULT_AUTOLOAD_NAMES = ("siteurl", "cron", "absent_option")
+# Every rule an administrator can run by hand, in the order of the cleanup page.
+MANUAL_RULES = ("orphan_postmeta", "duplicated_postmeta", "oembed_postmeta", "orphan_commentmeta",
+                "duplicated_commentmeta", "trashed_comments", "orphan_termmeta", "duplicated_termmeta",
+                "orphan_term_relationships", "orphan_usermeta", "duplicated_usermeta", "expired_transients",
+                "orphan_transient_timeouts", "orphaned_variations", "dirsize_cache")
 MAX_KEYS = 50
 MAX_AUTOLOAD = 15
 
@@ -206,6 +211,56 @@ def run_rule(spark: SparkSession, site_dir: str, rule: str = "dirsize_cache",
                         "rule string, table_name string, n_deleted bigint, n_cascaded bigint")
 
 
+def manual_cleanup(spark: SparkSession, site_dir: str, rules: Sequence[str] = MANUAL_RULES,
+                   cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Run the named rules one after another, each on what the ones before it left, write every
+    changed table once and append one audit row per rule.
+
+    Returns step, rule, table_name, n_deleted (without cascaded attributes) and n_remaining,
+    the rows left in the rule's table after its step. An unknown or repeated name is rejected
+    before anything is written.
+    """
+    unknown = [r for r in rules if r not in RULES]
+    if unknown or len(set(rules)) < len(rules):
+        raise SelectionError(f"no rules named {unknown!r}" if unknown else "a rule is named twice")
+    site = site_for(spark, site_dir, term_attributes=True)
+    absent = sorted({RULES[r].table for r in rules if not site.has(RULES[r].table)})
+    if absent:
+        raise SelectionError(f"the rules need the tables {absent!r}")
+    run = run_for(spark, "manual_cleanup", site_dir, cfg, *rules)
+    tagged = tag_rules(site, cfg, rules)
+    counts = {}
+    for table in tagged.tables.touched:
+        run.write_tagged(table, tagged.tables.finished(table))
+        counts[table] = {r[0]: r[1] for r in run.tagged(table).groupBy("removed_by").count().collect()}
+    rows = []
+    for step, rule, table in tagged.steps:
+        later = [counts[table].get(r, 0) for r in rules[step:]]
+        rows.append((step, rule, table, counts[table].get(rule, 0), counts[table].get("kept", 0) + sum(later)))
+    append_audit(spark, audit_path(spark, site_dir), cfg.site_id, cfg.as_of, "MANUAL",
+                 [(rule, n, 0) for _, rule, _, n, _ in rows], run.run_id)
+    return literal_rows(spark, rows, "step int, rule string, table_name string, n_deleted bigint, n_remaining bigint")
+
+
+def term_usage_recount(spark: SparkSession, site_dir: str) -> DataFrame:
+    """Remove orphan term links, then set each term's stored count to the links that are left.
+
+    Returns term_taxonomy_id, term_id, taxonomy, count_before and count_after for every term;
+    both changed tables are written as new snapshots.
+    """
+    site = site_for(spark, site_dir)
+    run = run_for(spark, "term_usage_recount", site_dir, DEFAULT_CONFIG)
+    links = tag_rule(site, DEFAULT_CONFIG, "orphan_term_relationships").tables
+    run.write_tagged("term_relationships", links.finished("term_relationships"))
+    used = run.kept("term_relationships").groupBy("term_taxonomy_id").agg(F.count("*").alias("used"))
+    terms = site["term_taxonomy"]
+    counted = terms.join(used, "term_taxonomy_id", "left").withColumn("used", F.coalesce("used", F.lit(0)))
+    run.write_once("term_taxonomy", counted.select(
+        *[F.col("used").alias(c) if c == "count" else F.col(c) for c in terms.columns]))
+    return counted.select("term_taxonomy_id", "term_id", "taxonomy", F.col("count").alias("count_before"),
+                          F.col("used").alias("count_after"))
+
+
 def apply_deletes(spark: SparkSession, site_dir: str) -> DataFrame:
     """The post-attribute snapshot without the orphan attributes, written to a new
     folder (the input is never overwritten)."""

@@ -10,6 +10,7 @@ never written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -111,6 +112,20 @@ def tag_rule(site: Site, cfg: SweepConfig, name: str) -> Tagged:
     return Tagged(tables, [(1, name, rule.table)])
 
 
+def tag_rules(site: Site, cfg: SweepConfig, names: Sequence[str]) -> Tagged:
+    """Chosen rules in the given order on one set of tables, each with all that goes with it."""
+    wanted = {t for n in names for t in (RULES[n].table, *(parent for parent, _, _ in RULES[n].parents))}
+    if "trashed_comments" in names:
+        wanted.add("commentmeta")
+    tables = _tables(site, wanted)
+    for name in names:
+        if name == "trashed_comments":
+            empty_trash(tables, cfg)
+        else:
+            RULES[name].apply(tables, cfg)
+    return Tagged(tables, [(step, name, RULES[name].table) for step, name in enumerate(names, start=1)])
+
+
 def empty_trash(tables: Tables, cfg: SweepConfig, reparent: bool = True) -> DataFrame | None:
     """Tag trashed comments and their attributes; returns the replies that move up."""
     RULES["trashed_comments"].apply(tables, cfg)

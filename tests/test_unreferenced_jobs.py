@@ -5,13 +5,16 @@ import unicodedata
 import uuid
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from sweepkit.config import SweepConfig
 from sweepkit.jobs import findings, logs, manual, passes, storage
 from sweepkit.jobs.common import audit_path, run_for, site_for
 from sweepkit.operators.audit import read_audit
+from sweepkit.operators.purge import SelectionError
 from sweepkit.plans import passes as P
+from sweepkit.plans.passes import tag_rule
 from sweepkit.plans.rules import RULES, Tables
 from sweepkit.sources.site import load_site
 from sweepkit.sources.snapshots import REMOVED_BY, RunFolder
@@ -110,3 +113,18 @@ def test_recent_audit_rows(spark, sf_dirs):
     assert 0 < len(rows) <= 20
     keys = [r["logged_at"] for r in rows]
     assert keys == sorted(keys, reverse=True)
+
+
+def test_chosen_rules_run_one_after_another(spark, sf_dirs):
+    d = sf_dirs["sf0.001"]
+    names = ["trashed_comments", "orphan_commentmeta", "orphaned_variations", "orphan_postmeta", "dirsize_cache"]
+    site = site_for(spark, d, term_attributes=True)
+    for row, name in zip(manual.manual_cleanup(spark, d, names).collect(), names, strict=True):
+        tables = tag_rule(site, CFG, name).tables
+        table = RULES[name].table
+        assert (row["rule"], row["table_name"]) == (name, table)
+        assert row["n_deleted"] == tables.tagged(table).where(F.col(REMOVED_BY) == name).count()
+        site = site.replace(**{t: tables.kept(t) for t in tables.touched})
+        assert row["n_remaining"] == site[table].count()
+    with pytest.raises(SelectionError):
+        manual.manual_cleanup(spark, d, ["dirsize_cache", "no_such_rule"])
