@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sweepkit.llm.common import read_table, saved
 from sweepkit.llm.tokens import unit_tokenizer
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>, part int, nth long"
+_BATCH_IDS = 1 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -37,20 +38,31 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         encoder, part = unit_tokenizer(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], np.uint32)
+
+        def made(rows: list[tuple], cuts: list[np.ndarray]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
+            doc, piece, start, length, part, nth = (pa.array(c, k) for c, k in zip(zip(*rows), kinds))
+            bounds = np.cumsum([0, *map(len, cuts)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(cuts).astype(np.int32)))
+            return pa.RecordBatch.from_arrays([doc, piece, start, length, ids, part, nth],
+                                              ["doc_id", "piece", "start", "length", "ids", "part", "nth"])
+
         for batch in batches:
-            rows = []
+            rows, cuts, held = [], [], 0
             for doc, ids in zip(batch["doc_id"].to_pylist(),
                                 encoder.encode(batch["text"])):
-                ids = np.concatenate([ids, end]).astype("<u4")
+                ids = np.concatenate([ids, end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     cut = ids[start:start + capacity]
-                    rows.append((doc, piece, start, len(cut), zlib.crc32(cut), part, int(seen[len(cut)])))
+                    rows.append((doc, piece, start, len(cut), part, int(seen[len(cut)])))
+                    cuts.append(cut)
                     seen[len(cut)] += 1
+                    held += len(cut)
+                    if held >= _BATCH_IDS:
+                        yield made(rows, cuts)
+                        rows, cuts, held = [], [], 0
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
+                yield made(rows, cuts)
 
     return docs.select("doc_id", "text").mapInArrow(pieces, _PIECES)
 
@@ -104,7 +116,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     by_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    by_part = by_part.select("part", "length", before.alias("before"), "n")
+    # A row for each task that made pieces: small enough to send around, so that no ids are shuffled.
+    by_part = by_part.select("part", F.struct("length", before.alias("before")).alias("entry")).groupBy("part").agg(
+        F.map_from_entries(F.collect_list("entry")).alias("before"))
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = match_gaps(counts, capacity)
 
@@ -118,8 +132,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             yield (batch.drop_columns(["rank"]).append_column("sequence_id", pa.array(first + sequence))
                    .append_column("offset", pa.array(offset + nth * length)))
 
-    ranked = (pieces.join(by_part.drop("n"), ["part", "length"])
-              .withColumn("rank", F.col("nth") + F.col("before")).drop("part", "nth", "before"))
+    ranked = (pieces.join(F.broadcast(by_part), "part")
+              .withColumn("rank", F.col("nth") + F.col("before")[F.col("length")]).drop("part", "nth", "before"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank")
     return ranked.mapInArrow(place, f"{kinds}, sequence_id long, offset long")
 
@@ -129,14 +143,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
 
     Each document is its token ids and `end_id`; a null or empty text is the end id alone.
     Repeated rows are packed as often as they occur. Returns one row per piece: doc_id, piece,
-    start (ids of its document before it), length, ids_crc32, sequence_id and offset.
+    start (ids of its document before it), length, ids, sequence_id and offset. The pieces of a
+    sequence, in the order of their offsets, are its ids without a gap.
     """
     pieces = saved(token_pieces(docs, tokenizer, capacity, end_id))
     return pack(pieces, capacity).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """`packed` with ids_crc32, of the little-endian 32-bit ids, in the place of ids."""
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            bounds, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy().astype("<i4", copy=False)
+            sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+            yield batch.set_column(at, "ids_crc32", sums)
+
+    kinds = ", ".join("ids_crc32 long" if f.name == "ids" else f"`{f.name}` {f.dataType.simpleString()}" for f in packed.schema)
+    return packed.mapInArrow(checksums, kinds)
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all `documents` into training sequences of 2048 tokens."""
+    """Pack all `documents` into training sequences of 2048 tokens; where each piece is, and a
+    checksum of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    return with_checksums(pack_documents(read_table(spark, folder, "documents"), tokenizer))

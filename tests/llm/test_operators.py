@@ -61,6 +61,21 @@ def test_packing_is_gapless_and_tight(docs):
     assert len(by_sequence) <= -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(docs):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    packed = packing.pack_documents(docs, path, capacity=64)
+    texts = defaultdict(list)
+    for r in sorted(packed.where("doc_id != 1").collect(), key=lambda r: r.start):
+        assert len(r.ids) == r.length and len(texts[r.doc_id]) == r.start
+        texts[r.doc_id] += r.ids
+    assert texts == {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids + [0]
+                     for r in docs.where("doc_id != 1").collect()}
+    sums = {(r.sequence_id, r.offset): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
+    assert sums == {(r.sequence_id, r.offset): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed.collect()}
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     pick, texts = random.Random(5), []
     for k in range(12):
