@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, folder), where `docs` has the columns of the `documents` table
 and `folder` holds the other tables, and works on everything that the stage before it kept:
 
-1. toxicity          documents that the classifier calls toxic go
+1. toxicity          documents that the classifier calls toxic go; none where no labels teach it
 2. line dedup        passages that an earlier document has are cut out; a document that held
                      nothing else goes
 3. near duplicates   one document of each group stays, the one with the lowest doc_id
@@ -35,6 +35,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model = toxicity.train(toxicity.examples(docs, read_table(spark, folder, "labels")))
+    if not len(model[0]):       # it knows nothing, and its score of 0.5 says nothing either
+        return docs.select(*COLUMNS)
     return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*COLUMNS)
 
 
