@@ -1,16 +1,18 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, folder), where `docs` has the columns of the `documents` table
-and `folder` holds the other tables, and works on everything that the stage before it kept:
+Each stage takes (spark, docs, folder), where `docs` is read from Parquet files with the columns
+of the `documents` table and `folder` holds the other tables, and works on everything that the
+stage before it kept:
 
 1. toxicity          documents that the classifier calls toxic go; none where no labels teach it
 2. line dedup        passages that an earlier document has are cut out; a document that held
                      nothing else goes
-3. near duplicates   one document of each group stays, the one with the lowest doc_id
+3. near duplicates   one row of each group stays, the one with the lowest doc_id
 4. personal data     each span is replaced by its kind, such as <email>
 5. packing           the texts become token sequences of a fixed length
 
 Rows with a null doc_id or text pass stages 1 to 4 unless their score or text rejects them.
+The result has one row per piece of a document, with its token ids and its place in a sequence.
 """
 
 from __future__ import annotations
@@ -46,9 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    groups = ngram_join.group_near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    # Where a row lies in its file tells it from all others, however often it is read.
+    row = F.concat_ws(":", F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+    copies = ngram_join.surplus_rows(docs, row)
+    return docs.withColumn("row", row).join(copies, "row", "left_anti").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

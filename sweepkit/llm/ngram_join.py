@@ -45,19 +45,21 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield (xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 if len(own) else 0), own
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the key of the shingle set, for every row, and `need`: how many
-    of the set's shingles in the upper half of the hash range must occur in another set, if
+def shingle_sets(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """doc_id, row, n_shingles and the key of the shingle set, for every row, and `need`: how
+    many of the set's shingles in the upper half of the hash range must occur in another set, if
     the set has a partner. A partner lacks at most a quarter of a set's shingles."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(own), key, len(own) - int(np.searchsorted(own, 0)) - len(own) * (100 - PERCENT) // 100)
                      for key, own in _sets(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *[pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)]],
-                ["doc_id", "n_shingles", "key", "need"])
+                [batch["doc_id"], batch["row"], *[pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)]],
+                ["doc_id", "row", "n_shingles", "key", "need"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, key long, need long")
+    row = F.lit(None).cast("string") if row is None else row.cast("string")
+    return docs.select("doc_id", row.alias("row"), "text").mapInArrow(
+        sets, "doc_id long, row string, n_shingles long, key long, need long")
 
 
 def _sets_with_shared_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -176,6 +178,18 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return links.unionByName(_verified(pairs, sets))
 
 
+def _with_least(docs: DataFrame, row: Column | None, least: Column) -> DataFrame:
+    """The rows of `shingle_sets` with the smallest value of `least` in their component; null
+    for texts without shingles."""
+    members = saved(shingle_sets(docs, row))
+    sets = saved(_full_sets(docs, saved(_sets_with_shared_shingles(docs, members)), members))
+    roots = connected(similar_sets(sets)).withColumnRenamed("node", "key")
+    grouped = members.where("n_shingles > 0").groupBy("key").agg(F.min(least).alias("least"))
+    grouped = grouped.join(roots, "key", "left").select("key", "least", F.coalesce("root", "key").alias("root"))
+    names = grouped.groupBy("root").agg(F.min("least").alias("least"))
+    return members.join(grouped.drop("least").join(names, "root").select("key", "least"), "key", "left")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of each row of `docs` (doc_id, text) under links of `PERCENT` similarity.
 
@@ -183,15 +197,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts without words have no shingles and stay alone; a row with a null doc_id belongs to
     its component but never names it. Repeated rows each get their row.
     """
-    members = saved(shingle_sets(docs))
-    sets = saved(_full_sets(docs, saved(_sets_with_shared_shingles(docs, members)), members))
-    roots = connected(similar_sets(sets)).withColumnRenamed("node", "key")
-    grouped = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least"))
-    grouped = grouped.join(roots, "key", "left").select("key", "least", F.coalesce("root", "key").alias("root"))
-    names = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(names, "root").select("key", "component_id")
-    return members.join(named, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _with_least(docs, None, F.col("doc_id")).select(
+        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def surplus_rows(docs: DataFrame, row: Column) -> DataFrame:
+    """`row` of all rows of `docs` but one of each component. `row` must tell all rows apart, also
+    those with equal or null doc_ids. The row with the lowest doc_id is left out; of several such
+    rows the one with the lowest `row`, and one without a doc_id only where no other has any."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    return _with_least(docs, row, order).where("row != least.row").select("row")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
