@@ -138,8 +138,8 @@ def _as_bytes(char: str) -> bytes:
     return _BLANK.encode() if char == _LITERAL else char.encode()
 
 
-def _to_pieces(text: str | None) -> str:
-    return (text or "").replace(_BLANK, _LITERAL).replace(" ", _BLANK)
+def _to_pieces(text: str | None) -> str | None:
+    return None if text is None else text.replace(_BLANK, _LITERAL).replace(" ", _BLANK)
 
 
 def _from_pieces(text: str) -> str:
@@ -161,23 +161,27 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
 def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
     """Encode every text of `docs` (doc_id, text) with the SentencePiece file `model`.
 
-    Returns one row per chunk: doc_id, chunk (from 0; only texts of more than `chunk`
-    characters have several), ids, score (sum of weights) and lossless (the ids decode to the
-    chunk's text). Null and empty texts have one chunk without ids. Repeated rows each get
-    their rows.
+    Returns one row per chunk: doc_id, giant, chunk (from 0), ids, score (sum of weights) and
+    lossless (the ids decode to the chunk's text). Only texts of more than `chunk` characters
+    have several chunks; `giant` is a number of their own, the same in all chunks of a text,
+    and null for other texts. An empty text has one chunk without ids; a null text has one
+    whose ids are null. Repeated rows each get their rows.
     """
-    out = "doc_id long, chunk int, ids array<int>, score double, lossless boolean"
+    out = "doc_id long, giant long, chunk int, ids array<int>, score double, lossless boolean"
 
     def rows(lattice: Lattice, parts: Iterator[tuple]) -> pa.RecordBatch:
         found = []
-        for doc, number, text, size, entry, leave in parts:
+        for doc, giant, number, text, size, entry, leave in parts:
+            if text is None:
+                found.append((doc, giant, number, None, 0.0, True))
+                continue
             score, ids = lattice.encode(text, size, entry, leave)
             ids = np.frombuffer(ids, np.int32)
-            found.append((doc, number, ids, score, lattice.decode(ids) == _from_pieces(text[entry:size + leave])))
-        kinds = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.bool_())
+            found.append((doc, giant, number, ids, score, lattice.decode(ids) == _from_pieces(text[entry:size + leave])))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.bool_())
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 5, kinds)],
-            ["doc_id", "chunk", "ids", "score", "lossless"])
+            [pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 6, kinds)],
+            ["doc_id", "giant", "chunk", "ids", "score", "lossless"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model)
@@ -185,16 +189,16 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [_to_pieces(t.as_py()) for t in part["text"]]
-                yield rows(lattice, ((d, 0, t, len(t), 0, 0) for d, t in zip(part["doc_id"].to_pylist(), texts)))
+                yield rows(lattice, ((d, None, 0, t, len(t or ""), 0, 0) for d, t in zip(part["doc_id"].to_pylist(), texts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ahead = _lattice(model).reach - 1
         for batch in batches:
-            for doc, name, text in zip(batch["doc_id"].to_pylist(), batch["name"].to_pylist(), batch["text"]):
+            for doc, giant, name, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "giant", "name")), batch["text"]):
                 text = text.as_py()
                 for number, at in enumerate(range(0, len(text), chunk)):
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array([doc], pa.int64()), "name": [name], "chunk": pa.array([number], pa.int32()),
+                        "doc_id": pa.array([doc], pa.int64()), "giant": [giant], "name": [name], "chunk": pa.array([number], pa.int32()),
                         "size": pa.array([min(chunk, len(text) - at)], pa.int32()), "text": [text[at:at + chunk + ahead]]})
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,13 +218,13 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model)
         for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("doc_id", "chunk", "text", "size", "entry", "leave")]
-            yield rows(lattice, ((d, k, _to_pieces(t), n, i, o) for d, k, t, n, i, o in zip(*columns)))
+            columns = [batch[c].to_pylist() for c in ("doc_id", "giant", "chunk", "text", "size", "entry", "leave")]
+            yield rows(lattice, ((d, g, k, _to_pieces(t), n, i, o) for d, g, k, t, n, i, o in zip(*columns)))
 
     docs = docs.select("doc_id", "text")
     is_giant = F.coalesce(F.length("text") > chunk, F.lit(False))
-    parts = saved(docs.where(is_giant).select("doc_id", F.sha2("text", 256).alias("name"), "text")
-                  .mapInArrow(cut, "doc_id long, name string, chunk int, size int, text string")
+    parts = saved(docs.where(is_giant).select("doc_id", F.monotonically_increasing_id().alias("giant"), F.sha2("text", 256).alias("name"), "text")
+                  .mapInArrow(cut, "doc_id long, giant long, name string, chunk int, size int, text string")
                   .repartition("name", "chunk"))
     states = (parts.dropDuplicates(["name", "chunk"]).mapInArrow(transfer, "name string, chunk int, matrix binary")
               .groupBy("name").applyInArrow(scan, "name string, chunk int, entry int, leave int"))
@@ -228,10 +232,22 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
         parts.join(states, ["name", "chunk"]).mapInArrow(trace, out))
 
 
+def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
+    """The texts (doc_id, text) whose ids `encode_documents` gave with the same `model`: one row
+    for each row that was encoded. Null ids give a null text."""
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = _lattice(model)
+        for batch in batches:
+            found = [None if ids.as_py() is None else lattice.decode(ids.values.to_numpy()) for ids in batch["ids"]]
+            yield batch.drop_columns(["ids"]).append_column("text", pa.array(found, pa.string()))
+
+    parts = encoded.select("doc_id", "giant", "chunk", "ids").mapInArrow(texts, "doc_id long, giant long, chunk int, text string")
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "text")))
+    giants = parts.where("giant IS NOT NULL").groupBy("doc_id", "giant").agg(F.array_join(in_order.text, "").alias("text"))
+    return parts.where("giant IS NULL").select("doc_id", "text").unionByName(giants.select("doc_id", "text"))
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode all `documents`; per document its chunks, ids, sum of weights, and whether the
-    ids decode to its text."""
+    """Encode all `documents`; one row per chunk, with its ids."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_documents(read_table(spark, folder, "documents"), model).groupBy("doc_id").agg(
-        F.count("*").alias("n_chunks"), F.sum(F.size("ids")).alias("n_tokens"),
-        F.sum("score").alias("score"), F.every("lossless").alias("lossless"))
+    return encode_documents(read_table(spark, folder, "documents"), model)

@@ -129,6 +129,18 @@ def test_lattice_finds_the_same_sums_in_chunks(docs):
     assert all(abs(whole[k] - cut[k]) < 1e-6 for k in whole)
 
 
+def test_lattice_ids_decode_to_every_text(spark, docs):
+    """Also where rows share a doc_id, and where a text has several chunks."""
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(1, sentence(9, 90))], "doc_id long, text string"))
+
+    def listed(df):
+        return sorted(map(repr, df.collect()))
+
+    for chunk in (1 << 16, 37):
+        assert listed(lattice.decode_documents(lattice.encode_documents(rows, model, chunk), model)) == listed(rows)
+
+
 def test_later_copies_of_a_passage_go(spark):
     passage = "\n".join(sentence(k, 20) for k in range(3))
     rows = [(1, "first\n" + passage + "\nend one"), (2, "second\n" + passage + "\n\nend two"), (3, sentence(0, 20)), (4, None), (5, "")]
