@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepkit.llm.common import read_table
+from sweepkit.llm.quality import slices
 from sweepkit.llm.words import hash_ranges, mix, text_bytes, word_bounds
 
 BITS = 20
@@ -66,10 +67,10 @@ def fit_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.
 
 def train(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[np.ndarray, np.ndarray]:
     """Fit the model on (doc_id, text, toxic) rows; at most `max_examples` of them, chosen by a
-    hash of doc_id, are used. Rows without a label are left out. Without any example every
-    score is 0.5."""
+    hash of doc_id, are used. Rows without a label are left out. Without any example the model
+    has no weights."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch["turn"], batch["toxic"], pa.array([r.tobytes() for r in feature_rows(batch["text"])], pa.binary())],
                 ["turn", "toxic", "features"])
@@ -95,17 +96,21 @@ def train(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[np.nda
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Add `score`, the probability that the text is toxic, to every row of `docs`. Null and
-    empty texts get the score of a text without known words."""
+    """Add `score`, the probability that the text is toxic, to every row of `docs`; a column of
+    that name is replaced. Null and empty texts get the score of a text without known words. A
+    model without weights has learnt nothing, and its scores are 0."""
     at, values = model
+    if not len(at):
+        return docs.withColumn("score", F.lit(0.0))
 
-    @F.pandas_udf("double")
-    def toxicity(texts):
+    @F.arrow_udf("double")
+    def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         dense = np.zeros((1 << BITS) + 1)
         dense[at] = values
-        import pandas as pd
-        sums = [dense[row].sum() + dense[-1] for row in feature_rows(pa.array(texts, pa.large_string(), from_pandas=True))]
-        return pd.Series(1 / (1 + np.exp(-np.clip(sums, -35, 35))), dtype=float)
+        for texts in columns:
+            sums = [dense[row].sum() + dense[-1] for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+                    for row in feature_rows(part["text"])]
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))), pa.float64())
 
     return docs.withColumn("score", toxicity("text"))
 

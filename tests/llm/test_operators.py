@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sweepkit.llm import (host_trust, lattice, line_dedup, ngram_join, packing, personal_data, quality,
@@ -172,6 +173,8 @@ def test_toxicity_on_held_out_rows(spark):
     assert wrong <= 3
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in toxicity.score(empty, model).collect())
+    unlabelled = toxicity.train(table.withColumn("toxic", F.lit(None).cast("int")))
+    assert all(r.score < toxicity.THRESHOLD for r in toxicity.score(table, unlabelled).collect())
 
 
 def test_personal_data_patterns():
