@@ -37,8 +37,6 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model = toxicity.train(toxicity.examples(docs, read_table(spark, folder, "labels")))
-    if not len(model[0]):       # it knows nothing, and its score of 0.5 says nothing either
-        return docs.select(*COLUMNS)
     return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*COLUMNS)
 
 
