@@ -14,22 +14,24 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sweepkit.llm.common import read_table
 from sweepkit.llm.quality import slices
-from sweepkit.llm.tokens import unit_tokenizer
-from sweepkit.operators.sizing import materialize
+from sweepkit.llm.tokens import UnitTokenizer, unit_tokenizer
+from sweepkit.operators.sizing import materialize, measured_side
 
-MAX_PAIRS = 4_000_000           # linked pairs of ids sent to the tasks at a time, 17 bytes each
+_BATCH_ROWS = 500               # rows of token ids that go to a task at a time
+_SHORT = 16                     # groups that are compared one by one before a run is probed
 _ARRAYS = ("a_ids", "b_ids", "a_counts", "b_counts")
 
 
@@ -48,14 +50,35 @@ def _byte_entries(path: str) -> list[bytes]:
     return [bytes(map(byte_of.__getitem__, library.id_to_token(k))) for k in range(library.get_vocab_size())]
 
 
-@lru_cache(maxsize=1)
-def _piece_model(path: str) -> tuple:
-    """The SentencePiece processor at `path` and the bytes of each of its ids."""
-    from sentencepiece import SentencePieceProcessor
+class PieceTokenizer(UnitTokenizer):
+    """Ids of a SentencePiece file, for texts that begin with the blank it would put there. Only
+    its pieces with a carriage return may reach over the units' borders: texts with that
+    character are encoded whole."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.library, self.model = self, SentencePieceProcessor(model_file=path)
+        pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
+        if any(re.search(r"[^▁\s][▁\s]|\n.|[A-Za-z][.,:;!?#*$%&()-]", piece) for piece in pieces if "\r" not in piece):
+            raise ValueError(f"pieces of {path} join words")
+        self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(k) else piece.replace("▁", " ").encode()
+                      for k, piece in enumerate(pieces)]
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        whole = pa.compute.match_substring(texts, "\r").to_pylist()
+        for text, is_whole, ids in zip(texts, whole, super().encode(texts)):
+            yield np.array(self.model.encode(text.as_py()[1:]), np.uint32) if is_whole else ids
 
-    model = SentencePieceProcessor(model_file=path)
-    return model, [bytes([int(piece[3:5], 16)]) if model.is_byte(k) else piece.replace("▁", " ").encode()
-                   for k, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
+    def encode_batch_fast(self, units: list[str], add_special_tokens: bool) -> list[SimpleNamespace]:
+        """The line break takes the blank that the library puts first; both ids are left out."""
+        return [SimpleNamespace(ids=ids[2:]) for ids in self.model.encode(["\n" + unit for unit in units], num_threads=1)]
+
+
+@lru_cache(maxsize=1)
+def _piece_tokenizer(path: str) -> PieceTokenizer:
+    return PieceTokenizer(path)
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,30 +87,31 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(a):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     x, y, ends, others = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
-    i, j, runs = 0, 0, []
+    i, shift, runs = 0, 0, []
     while i < len(ends):
-        most, length, step = min(len(ends) - i, len(others) - j), 0, 1
-        while step and length < most:
-            step = min(step, most - length)
-            p, q = 8 * (i + length), 8 * (j + length)
-            if x[p:p + 8 * step] == y[q:q + 8 * step]:
-                length, step = length + step, 2 * step
-            elif step == 1 or ends[i + length] != others[j + length]:
-                break
+        first, last = i, min(len(ends), len(others) - shift)
+        short = min(i + _SHORT, last)
+        while i < short and ends[i] == others[i + shift]:
+            i += 1
+        step = _SHORT if i == short else 0
+        while step and i < last:
+            step = min(step, last - i)
+            if x[8 * i:8 * (i + step)] == y[8 * (i + shift):8 * (i + shift + step)]:
+                i, step = i + step, 2 * step
             else:
                 step //= 2
-        if length:
-            runs.append((i, j, length))
-            i, j = i + length, j + length
-        else:
+        if i > first:
+            runs += (first, first + shift, i - first)
+        if i < last:
+            j = i + shift
             while ends[i] != others[j]:
                 if ends[i] < others[j]:
                     i += 1
                 else:
                     j += 1
-            runs.append((i, j, 1))
-            i, j = i + 1, j + 1
-    i, j, length = np.array(runs).T
+            runs += (i, j, 1)
+            i, shift = i + 1, j - i
+    i, j, length = np.array(runs).reshape(-1, 3).T
     within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
     return np.repeat(i, length) + within, np.repeat(j, length) + within
 
@@ -102,20 +126,17 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
     special tokens are plain text. Repeated rows each get their row.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, a_bytes = unit_tokenizer(byte_tokenizer), _byte_entries(byte_tokenizer)
-        model, b_bytes = _piece_model(piece_model)
-        a_sizes, b_sizes = (np.array([*map(len, table)]) for table in (a_bytes, b_bytes))
+        a, b = unit_tokenizer(byte_tokenizer), _piece_tokenizer(piece_model)
+        a_sizes, b_sizes = (np.array([*map(len, table)]) for table in (_byte_entries(byte_tokenizer), b.bytes))
         for batch in slices(batches):
-            texts = batch["text"].fill_null("")
-            spaced = pa.compute.binary_join_element_wise("", texts, " ")
+            texts = pa.compute.binary_join_element_wise("", batch["text"].fill_null(""), " ")
             found = {name: [] for name in _ARRAYS}
-            for text, a_ids, b_ids in zip(spaced, encoder.encode(spaced), model.encode(texts.to_pylist(), num_threads=1)):
+            for text, a_ids, b_ids in zip(texts, a.encode(texts), b.encode(texts)):
                 raw = text.as_py().encode()
-                if len(raw) == 1 or any(b"".join(map(table.__getitem__, ids)) != raw
-                                        for table, ids in ((a_bytes, a_ids.tolist()), (b_bytes, b_ids))):
-                    a_ids, b_ids = a_ids[:0], []
-                b_ids = np.array(b_ids, np.int64)
-                a_last, b_last = common_ends(np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids]))
+                a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
+                if len(raw) == 1 or a_ends[-1] != len(raw) or b"".join(map(b.bytes.__getitem__, b_ids.tolist())) != raw:
+                    a_ids, b_ids, a_ends, b_ends = a_ids[:0], b_ids[:0], a_ends[:0], b_ends[:0]
+                a_last, b_last = common_ends(a_ends, b_ends)
                 for name, values in zip(_ARRAYS, (a_ids, b_ids, np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1))):
                     found[name].append(values.astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(_lists, found.values())], ["doc_id", *_ARRAYS])
@@ -124,65 +145,14 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), pa.array(np.concatenate([*values, np.empty(0, np.int32)])))
-
-
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked ids of all rows as a * 2^32 + b, and the n+1 row bounds into them."""
-    a_ids, b_ids, a_counts, b_counts = (batch[name].flatten().to_numpy().astype(np.int64) for name in _ARRAYS)
-    lengths = pa.compute.list_value_length(batch["a_counts"]).to_numpy()
-    return (a_ids[np.cumsum(a_counts) - 1] << 32) + b_ids[np.cumsum(b_counts) - 1], np.concatenate([[0], np.cumsum(lengths)])
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in all rows of `align_documents`: pair (a * 2^32 + b),
-    n, and best: no other id of A is linked more often with this id of B."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(_links(batch)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    counts = materialize(aligned.select(*_ARRAYS).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    b = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
-    most = counts.groupBy(b.alias("b")).agg(F.max("n").alias("most"))
-    return counts.join(most, b == most.b).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-
-
-def rate_links(aligned: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
-    """Add to each row of `align_documents` count_sum, the corpus-wide counts of its links summed
-    up, and n_best, how many of its links are the most frequent ones of their id of B.
-
-    The counts go to the tasks in parts of at most about `max_pairs`; the rows pass through one
-    part after the other."""
-    counts = materialize(link_counts(aligned))
-    parts = counts.count() // max_pairs + 1
-    rows = aligned.withColumns({"count_sum": F.lit(0).cast("long"), "n_best": F.lit(0).cast("long")})
-
-    def rated(rows: DataFrame, known: pa.Table) -> DataFrame:
-        keys, n, best = (known[c].to_numpy() for c in ("pair", "n", "best"))
-
-        def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                links, bounds = _links(batch)
-                at = np.minimum(np.searchsorted(keys, links), len(keys) - 1)
-                here = keys[at] == links
-                for name, values in (("count_sum", n), ("n_best", best)):
-                    sums = np.concatenate([[0], np.cumsum(values[at] * here, dtype=np.int64)])[bounds]
-                    place = batch.schema.get_field_index(name)
-                    batch = batch.set_column(place, name, pa.array(batch[name].to_numpy() + np.diff(sums)))
-                yield batch
-
-        return rows.mapInArrow(rate, StructType(rows.schema.fields)) if len(keys) else rows
-
-    for part in range(parts):
-        own = counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part)
-        rows = rated(rows, own.toArrow().sort_by("pair"))
-    return rows
+    bounds = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(values) if values else np.empty(0, np.int32)))
 
 
 def with_digests(aligned: DataFrame) -> DataFrame:
-    """groups_sha256 in the place of the arrays: of the ids of all groups, written as in
-    'a1,a2|b1;a3|b2,b3'; '' where there are none. Adds the numbers of tokens and groups."""
+    """Put in the place of the arrays of `align_documents`: n_a, n_b and n_groups, their numbers;
+    links, the last ids of each group as a * 2^32 + b; and groups_sha256, of the ids of all groups
+    written as in 'a1,a2|b1;a3|b2,b3', or '' where there are none."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written: dict[int, bytes] = {}
 
@@ -192,12 +162,11 @@ def with_digests(aligned: DataFrame) -> DataFrame:
             return written[code]
 
         for batch in batches:
-            numbers = {f"n_{name}": pa.compute.list_value_length(batch[column]).cast(pa.int64())
-                       for name, column in (("a", "a_ids"), ("b", "b_ids"), ("groups", "a_counts"))}
-            sums = []
+            sums, links = [], []
             for row in zip(*(batch[name] for name in _ARRAYS)):
                 a_ids, b_ids, a_counts, b_counts = (x.values.to_numpy().astype(np.int64) for x in row)
                 a_last, b_last = np.cumsum(a_counts) - 1, np.cumsum(b_counts) - 1
+                links.append((a_ids[a_last] << 32) + b_ids[b_last])
                 a_codes, b_codes = a_ids << 2, b_ids << 2
                 a_codes[a_last] += 1
                 b_codes[b_last] += 2
@@ -205,19 +174,45 @@ def with_digests(aligned: DataFrame) -> DataFrame:
                 codes[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_counts, a_counts)] = a_codes
                 codes[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_counts)] = b_codes
                 sums.append(hashlib.sha256(b"".join(map(text, codes.tolist()))[:-1]).hexdigest() if len(codes) else "")
-            rest = {f.name: batch[f.name] for f in batch.schema if f.name not in _ARRAYS}
-            yield pa.RecordBatch.from_pydict(rest | numbers | {"groups_sha256": pa.array(sums, pa.string())})
+            numbers = [pa.compute.list_value_length(batch[name]).cast(pa.int64()) for name in _ARRAYS[:3]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *numbers, _lists(links).cast(pa.list_(pa.int64())), pa.array(sums, pa.string())],
+                                             ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"])
+
+    return aligned.mapInArrow(digest, "doc_id long, n_a long, n_b long, n_groups long, links array<long>, groups_sha256 string")
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """How often each pair of ids stands in `links` (array<long>) of all rows: pair, n, and best,
+    which is 1 where no other id of A is linked more often with the pair's id of B."""
+    counts = materialize(links.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")))
+    b = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
+    most = counts.groupBy(b.alias("b")).agg(F.max("n").alias("most"))
+    return counts.join(most, b == most.b).select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
+
+
+def rate_links(rows: DataFrame) -> DataFrame:
+    """Add to each of `rows` (links, and others) count_sum, the corpus-wide counts of its links
+    summed up, and n_best, how many of its links are the most frequent ones of their id of B.
 
-    kinds = StructType([f for f in aligned.schema if f.name not in _ARRAYS])
-    for name in ("n_a", "n_b", "n_groups"):
-        kinds = kinds.add(name, "long")
-    return aligned.mapInArrow(digest, kinds.add("groups_sha256", "string"))
+    The counts are sent to the links only if they are measured small; otherwise the links go to
+    the counts. Either way a task sends on one sum for each row."""
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    counts = measured_side(link_counts(rows), row_bytes=F.lit(64))
+    sums = (rows.select("row", F.explode("links").alias("pair")).join(counts, "pair").groupBy("row")
+            .agg(F.sum("n").alias("count_sum"), F.sum("best").alias("n_best")))
+    return (rows.drop("links").join(sums, "row", "left").drop("row")
+            .fillna(0, ["count_sum", "n_best"]))
 
 
 def document_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align the tokens of all `documents` between a byte-level and a SentencePiece vocabulary."""
     files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    aligned = materialize(align_documents(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
-                                          os.path.join(files, "piece_bpe_32k.model")))
-    return with_digests(rate_links(aligned)).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    aligned = align_documents(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                              os.path.join(files, "piece_bpe_32k.model"))
+    name, before = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set(name, str(_BATCH_ROWS))          # a row of ids is several times as wide as its text
+    try:
+        rated = rate_links(with_digests(aligned))
+    finally:
+        spark.conf.set(name, before)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

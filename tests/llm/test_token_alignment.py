@@ -14,7 +14,7 @@ from sweepkit.llm import token_alignment as alignment
 FILES = os.environ["TOKENIZER_DIR"]
 A, B = os.path.join(FILES, "byte_bpe_50k.json"), os.path.join(FILES, "piece_bpe_32k.model")
 TEXTS = ["The quick brown fox, 1234 times.", "  unhappily  re-encoded\n\n\tnaïve 漢字 🙂", "", None, " ", "a", "has ▁ in it", "x</s><|endoftext|> <0x41>",
-         "The quick brown fox, 1234 times.", "é\x00　ß" * 9]
+         "The quick brown fox, 1234 times.", "é\x00　ß" * 9, "a();\r\n}\r\n \r b"]
 
 
 def made_texts():
@@ -55,14 +55,13 @@ def test_alignment_matches_a_plain_comparison(spark):
         most[b] = max(n, most.get(b, 0))
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, n_a string")
     aligned = alignment.align_documents(docs, A, B)
-    for max_pairs in (alignment.MAX_PAIRS, 50):         # all counts at once, and in parts
-        got = {r.doc_id: r for r in alignment.with_digests(alignment.rate_links(aligned, max_pairs)).collect()}
-        for k, (groups, links) in enumerate(want):
-            written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-            assert got[k].groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
-            assert (got[k].n_a, got[k].n_b, got[k].n_groups) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
-            assert got[k].count_sum == sum(counts[p] for p in links)
-            assert got[k].n_best == sum(counts[p] == most[p[1]] for p in links)
+    got = {r.doc_id: r for r in alignment.rate_links(alignment.with_digests(aligned)).collect()}
+    for k, (groups, links) in enumerate(want):
+        written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+        assert got[k].groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
+        assert (got[k].n_a, got[k].n_b, got[k].n_groups) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
+        assert got[k].count_sum == sum(counts[p] for p in links)
+        assert got[k].n_best == sum(counts[p] == most[p[1]] for p in links)
 
 
 def test_long_texts_give_back_their_ids(spark):
@@ -85,4 +84,4 @@ def test_runs_are_skipped_to_every_common_end():
 
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.with_digests(alignment.rate_links(alignment.align_documents(none, A, B))).count() == 0
+    assert alignment.rate_links(alignment.with_digests(alignment.align_documents(none, A, B))).count() == 0
