@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from sweepkit.llm.common import read_table
 from sweepkit.llm.quality import slices
-from sweepkit.llm.tokens import UnitTokenizer, unit_tokenizer
+from sweepkit.llm.tokens import UnitTokenizer
 from sweepkit.operators.sizing import materialize, measured_side
 
 _BATCH_ROWS = 500               # rows of token ids that go to a task at a time
 _SHORT = 16                     # groups that are compared one by one before a run is probed
+_SECOND = 1 << 24
 _ARRAYS = ("a_ids", "b_ids", "a_counts", "b_counts")
 
 
@@ -43,42 +44,41 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def _byte_entries(path: str) -> list[bytes]:
-    """The bytes of each id of a byte-level `tokenizers` file."""
-    library, byte_of = unit_tokenizer(path).library, _byte_of()
-    return [bytes(map(byte_of.__getitem__, library.id_to_token(k))) for k in range(library.get_vocab_size())]
-
-
-class PieceTokenizer(UnitTokenizer):
-    """Ids of a SentencePiece file, for texts that begin with the blank it would put there. Only
-    its pieces with a carriage return may reach over the units' borders: texts with that
-    character are encoded whole."""
+class BothTokenizers(UnitTokenizer):
+    """Ids of a byte-level `tokenizers` file, and `_SECOND` plus the ids of a SentencePiece file,
+    for texts that begin with a blank. Each unit is looked up once for both."""
 
-    def __init__(self, path: str):
+    def __init__(self, byte_tokenizer: str, piece_model: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.library, self.model = self, SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
+        super().__init__(byte_tokenizer)
+        self.a, self.b = self.library, SentencePieceProcessor(model_file=piece_model)
+        self.library = self
+        byte_of = _byte_of()
+        self.a_bytes = [bytes(map(byte_of.__getitem__, self.a.id_to_token(k))) for k in range(self.a.get_vocab_size())]
+        pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
+                        for k, piece in enumerate(pieces)]
         if any(re.search(r"[^▁\s][▁\s]|\n.|[A-Za-z][.,:;!?#*$%&()-]", piece) for piece in pieces if "\r" not in piece):
-            raise ValueError(f"pieces of {path} join words")
-        self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(k) else piece.replace("▁", " ").encode()
-                      for k, piece in enumerate(pieces)]
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        whole = pa.compute.match_substring(texts, "\r").to_pylist()
-        for text, is_whole, ids in zip(texts, whole, super().encode(texts)):
-            yield np.array(self.model.encode(text.as_py()[1:]), np.uint32) if is_whole else ids
+            raise ValueError(f"pieces of {piece_model} reach over the borders of units")
 
     def encode_batch_fast(self, units: list[str], add_special_tokens: bool) -> list[SimpleNamespace]:
-        """The line break takes the blank that the library puts first; both ids are left out."""
-        return [SimpleNamespace(ids=ids[2:]) for ids in self.model.encode(["\n" + unit for unit in units], num_threads=1)]
+        """SentencePiece puts a blank before each unit; a line break takes it, and both ids go."""
+        return [SimpleNamespace(ids=a.ids + [_SECOND + k for k in b[2:]]) for a, b in zip(
+            self.a.encode_batch_fast(units, add_special_tokens=False), self.b.encode(["\n" + unit for unit in units], num_threads=1))]
+
+    def encode_both(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both for each text. Some pieces join a carriage return to what is before it,
+        so texts with that character are encoded whole."""
+        whole = pa.compute.match_substring(texts, "\r").to_pylist()
+        for text, is_whole, ids in zip(texts, whole, self.encode(texts)):
+            second = ids >= _SECOND
+            yield ids[~second], np.array(self.b.encode(text.as_py()[1:]), np.uint32) if is_whole else ids[second] - _SECOND
 
 
 @lru_cache(maxsize=1)
-def _piece_tokenizer(path: str) -> PieceTokenizer:
-    return PieceTokenizer(path)
+def _both_tokenizers(byte_tokenizer: str, piece_model: str) -> BothTokenizers:
+    return BothTokenizers(byte_tokenizer, piece_model)
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,29 +86,31 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     offsets with the same last value."""
     if not len(a):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    x, y, ends, others = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
+    x, y, ends, others = a.tobytes(), b.tobytes(), a.tolist() + [-1], b.tolist() + [-2]      # never equal at the end
     i, shift, runs = 0, 0, []
-    while i < len(ends):
-        first, last = i, min(len(ends), len(others) - shift)
-        short = min(i + _SHORT, last)
-        while i < short and ends[i] == others[i + shift]:
+    while i < len(a):
+        first, short = i, i + _SHORT
+        while ends[i] == others[i + shift] and i < short:
             i += 1
         step = _SHORT if i == short else 0
-        while step and i < last:
-            step = min(step, last - i)
+        while step:
+            step = min(step, len(a) - i, len(b) - i - shift)
             if x[8 * i:8 * (i + step)] == y[8 * (i + shift):8 * (i + shift + step)]:
                 i, step = i + step, 2 * step
             else:
                 step //= 2
         if i > first:
             runs += (first, first + shift, i - first)
-        if i < last:
+        if i < len(a):
             j = i + shift
-            while ends[i] != others[j]:
-                if ends[i] < others[j]:
+            end, other = ends[i], others[j]
+            while end != other:
+                if end < other:
                     i += 1
+                    end = ends[i]
                 else:
                     j += 1
+                    other = others[j]
             runs += (i, j, 1)
             i, shift = i + 1, j - i
     i, j, length = np.array(runs).reshape(-1, 3).T
@@ -126,15 +128,15 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
     special tokens are plain text. Repeated rows each get their row.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = unit_tokenizer(byte_tokenizer), _piece_tokenizer(piece_model)
-        a_sizes, b_sizes = (np.array([*map(len, table)]) for table in (_byte_entries(byte_tokenizer), b.bytes))
+        both = _both_tokenizers(byte_tokenizer, piece_model)
+        a_sizes, b_sizes = (np.array([*map(len, table)]) for table in (both.a_bytes, both.b_bytes))
         for batch in slices(batches):
             texts = pa.compute.binary_join_element_wise("", batch["text"].fill_null(""), " ")
             found = {name: [] for name in _ARRAYS}
-            for text, a_ids, b_ids in zip(texts, a.encode(texts), b.encode(texts)):
+            for text, (a_ids, b_ids) in zip(texts, both.encode_both(texts)):
                 raw = text.as_py().encode()
                 a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
-                if len(raw) == 1 or a_ends[-1] != len(raw) or b"".join(map(b.bytes.__getitem__, b_ids.tolist())) != raw:
+                if len(raw) == 1 or a_ends[-1] != len(raw) or b"".join(map(both.b_bytes.__getitem__, b_ids.tolist())) != raw:
                     a_ids, b_ids, a_ends, b_ends = a_ids[:0], b_ids[:0], a_ends[:0], b_ends[:0]
                 a_last, b_last = common_ends(a_ends, b_ends)
                 for name, values in zip(_ARRAYS, (a_ids, b_ids, np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1))):
@@ -149,18 +151,19 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(values) if values else np.empty(0, np.int32)))
 
 
+@lru_cache(maxsize=4)
+def _written(bits: int) -> np.ndarray:
+    """For each number of so many bits: the id above its last two bits in decimal, and what they
+    say follows it, as bytes of a row that ends in zeros."""
+    rows = np.array([b"%d%c" % (code >> 2, b",|;;"[code & 3]) for code in range(1 << bits)])
+    return rows.view(np.uint8).reshape(len(rows), -1)
+
+
 def with_digests(aligned: DataFrame) -> DataFrame:
     """Put in the place of the arrays of `align_documents`: n_a, n_b and n_groups, their numbers;
     links, the last ids of each group as a * 2^32 + b; and groups_sha256, of the ids of all groups
     written as in 'a1,a2|b1;a3|b2,b3', or '' where there are none."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written: dict[int, bytes] = {}
-
-        def text(code: int) -> bytes:       # an id and what follows it
-            if code not in written:
-                written[code] = b"%d%c" % (code >> 2, b",|;"[code & 3])
-            return written[code]
-
         for batch in batches:
             sums, links = [], []
             for row in zip(*(batch[name] for name in _ARRAYS)):
@@ -173,7 +176,8 @@ def with_digests(aligned: DataFrame) -> DataFrame:
                 codes = np.empty(len(a_ids) + len(b_ids), np.int64)
                 codes[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_counts, a_counts)] = a_codes
                 codes[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_counts)] = b_codes
-                sums.append(hashlib.sha256(b"".join(map(text, codes.tolist()))[:-1]).hexdigest() if len(codes) else "")
+                text = _written(int(codes.max(initial=1)).bit_length())[codes]
+                sums.append(hashlib.sha256(text[text > 0][:-1].tobytes()).hexdigest() if len(codes) else "")
             numbers = [pa.compute.list_value_length(batch[name]).cast(pa.int64()) for name in _ARRAYS[:3]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *numbers, _lists(links).cast(pa.list_(pa.int64())), pa.array(sums, pa.string())],
                                              ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"])
