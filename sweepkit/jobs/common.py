@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepkit.config import SweepConfig
-from sweepkit.sources.schemas import OPTIONAL_TABLES
+from sweepkit.sources.schemas import REQUIRED_TABLES, TABLE_SCHEMAS
 from sweepkit.sources.site import Site, load_site
 from sweepkit.sources.snapshots import RunFolder, run_id_for, shared_root
 
@@ -24,10 +24,10 @@ SITE_HANDLERS = ("shop_cleanup_sessions", "shop_scheduled_sales", "mailer_queue_
 
 def site_for(spark: SparkSession, site_dir: str, file_info: bool = False,
              term_attributes: bool = False) -> Site:
-    """The site's tables. The cleanup passes and the health report leave term attributes
-    alone; jobs about them ask for those tables."""
-    optional = tuple(t for t in OPTIONAL_TABLES if term_attributes or t not in ("terms", "termmeta"))
-    return load_site(spark, site_dir, optional=optional, file_info=file_info)
+    """The site's tables. Some passes and the health report leave term attributes alone; jobs
+    about them ask for those tables."""
+    required = tuple(t for t in REQUIRED_TABLES if term_attributes or t not in ("terms", "termmeta"))
+    return load_site(spark, site_dir, required=required, file_info=file_info)
 
 
 def site_digest(site_dir: str) -> str:
@@ -35,11 +35,19 @@ def site_digest(site_dir: str) -> str:
 
 
 def input_state(spark: SparkSession, site_dir: str) -> str:
-    """A digest of the path, size and modification time of every Parquet file of the site."""
+    """A digest of the path, size and modification time of every file of the site."""
     if site_dir.startswith("catalog:"):
-        return ""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        site, files = load_site(spark, site_dir, required=(), optional=tuple(TABLE_SCHEMAS)), None
+        for table in filter(site.has, TABLE_SCHEMAS):
+            own = site[table].select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length"),
+                                     F.col("_metadata.file_modification_time").alias("modificationTime")).distinct()
+            files = own if files is None else files.unionByName(own)
+        return _digest(files) if files is not None else ""
+    return _digest(spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(site_dir.rstrip("/")))
+
+
+def _digest(files: DataFrame) -> str:
     one = F.xxhash64("path", "length", F.col("modificationTime").cast("double")).cast("decimal(38,0)")
     return "{}-{}".format(*files.agg(F.count("*"), F.sum(one)).first())
 
@@ -51,6 +59,11 @@ def run_for(spark: SparkSession, job: str, site_dir: str, cfg: SweepConfig, *par
     return RunFolder(spark, run_id_for(spark, job, site_dir.rstrip("/"), state, cfg, *params))
 
 
+def stream_run(spark: SparkSession, job: str, site_dir: str) -> RunFolder:
+    """The folder of a stream over this site, whose checkpoint says which files it has read."""
+    return RunFolder(spark, run_id_for(spark, job, site_dir.rstrip("/")))
+
+
 def audit_path(spark: SparkSession, site_dir: str) -> str:
     """The site's audit table."""
     return f"{shared_root(spark)}/audit/{site_digest(site_dir)}/audit_log"

@@ -20,6 +20,7 @@ from sweepkit.operators.audit import append_audit, append_details
 from sweepkit.operators.profile import scope_tables
 from sweepkit.operators.purge import SelectionError, validate_selection
 from sweepkit.operators.storage import tag_by_key
+from sweepkit.operators.sizing import reporting, writing
 from sweepkit.plans.passes import tag_rule, tag_rules
 from sweepkit.plans.rules import RULES
 from sweepkit.sources.site import Site
@@ -53,6 +54,7 @@ def key_delete_counts(site: Site, scope: str, keys: Sequence[str]) -> DataFrame:
     return u.groupBy("meta_key").agg(F.count(F.lit(1)).alias("n_deleted"))
 
 
+@reporting
 def meta_key_delete_counts(spark: SparkSession, site_dir: str) -> DataFrame:
     return key_delete_counts(site_for(spark, site_dir), DEFAULT_SCOPE, DEFAULT_KEYS)
 
@@ -91,18 +93,21 @@ def delete_keys(spark: SparkSession, site_dir: str, scope: str, keys: Sequence[s
     return per_table, details, seq
 
 
+@writing
 def delete_meta_keys(spark: SparkSession, site_dir: str) -> DataFrame:
     """Delete the requested attribute keys in every scope; rows removed per table and key."""
     per_table, _, _ = delete_keys(spark, site_dir, DEFAULT_SCOPE, DEFAULT_KEYS)
     return per_table
 
 
+@writing
 def audit_details(spark: SparkSession, site_dir: str) -> DataFrame:
     """The detail rows of the key deletion request: one per key with its count."""
     _, details, _ = delete_keys(spark, site_dir, DEFAULT_SCOPE, DEFAULT_KEYS)
     return details
 
 
+@writing
 def delete_options(spark: SparkSession, site_dir: str,
                    names: Sequence[str] = DEFAULT_OPTION_NAMES,
                    cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -122,6 +127,7 @@ def delete_options(spark: SparkSession, site_dir: str,
     return removed
 
 
+@writing
 def disable_autoload(spark: SparkSession, site_dir: str,
                      names: Sequence[str] = DEFAULT_AUTOLOAD_NAMES,
                      cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -140,6 +146,7 @@ def disable_autoload(spark: SparkSession, site_dir: str,
     return literal_rows(spark, [(len(names), n_changed)], "requested bigint, changed bigint")
 
 
+@writing
 def delete_cron_events(spark: SparkSession, site_dir: str, confirmed: bool = True,
                        selected: Sequence[tuple[str, int]] | None = None,
                        cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -156,7 +163,7 @@ def delete_cron_events(spark: SparkSession, site_dir: str, confirmed: bool = Tru
     if selected is None:
         pairs = registry.select_pairs(orphans, max_pairs)
     else:
-        pairs = literal_rows(spark, sorted(set(selected)), "hook string, run_at bigint")
+        pairs = literal_rows(spark, sorted({(hook, at) for hook, at in selected if hook and at}), "hook string, run_at bigint")
     n_pairs = pairs.count()
     if n_pairs == 0:
         raise SelectionError("no events selected")
@@ -179,17 +186,20 @@ def delete_cron_events(spark: SparkSession, site_dir: str, confirmed: bool = Tru
     return removed
 
 
+@reporting
 def cron_flatten(spark: SparkSession, site_dir: str) -> DataFrame:
     """The scheduler registry as one row per event."""
     return registry.flatten_events(site_for(spark, site_dir)["site_options"])
 
 
+@reporting
 def cron_orphans(spark: SparkSession, site_dir: str) -> DataFrame:
     """Scheduled events with no handler, not protected, with local next-run time."""
     events = registry.flatten_events(site_for(spark, site_dir)["site_options"])
     return registry.unhandled_events(events, SITE_HANDLERS, DEFAULT_CONFIG.timezone)
 
 
+@writing
 def run_rule(spark: SparkSession, site_dir: str, rule: str = "dirsize_cache",
              cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
     """Remove the rows of one chosen rule, write the new snapshots and append one audit
@@ -211,6 +221,7 @@ def run_rule(spark: SparkSession, site_dir: str, rule: str = "dirsize_cache",
                         "rule string, table_name string, n_deleted bigint, n_cascaded bigint")
 
 
+@writing
 def manual_cleanup(spark: SparkSession, site_dir: str, rules: Sequence[str] = MANUAL_RULES,
                    cfg: SweepConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the named rules one after another, each on what the ones before it left, write every
@@ -242,6 +253,7 @@ def manual_cleanup(spark: SparkSession, site_dir: str, rules: Sequence[str] = MA
     return literal_rows(spark, rows, "step int, rule string, table_name string, n_deleted bigint, n_remaining bigint")
 
 
+@writing
 def term_usage_recount(spark: SparkSession, site_dir: str) -> DataFrame:
     """Remove orphan term links, then set each term's stored count to the links that are left.
 
@@ -261,6 +273,7 @@ def term_usage_recount(spark: SparkSession, site_dir: str) -> DataFrame:
                           F.col("used").alias("count_after"))
 
 
+@writing
 def apply_deletes(spark: SparkSession, site_dir: str) -> DataFrame:
     """The post-attribute snapshot without the orphan attributes, written to a new
     folder (the input is never overwritten)."""

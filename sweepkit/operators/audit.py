@@ -10,13 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sweepkit.functions.rows import literal_rows
-from sweepkit.sources.snapshots import is_complete
+from sweepkit.operators.retention import current_version
+from sweepkit.sources.snapshots import exists, is_complete
 
 # Display text of each rule key in the audit trail. A rule missing here is shown
 # under its own key.
@@ -43,6 +43,9 @@ RULE_LABELS = {
     "wp_options": "Options: manual removal",
     "wp_options_autoload": "Options: autoload switched off",
     "db_overhead": "Tables: compacted",
+    "trashed_posts": "Posts: trash emptied",
+    "old_revisions": "Posts: old revisions",
+    "restored": "Rows put back",
     "cron_orphans": "Scheduler: orphan events removed",
 }
 
@@ -77,13 +80,10 @@ def label_for(rule: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table at `path` with its declared schema (partition columns included), or
-    None when nothing was written there yet."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return spark.read.schema(schema).parquet(path)
+    """The current version of the table at `path` with its declared schema (partition columns
+    included), or None when nothing was written there yet."""
+    path = current_version(spark, path)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else None
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame | None:
@@ -119,7 +119,7 @@ def _append_once(spark: SparkSession, path: str, site_id: int, run_id: str, rows
         arrived = False
     saved = spark.read.schema(schema).parquet(copy)
     if not arrived:
-        saved.coalesce(1).write.mode("append").partitionBy(*partition_by).parquet(path)
+        saved.coalesce(1).write.mode("append").partitionBy(*partition_by).parquet(current_version(spark, path))
     literal_rows(spark, [(run_id,)], "run_id string").write.mode("overwrite").parquet(marker)
     return saved
 
@@ -161,9 +161,3 @@ def recent_entries(audit: DataFrame, site_id: int, n: int = 20) -> DataFrame:
     """A site's latest n audit rows, newest first (a bounded top-k)."""
     return audit.where(F.col("site_id") == site_id) \
         .orderBy(F.desc("logged_at"), F.desc("run_id"), F.desc("seq")).limit(n)
-
-
-def expired_entries(audit: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:
-    """Audit rows logged more than `days` days before as_of."""
-    cutoff = F.lit((as_of - dt.timedelta(days=days)).isoformat(sep=" ")).cast("timestamp_ntz")
-    return audit.where(F.col("logged_at") < cutoff)

@@ -9,7 +9,7 @@ Plan, built so that wide values are never shuffled for the whole table:
    counts per (owner, hash) with map-side combining, so a hot group (one owner's
    repeated value making up a third of the table) collapses to one row per task.
    (owner, hash) pairs seen twice or more are the candidates.
-2. The candidate pairs are materialized and measured; when small they are broadcast,
+2. The candidate pairs are held and measured; when small they are broadcast,
    so every row learns whether it is a candidate without moving.
 3. Only candidate rows are grouped exactly on (owner, key, value), null-safe, for the
    lowest id and group size, and joined back. A hash collision only adds a candidate;
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import materialize, measure, measured_side
+from sweepkit.operators.sizing import hold, measure, measured_side
 
 
 def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
@@ -70,7 +70,7 @@ def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
     (among `eligible` rows), NULL for every other row. A row is removable when
     kept_id != id.
 
-    The exact groups are materialized and measured. When small (the usual case: a few
+    The exact groups are held and measured. When small (the usual case: a few
     percent of rows repeat) they are broadcast and every row is matched where it lies,
     in a single scan. Otherwise only the candidate rows are shuffled to meet them and
     the other rows pass by on a separate branch.
@@ -119,7 +119,7 @@ def folded_duplicates(df: DataFrame, owner: str, id_col: str, folded: Sequence[s
     kept_id.
 
     The fold may be costly (a Python UDF), so it runs once over the table, into a narrow
-    checkpointed projection (id, owner, 64-bit hash of the folded columns); the rows of
+    held projection (id, owner, 64-bit hash of the folded columns); the rows of
     repeated (owner, hash) pairs are then fetched by id (a measured broadcast when few)
     and folded again exactly, and only they are grouped.
     """
@@ -127,7 +127,7 @@ def folded_duplicates(df: DataFrame, owner: str, id_col: str, folded: Sequence[s
     narrow = df.select(F.col(id_col).alias("__id"), F.col(owner).alias("__o"),
                        F.xxhash64(*[fold(c) for c in folded]).alias("__h"),
                        *[F.col(c).isNull().alias(f"__n{i}") for i, c in enumerate(folded)])
-    narrow = materialize(narrow)
+    narrow = hold(narrow)
     keycols = ["__o", "__h"] + [f"__n{i}" for i in range(len(folded))]
     pairs = narrow.groupBy(*keycols).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") > 1)
     ids = narrow.join(pairs, [narrow[c].eqNullSafe(pairs[c]) for c in keycols], "left_semi") \

@@ -14,9 +14,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import materialize, measured_side
+from sweepkit.operators.sizing import hold, measured_side
+from sweepkit.sources.snapshots import shared_root
 
 _PK = "__parent_key"
+_HELD_ROUNDS = 5
 
 
 
@@ -131,14 +133,15 @@ class CycleError(RuntimeError):
 
 
 def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
-                      cut_lineage: bool = True) -> DataFrame:
+                      cut_lineage: bool = True, circle: int | None = None) -> DataFrame:
     """For each removed row, the first ancestor value that is not itself removed.
 
     Pointer doubling: every round replaces a pointer that still lands on a removed row
     by that row's pointer, so a chain of length L resolves in about log2(L) rounds of one
-    join each. Each round is written to the shared folder (cut_lineage) so the plan does
-    not grow. A loop among removed rows never resolves; it shows as a round that leaves
-    the number of unresolved rows unchanged, and raises CycleError.
+    join each. The plan doubles with each round; chains longer than 2^`_HELD_ROUNDS` cut it
+    with a checkpoint (cut_lineage). A loop among removed rows never resolves; it shows as a round that leaves
+    the number of unresolved rows unchanged, and raises CycleError or, where `circle` is
+    given, leads to that value.
 
     Returns (id, anc) for every removed row; anc may be 0 or an id absent from the table.
     """
@@ -153,27 +156,56 @@ def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
     def unresolved(p: DataFrame) -> int:
         return p.join(ids, p["anc"] == ids["__rid"], "left_semi").count()
 
-    left = unresolved(ptr)
+    left, rounds = unresolved(ptr), 0
     while left > 0:
-        nxt = step(ptr)
-        if cut_lineage:
-            nxt = materialize(nxt)
+        nxt, rounds = step(ptr), rounds + 1
+        if cut_lineage and rounds > _HELD_ROUNDS:
+            shared_root(removed.sparkSession)
+            nxt = nxt.checkpoint()
+        else:
+            nxt = hold(nxt)
         now = unresolved(nxt)
         if now >= left:
-            raise CycleError("removed comments form a parent cycle")
+            if circle is None:
+                raise CycleError("removed rows form a parent cycle")
+            stuck = with_member_flag(nxt, ids, ["anc"], ["__rid"], "__stuck")
+            return stuck.select("id", F.when(F.col("__stuck"), F.lit(circle)).otherwise(F.col("anc")).alias("anc"))
         ptr, left = nxt, now
     return ptr
 
 
-def reparent(rows: DataFrame, removed: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+def reparent(rows: DataFrame, removed: DataFrame, id_col: str, parent_col: str,
+             circle: int | None = None) -> DataFrame:
     """Surviving rows whose parent is removed, with the nearest surviving ancestor.
 
     Returns (id_col, old_parent, new_parent). `removed` holds the removed rows (with
     id and parent columns); survivors are the rows of `rows` not in `removed`.
     """
-    anc = resolve_ancestors(removed, id_col, parent_col)
+    anc = resolve_ancestors(removed, id_col, parent_col, circle=circle)
     survivors = with_member_flag(rows, removed, [id_col], [id_col], "__removed") \
         .where(~F.col("__removed")).drop("__removed")
-    a = measured_side(anc.select(F.col("id").alias("__aid"), F.col("anc").alias("new_parent")))
+    a = measured_side(anc.select(F.col("id").alias("__aid"), F.col("anc").alias("new_parent")).distinct())
     out = survivors.join(a, survivors[parent_col] == a["__aid"], "inner")
     return out.select(F.col(id_col), F.col(parent_col).alias("old_parent"), "new_parent")
+
+
+def with_new_parents(rows: DataFrame, moved: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """`rows` with the parents that `reparent` found."""
+    m = measured_side(moved.select(F.col(id_col).alias("__mid"), F.col("new_parent").alias("__np")).distinct())
+    out = rows.join(m, rows[id_col] == m["__mid"], "left")
+    return out.withColumn(parent_col, F.coalesce(F.col("__np"), F.col(parent_col))).select(rows.columns)
+
+
+def with_descendants(rows: DataFrame, start: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """`start` (ids) and all of `rows` that lead up to it over their parents: one column id_col.
+
+    One round per generation; each looks only at children of the rows the last one found.
+    """
+    found = newest = hold(start.select(id_col).distinct())
+    while True:
+        kids = with_member_flag(rows.select(id_col, parent_col), newest, [parent_col], [id_col], "__child")
+        kids = with_member_flag(kids.where("__child"), found, [id_col], [id_col], "__known").where("NOT __known")
+        newest = hold(kids.select(id_col).distinct())
+        if newest.isEmpty():
+            return found
+        found = hold(found.unionByName(newest))

@@ -1,31 +1,91 @@
-"""Materializing intermediate results and broadcasting only what is measured small.
+"""Keeping intermediate results and broadcasting only what is measured small.
 
 An intermediate result that several later steps read, or whose size decides the join
-strategy, is computed once and written as a Parquet table under the session's shared
-folder (spark.checkpoint.dir): the write cuts its lineage and survives executor loss,
-and reading it back costs one small scan. (A reliable `checkpoint()` would compute its
-input twice, once to count and once to write, unless the input were cached first.)
-
-A side of a join is broadcast only after it has been materialized and counted: within
-the bounds it is broadcast, so the large side is probed where it lies and never
-shuffled; beyond them the join falls back to a shuffle join, with AQE splitting skewed
-partitions.
+strategy, is computed once. A report (`reporting`) holds it in the executors' caches, with
+its lineage: a lost executor, or letting go of it early, only means computing it again, and
+no files are left behind. Everything else writes it as a Parquet table under the session's
+shared folder (spark.checkpoint.dir), which also keeps the plans of long passes short.
+
+A side of a join is broadcast only after it has been kept and measured: within the
+bounds it is broadcast, so the large side is probed where it lies and never shuffled;
+beyond them the join falls back to a shuffle join, with AQE splitting skewed partitions.
+All broadcasts of a job share one budget of bytes.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
+import weakref
+from collections.abc import Callable
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sweepkit.sources.snapshots import shared_root
 
-# Largest side broadcast to every executor.
+# Largest side broadcast to every executor, and the bytes of all sides of one job.
 BROADCAST_MAX_ROWS = 20_000_000
 BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 
 
+@dataclass
+class _Job:
+    writes: bool
+    held: list[DataFrame] = field(default_factory=list)
+    sent: int = 0
+
+
+_job: ContextVar[_Job | None] = ContextVar("job", default=None)
+
+
+def _release(held: list[DataFrame]) -> None:
+    for df in held:
+        if df.sparkSession.sparkContext._jsc is not None:
+            df.unpersist()
+
+
+def _scoped(job: Callable[..., DataFrame], writes: bool) -> Callable[..., DataFrame]:
+    @functools.wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        own = _Job(writes)
+        token = _job.set(own)
+        try:
+            out = job(*args, **kwargs)
+        except BaseException:
+            _release(own.held)
+            raise
+        finally:
+            _job.reset(token)
+        if own.held:
+            weakref.finalize(out, _release, own.held).atexit = False
+        return out
+    return run
+
+
+def reporting(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that writes nothing. What it holds is released when the DataFrame it returns is
+    dropped; what is derived from that DataFrame stays valid, but may compute it again."""
+    return _scoped(job, writes=False)
+
+
+def writing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that writes tables, its intermediate results among them."""
+    return _scoped(job, writes=True)
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """`df`, to be computed once: cached in a report, written at once elsewhere."""
+    job = _job.get()
+    if job is None or job.writes:
+        return materialize(df)
+    job.held.append(df.persist())
+    return df
+
+
 def _new_path(df: DataFrame) -> str:
     return f"{shared_root(df.sparkSession)}/sweepkit-intermediate/{uuid.uuid4().hex}"
 
@@ -37,27 +97,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_size(df: DataFrame) -> Column | None:
+    """Bytes of a row with text columns: 16, and the text's own. None for rows of ids."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    return sum((F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c in texts), F.lit(16)) if texts else None
+
+
 def measure(df: DataFrame, row_bytes: Column | None = None,
             max_rows: int = BROADCAST_MAX_ROWS,
             max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
-    """`df` materialized, and whether its measured size is within the broadcast bounds.
+    """`df` held, and whether its measured size fits what the job may still broadcast.
 
-    row_bytes -- an estimate of each row's size in bytes. Without it a row counts 16
-    bytes (one or two ids) and the count comes from Parquet metadata alone.
+    row_bytes -- each row's size in bytes; by default 16 and the lengths of its texts.
     """
-    cp = materialize(df)
+    cp, job = hold(df), _job.get()
+    row_bytes = row_size(df) if row_bytes is None else row_bytes
     if row_bytes is None:
         n = cp.count()
         nbytes = 16 * n
     else:
         n, nbytes = cp.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    return cp, n <= max_rows and nbytes <= max_bytes
+    small = n <= max_rows and nbytes + (job.sent if job else 0) <= max_bytes
+    if small and job:
+        job.sent += nbytes
+    return cp, small
 
 
 def measured_side(df: DataFrame, row_bytes: Column | None = None,
                   max_rows: int = BROADCAST_MAX_ROWS,
                   max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """`df` materialized, with a broadcast hint when its measured size is within the
-    bounds."""
+    """`df` held, with a broadcast hint when its measured size is within the bounds."""
     cp, small = measure(df, row_bytes, max_rows, max_bytes)
     return F.broadcast(cp) if small else cp

@@ -21,14 +21,12 @@ from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
 from sweepkit.functions.rows import literal_rows
 from sweepkit.operators.audit import append_audit
-from sweepkit.operators.sizing import measured_side
 from sweepkit.plans.rules import HIT, RULES, Tables, apply_capped, run_rules, weekly_rule_names
 from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.site import Site
-from sweepkit.sources.snapshots import KEPT, REMOVED_BY, RunFolder, is_complete
+from sweepkit.sources.snapshots import KEPT, REMOVED_BY, RunFolder
 
 DAILY_RULES = ["action_scheduler_old", "orphan_action_logs"]
-MONTHLY_RULES = ["trashed_comments", "expired_transients", "orphan_transient_timeouts"]
 PASS_AUDIT_RULE = {"daily": "action_scheduler_daily", "weekly": "database_weekly",
                    "monthly": "monthly"}
 
@@ -64,27 +62,25 @@ def _tables(site: Site, names) -> Tables:
     return Tables({n: site[n] for n in names if site.has(n)})
 
 
-def tag_daily(site: Site, cfg: SweepConfig, limit: int | None = None,
-              tables: Tables | None = None) -> Tagged | None:
+def tag_daily(site: Site, cfg: SweepConfig, tables: Tables | None = None) -> Tagged | None:
     """Finished jobs older than the retention, then log rows whose job is gone."""
     if not site.scheduler_enabled:
         return None
     tables = tables or _tables(site, ["scheduler_actions", "scheduler_logs"])
-    names = [n for n in DAILY_RULES if tables.has(RULES[n].table)]
-    return Tagged(tables, run_rules(tables, names, cfg, limit).steps)
+    run_rules(tables, [n for n in DAILY_RULES if tables.has(RULES[n].table)], cfg)
+    return Tagged(tables, [(step, n, RULES[n].table) for step, n in enumerate(DAILY_RULES, start=1)])
 
 
 WEEKLY_TABLES = ("posts", "postmeta", "comments", "commentmeta", "term_taxonomy",
                  "term_relationships", "users", "usermeta", "terms", "termmeta")
 
 
-def tag_weekly(site: Site, cfg: SweepConfig, limit: int | None = None,
-               tables: Tables | None = None) -> Tagged:
+def tag_weekly(site: Site, cfg: SweepConfig, tables: Tables | None = None) -> Tagged:
     """The weekly rules in their fixed order on one snapshot."""
     has_terms = site.has("termmeta") and site.has("terms")
     names = weekly_rule_names(cfg, has_terms)
     tables = tables or _tables(site, WEEKLY_TABLES)
-    return Tagged(tables, run_rules(tables, names, cfg, limit).steps)
+    return Tagged(tables, run_rules(tables, names, cfg).steps)
 
 
 def tag_monthly(site: Site, cfg: SweepConfig, reparent: bool = True,
@@ -140,21 +136,17 @@ def empty_trash(tables: Tables, cfg: SweepConfig, reparent: bool = True) -> Data
     if reparent:
         moved = integrity.reparent(comments.drop(REMOVED_BY), removed.drop(REMOVED_BY),
                                    "comment_ID", "comment_parent")
-        m = measured_side(moved.select(F.col("comment_ID").alias("__mid"), F.col("new_parent").alias("__np")))
-        c = comments.join(m, comments["comment_ID"] == m["__mid"], "left")
-        c = c.withColumn("comment_parent", F.coalesce(F.col("__np"), F.col("comment_parent")))
-        tables.set("comments", c.select(comments.columns))
+        tables.set("comments", integrity.with_new_parents(comments, moved, "comment_ID", "comment_parent"))
     return moved
 
 
-def tag_cleanup(site: Site, cfg: SweepConfig) -> Tables:
-    """Every row a full cleanup (daily, weekly, monthly in order) removes, tagged on one
-    lazy set of tables. Replies are not re-parented: no row count changes by it."""
-    tables = _tables(site, set(WEEKLY_TABLES) | {"scheduler_actions", "scheduler_logs", "site_options"})
-    tag_daily(site, cfg, tables=tables)
-    tag_weekly(site, cfg, tables=tables)
-    tag_monthly(site, cfg, reparent=False, tables=tables)
-    return tables
+def tag_cleanup(site: Site, cfg: SweepConfig, reparent: bool = False) -> dict[str, Tagged]:
+    """A full cleanup (daily, weekly, monthly in order) on one lazy set of tables, which all
+    three passes share. Row counts don't need the replies' new parents (`reparent`)."""
+    tables = _tables(site, [*WEEKLY_TABLES, "scheduler_actions", "scheduler_logs", "site_options"])
+    return {"daily": tag_daily(site, cfg, tables=tables) or Tagged(tables, []),
+            "weekly": tag_weekly(site, cfg, tables=tables),
+            "monthly": tag_monthly(site, cfg, reparent=reparent, tables=tables)}
 
 
 def candidates(tagged: Tagged) -> DataFrame:
@@ -174,56 +166,37 @@ def candidates(tagged: Tagged) -> DataFrame:
     return out
 
 
-DONE_MARKER = "_pass_done"
+def write_tables(tables: Tables, steps: dict[str, list[tuple[int, str, str]]], run: RunFolder) -> dict:
+    """Write each touched table once, partitioned by the removing rule, then the run's record:
+    the steps of each pass, and the rows of each table by rule."""
+    counts = {}
+    for table in tables.touched:
+        run.write_tagged(table, tables.finished(table))
+        counts[table] = {r[0]: r[1] for r in run.tagged(table).groupBy(REMOVED_BY).count().collect()}
+    return run.finish({"steps": steps, "counts": counts})
 
 
-def write_pass(name: str, tagged: Tagged, run: RunFolder, site: Site) -> PassResult:
-    """Write each touched table once (partitioned by the removing rule), then a marker
-    that the pass is complete, and read the per-rule counts back from the written
-    layout."""
-    for table in tagged.tables.touched:
-        run.write_tagged(table, tagged.tables.finished(table))
-    run.write_once(DONE_MARKER, literal_rows(site.spark, [(name,)], "pass string"))
-    return read_pass(name, tagged.steps, tagged.tables.touched, tagged.cascade_table, run, site)
-
-
-def read_pass(name: str, steps: list[tuple[int, str, str]], touched: list[str],
-              cascade_table: str | None, run: RunFolder, site: Site) -> PassResult:
-    """The result of a written pass, from its folders alone."""
-    deleted: dict[str, int] = {}
-    remaining: dict[str, int] = {}
-    cascaded = 0
-    new_tables = {}
-    for table in touched:
-        counts = {r[0]: r[1] for r in run.tagged(table).groupBy(REMOVED_BY).count().collect()}
-        remaining[table] = counts.pop(KEPT, 0)
-        for rule, n in counts.items():
-            if table == cascade_table and RULES[rule].table != table:
-                cascaded += n
-            else:
-                deleted[rule] = deleted.get(rule, 0) + n
-        new_tables[table] = run.kept(table)
-    for _, rule, table in steps:
-        deleted.setdefault(rule, 0)
-        remaining.setdefault(table, 0)
-    res = PassResult(name, steps, deleted, remaining, cascaded, site.replace(**new_tables))
-    res.audit_entries = [(rule, deleted[rule], 0) for _, rule, _ in steps] + \
-        [(PASS_AUDIT_RULE[name], res.total, 0)]
+def written_site(record: dict, run: RunFolder, site: Site) -> Site:
+    """The site with the tables that a run left."""
+    return site.replace(**{table: run.kept(table) for table in record["counts"]})
+
+
+def pass_result(name: str, record: dict, site: Site) -> PassResult:
+    """What one pass did, from the record of its run."""
+    counts = record["counts"]
+    steps = [tuple(step) for step in record["steps"][name]]
+    deleted = {rule: counts.get(table, {}).get(rule, 0) for _, rule, table in steps}
+    remaining = {table: counts.get(table, {}).get(KEPT, 0) for _, _, table in steps}
+    cascaded = counts.get("commentmeta", {}).get("trashed_comments", 0) if name == "monthly" else 0
+    res = PassResult(name, steps, deleted, remaining, cascaded, site)
+    res.audit_entries = [(rule, n, 0) for rule, n in deleted.items()] + [(PASS_AUDIT_RULE[name], res.total, 0)]
     return res
 
 
-def planned_steps(name: str, site: Site, cfg: SweepConfig) -> tuple[list, list[str], str | None]:
-    """The steps, touched tables and cascade table a pass has on this site."""
-    if name == "daily":
-        names = DAILY_RULES
-    elif name == "weekly":
-        names = weekly_rule_names(cfg, site.has("termmeta") and site.has("terms"))
-    else:
-        steps = [(i, r, RULES[r].table) for i, r in enumerate(MONTHLY_RULES, start=1)]
-        return steps, ["comments", "commentmeta", "site_options"], "commentmeta"
-    steps = [(i, r, RULES[r].table) for i, r in enumerate(names, start=1)]
-    touched = list(dict.fromkeys(t for _, _, t in steps))
-    return steps, touched, None
+def write_pass(name: str, tagged: Tagged, run: RunFolder, site: Site) -> PassResult:
+    """Write the tables of one pass and return what it did."""
+    record = write_tables(tagged.tables, {name: tagged.steps}, run)
+    return pass_result(name, record, written_site(record, run, site))
 
 
 STEP_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
@@ -249,18 +222,17 @@ def step_rows(spark, res: PassResult, extra: str | None = None) -> DataFrame:
 
 
 def run_pass(name: str, site: Site, cfg: SweepConfig, run: RunFolder,
-             audit_path: str | None = None, limit: int | None = None) -> PassResult | None:
+             audit_path: str | None = None) -> PassResult | None:
     """Tag, write and (optionally) audit one pass. None when the pass cannot run
     (the daily pass without scheduler tables)."""
-    if limit is None and is_complete(site.spark, run.table_path(DONE_MARKER)):
-        # A finished pass of this run: read it back, recompute nothing.
-        steps, touched, cascade = planned_steps(name, site, cfg)
-        res = read_pass(name, steps, touched, cascade, run, site)
+    record = run.finished()
+    if record is not None:              # read it back, recompute nothing
+        res = pass_result(name, record, written_site(record, run, site))
     else:
         if name == "daily":
-            tagged = tag_daily(site, cfg, limit)
+            tagged = tag_daily(site, cfg)
         elif name == "weekly":
-            tagged = tag_weekly(site, cfg, limit)
+            tagged = tag_weekly(site, cfg)
         else:
             tagged = tag_monthly(site, cfg)
         if tagged is None:
@@ -273,20 +245,17 @@ def run_pass(name: str, site: Site, cfg: SweepConfig, run: RunFolder,
 
 
 def run_all(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str | None) -> list[PassResult]:
-    """Daily, weekly and monthly passes in order, each on the tables the previous one
-    left; the audit rows of all passes are appended after every write."""
-    results = []
-    current = site
-    for name in ("daily", "weekly", "monthly"):
-        sub = RunFolder(run.spark, f"{run.run_id}/{name}", run.root)
-        res = run_pass(name, current, cfg, sub, None)
-        if res is None:
-            results.append(PassResult(name, [], {}, {}, site=current))
-            continue
-        results.append(res)
-        current = res.site
+    """Daily, weekly and monthly passes in order, each on what the previous one left. They tag
+    the same tables, so each changed table is written once, after all three; the audit rows of
+    all passes follow."""
+    record = run.finished()
+    if record is None:
+        passes = tag_cleanup(site, cfg, reparent=True)
+        record = write_tables(passes["monthly"].tables, {name: tagged.steps for name, tagged in passes.items()}, run)
+    left = written_site(record, run, site)
+    results = [pass_result(name, record, left) for name in ("daily", "weekly", "monthly")]
     if audit_path:
-        entries = [e for r in results for e in r.audit_entries]
+        entries = [e for r in results if r.steps for e in r.audit_entries]
         append_audit(site.spark, audit_path, cfg.site_id, cfg.as_of, "AUTO", entries, run.run_id)
     return results
 
@@ -304,8 +273,7 @@ def tag_capped(site: Site, cfg: SweepConfig, name: str, limit: int) -> tuple[Tag
         tables = _tables(site, ["scheduler_actions", "scheduler_logs"])
         names = DAILY_RULES
     else:
-        tables = _tables(site, {"posts", "postmeta", "comments", "commentmeta", "term_taxonomy",
-                                "term_relationships", "users", "usermeta", "terms", "termmeta"})
+        tables = _tables(site, WEEKLY_TABLES)
         names = weekly_rule_names(cfg, site.has("termmeta") and site.has("terms"))
     steps = []
     candidates_all: dict[str, int] = {}
@@ -318,99 +286,81 @@ def tag_capped(site: Site, cfg: SweepConfig, name: str, limit: int) -> tuple[Tag
     return Tagged(tables, steps), candidates_all
 
 
-def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder, audit_path: str | None) -> tuple[list[tuple[int, int, str, str, int]], Site]:
+ROW = "__row"       # hash of a row's columns: tells rows with equal keys apart
+
+
+def _with_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumn(ROW, F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
+
+
+def _without(df: DataFrame, removed: DataFrame | None, table: str) -> DataFrame:
+    """`df` without the rows that `removed` names by key and hash."""
+    if removed is None:
+        return df
+    by = [*TABLE_KEYS[table], ROW]
+    columns = [c for c in df.columns if c != REMOVED_BY]
+    return integrity.with_member_flag(_with_row(df, columns), removed, by, by, "__gone").where(~F.col("__gone")).select(df.columns)
+
+
+def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder,
+                 audit_path: str | None) -> tuple[list[tuple[int, int, str, str, int]], Site]:
     """Repeat the weekly pass until a round removes nothing (that round included).
 
-    Round 1 is a full weekly pass, written like any pass. Later rounds are evaluated
-    semi-naively: tables only shrink, so a rule can find new rows only through a parent
-    lookup whose parent lost rows in the previous round (removing rows never creates a
-    duplicate group, a pattern match or a missing comment or user). Such a rule is
-    re-run only on the rows that point at a removed parent key; every other rule
-    removes 0. Each round's removed keys are small and written to the run folder; a
-    table later rounds shrink is written once more at the end, the others keep round
-    1's snapshot.
+    Round 1 is a full weekly pass. Later rounds are evaluated semi-naively: tables only
+    shrink, so a rule can find new rows only through a parent lookup whose parent lost rows
+    in the previous round (removing rows never creates a duplicate group, a pattern match or
+    a missing comment or user). Such a rule is re-run only on the rows that point at a
+    removed parent key; every other rule removes 0. A round writes just the keys of the rows
+    it removes; each changed table is written once, after the last round.
     """
-    spark = site.spark
-    tagged = tag_weekly(site, cfg)
-    names = [r for _, r, _ in tagged.steps]
-    frozen = {}
-    for t in tagged.tables.touched:
-        run.write_tagged(f"round1/{t}", tagged.tables.finished(t))
-        frozen[t] = run.tagged(f"round1/{t}")
-    rows: list[tuple[int, int, str, str, int]] = []
-    counts: dict[str, int] = {}
-    for df in frozen.values():
-        for r in df.groupBy(REMOVED_BY).count().collect():
-            counts[r[0]] = r[1]
-    rows += [(1, s, r, t, counts.get(r, 0)) for s, r, t in tagged.steps]
-    current = {t: run.kept(f"round1/{t}") for t in frozen}
-    shrunk_later: set[str] = set()
-    # Keys removed in the previous round, per table.
-    delta = {t: df.where(F.col(REMOVED_BY) != KEPT).select(*TABLE_KEYS[t]) for t, df in frozen.items()}
-    changed = {t for t in frozen if any(counts.get(r, 0) for _, r, tt in tagged.steps if tt == t)}
-    rnd = 1
-    while changed:
-        rnd += 1
-        base = {t: site[t] for t in WEEKLY_TABLES if site.has(t)}
-        base.update(current)
-        tables = Tables(base)
-        removed_now: dict[str, list[DataFrame]] = {}
-        round_counts = {}
-        for step, name in enumerate(names, start=1):
-            rule = RULES[name]
-            lookups = [(p, c, k) for p, c, k in rule.parents if p in changed and p != "site_options"]
-            n = 0
-            if lookups:
-                df = tables.tagged(rule.table)
-                cond = None
-                for p, c, k in lookups:
-                    d = delta[p].select(F.col(k).alias(f"__d_{c}")).distinct()
-                    df = df.join(d, df[c] == d[f"__d_{c}"], "left").withColumn(
-                        f"__in_{c}", F.col(f"__d_{c}").isNotNull()).drop(f"__d_{c}")
-                    e = F.col(f"__in_{c}")
-                    cond = e if cond is None else cond | e
-                restricted = df.where(cond).drop(*[f"__in_{c}" for _, c, _ in lookups])
-                hits = rule.mark(restricted, tables, cfg).where(F.col(HIT)).select(*TABLE_KEYS[rule.table])
-                path = run.write_once(f"round{rnd}/{name}", hits)
-                keys = spark.read.parquet(path)
-                n = keys.count()
-                if n:
-                    removed_now.setdefault(rule.table, []).append(keys)
-                    tables.set(rule.table, _tag_keys(tables.tagged(rule.table), keys, rule))
-            round_counts[name] = n
-            rows.append((rnd, step, name, rule.table, n))
-        changed = set()
-        for t, parts in removed_now.items():
-            keys = parts[0]
-            for p in parts[1:]:
-                keys = keys.unionByName(p)
-            current[t] = _without(current[t], keys, TABLE_KEYS[t])
-            delta[t] = keys
-            changed.add(t)
-            shrunk_later.add(t)
-    # A table no later round touched keeps round 1's snapshot folder; the others are
-    # written once, without every later round's removals.
-    written = {}
-    for t in tagged.tables.touched:
-        if t in shrunk_later:
-            written[t] = spark.read.parquet(run.write_once(t, current[t]))
-        else:
-            written[t] = run.kept(f"round1/{t}")
+    record = run.finished() or run.finish(_rounds(site, cfg, run))
+    rows = [tuple(row) for row in record["rows"]]
     if audit_path:
         entries = [(rule, n, 0) for (_, _, rule, _, n) in rows]
-        append_audit(spark, audit_path, cfg.site_id, cfg.as_of, "AUTO", entries, run.run_id)
-    return rows, site.replace(**written)
-
+        append_audit(site.spark, audit_path, cfg.site_id, cfg.as_of, "AUTO", entries, run.run_id)
+    return rows, site.replace(**{t: run.read(t) for t in record["tables"]})
 
-def _tag_keys(df: DataFrame, keys: DataFrame, rule) -> DataFrame:
-    """Mark the rows with the given keys as claimed by `rule`."""
-    k = list(TABLE_KEYS[rule.table])
-    j = integrity.with_member_flag(df, keys, k, k, "__hit_k")
-    out = j.withColumn(REMOVED_BY, F.when(F.col(REMOVED_BY).isNull() & F.col("__hit_k"), F.lit(rule.name))
-                       .otherwise(F.col(REMOVED_BY)))
-    return out.select(df.columns)
 
+def _rounds(site: Site, cfg: SweepConfig, run: RunFolder) -> dict:
+    def written(name: str, table: str, df: DataFrame) -> DataFrame:
+        df = _with_row(df, site[table].columns).select(*TABLE_KEYS[table], ROW, REMOVED_BY)
+        run.write_once(name, df)
+        return run.read(name)
 
-def _without(df: DataFrame, keys: DataFrame, key) -> DataFrame:
-    k = list(key)
-    return integrity.with_member_flag(df, keys, k, k, "__gone").where(~F.col("__gone")).drop("__gone")
+    tagged = tag_weekly(site, cfg)
+    counts: dict[str, int] = {}
+    delta: dict[str, DataFrame] = {}            # rows removed in the previous round, per table
+    for t in tagged.tables.touched:
+        gone = written(f"round1/{t}", t, tagged.tables.tagged(t).where(F.col(REMOVED_BY).isNotNull()))
+        found = {r[0]: r[1] for r in gone.groupBy(REMOVED_BY).count().collect()}
+        if found:
+            delta[t] = gone
+            counts |= found
+    rows = [(1, s, r, t, counts.get(r, 0)) for s, r, t in tagged.steps]
+    removed, number = dict(delta), 1
+    while delta:
+        number += 1
+        tables = Tables({t: _without(site[t], removed.get(t), t) for t in WEEKLY_TABLES if site.has(t)})
+        now: dict[str, DataFrame] = {}
+        for step, name, t in tagged.steps:
+            rule, n = RULES[name], 0
+            lookups = [(p, c, k) for p, c, k in rule.parents if p in delta]
+            if lookups:
+                df = tables.tagged(t)
+                for p, c, k in lookups:
+                    df = integrity.with_member_flag(df, delta[p], [c], [k], f"__in_{c}")
+                flags = [f"__in_{c}" for _, c, _ in lookups]
+                near = df.where(F.greatest(*flags) if len(flags) > 1 else F.col(flags[0])).drop(*flags)
+                hits = written(f"round{number}/{name}", t, rule.mark(near, tables, cfg).where(F.col(HIT))
+                               .withColumn(REMOVED_BY, F.lit(name)))
+                n = hits.count()
+                if n:
+                    now[t] = now[t].unionByName(hits) if t in now else hits
+                    tables.set(t, _without(tables.tagged(t), hits, t))
+            rows.append((number, step, name, t, n))
+        for t, hits in now.items():
+            removed[t] = removed[t].unionByName(hits) if t in removed else hits
+        delta = now
+    for t, gone in removed.items():
+        run.write_once(t, _without(site[t], gone, t))
+    return {"rows": rows, "tables": list(removed)}

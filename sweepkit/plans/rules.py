@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
 from sweepkit.operators import dedup
-from sweepkit.operators.sizing import materialize
+from sweepkit.operators.sizing import hold
 from sweepkit.operators.purge import (FINISHED_JOB_STATES, dirsize_pred, embed_cache_pred,
                                       trashed_pred)
 from sweepkit.operators.transients import deadline_value, is_deadline, paired_value_name
@@ -102,7 +102,7 @@ class Rule:
 
 
 def _lowest(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """The `limit` lowest rows by `keys`, written as a table.
+    """The `limit` lowest rows by `keys`, held.
 
     Spark keeps a queue as long as the limit for a top-k; beyond 10,000 rows it sorts
     instead, so a batch of any size needs no more memory than a small one.
@@ -111,7 +111,9 @@ def _lowest(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
     before = conf.get(name)
     conf.set(name, "10000")
     try:
-        return materialize(rows.orderBy(*keys).limit(limit))
+        batch = hold(rows.orderBy(*keys).limit(limit))
+        batch.count()
+        return batch
     finally:
         conf.set(name, before)
 
@@ -120,7 +122,7 @@ def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> in
     """Claim only a batch: the `limit` lowest keys, or for grouped rules every
     non-survivor of the `limit` groups with the lowest surviving id.
 
-    The rule's candidate keys are written once; the count and the batch both come from
+    The rule's candidate keys are computed once; the count and the batch both come from
     them, and the batch is joined back, so no key passes through the driver. Returns the
     number of rows the uncapped rule would claim.
     """
@@ -128,7 +130,7 @@ def apply_capped(rule: Rule, tables: Tables, cfg: SweepConfig, limit: int) -> in
     marked = rule.mark(base, tables, cfg)
     hit = F.col(REMOVED_BY).isNull() & F.coalesce(F.col(HIT), F.lit(False))
     keys = ["__group_id"] if rule.grouped else list(rule.key)
-    hits = materialize(marked.where(hit).select(*keys))
+    hits = hold(marked.where(hit).select(*keys))
     n_all = hits.count()
     if n_all <= limit:
         tables.set(rule.table, _claim(marked, rule.name, hit).select(base.columns))
@@ -262,15 +264,11 @@ class Outcome:
     steps: list[tuple[int, str, str]] = field(default_factory=list)  # (step, rule, table)
 
 
-def run_rules(tables: Tables, names: Sequence[str], cfg: SweepConfig,
-              limit: int | None = None) -> Outcome:
+def run_rules(tables: Tables, names: Sequence[str], cfg: SweepConfig) -> Outcome:
     """Apply the named rules in order (lazily); each sees the rows left by the ones before."""
     out = Outcome(tables)
     for i, name in enumerate(names, start=1):
         rule = RULES[name]
-        if limit is None:
-            rule.apply(tables, cfg)
-        else:
-            apply_capped(rule, tables, cfg, limit)
+        rule.apply(tables, cfg)
         out.steps.append((i, name, rule.table))
     return out

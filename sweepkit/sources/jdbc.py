@@ -8,10 +8,12 @@ schemas. The driver jar of the database must be on Spark's classpath.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sweepkit.sources.schemas import OPTIONAL_TABLES, REQUIRED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
-from sweepkit.sources.site import Site, SiteError, conform
+from sweepkit.sources.schemas import DATABASE_NAMES, OPTIONAL_TABLES, REQUIRED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
+from sweepkit.sources.site import Site, conform
 
 
 def read_table(spark: SparkSession, url: str, table: str, key: str | None,
@@ -30,24 +32,22 @@ def read_table(spark: SparkSession, url: str, table: str, key: str | None,
 
 def load_site_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
                    prefix: str = "", num_partitions: int = 64,
-                   names: dict[str, str] | None = None) -> Site:
+                   names: dict[str, str] | None = None, absent: Sequence[str] = ()) -> Site:
     """A site read from a database; tables open lazily like `load_site`.
 
     names -- maps a logical table name to the database's name for it when they differ
-             (default: prefix + logical name).
+             (default: prefix + the name that a site's own database uses).
+    absent -- optional tables that the database doesn't have; any other that can't be read
+              is an error, so that no rule is skipped unnoticed.
     """
     names = names or {}
 
     def loader(name: str) -> DataFrame | None:
-        table = names.get(name, f"{prefix}{name}")
+        table = names.get(name, f"{prefix}{DATABASE_NAMES.get(name, name)}")
         key = TABLE_KEYS.get(name, (None,))[0]
-        try:
-            df = read_table(spark, url, table, key, properties, num_partitions)
-            df.schema  # resolves the table; fails when it does not exist
-        except Exception as e:  # the JDBC driver's own error for a missing table
-            if name in REQUIRED_TABLES:
-                raise SiteError(f"required table {table!r} not readable: {e}") from e
+        if name in absent:
             return None
+        df = read_table(spark, url, table, key, properties, num_partitions)
         return conform(df, name) if name in TABLE_SCHEMAS else df
 
     all_names = tuple(REQUIRED_TABLES) + tuple(t for t in OPTIONAL_TABLES if t not in REQUIRED_TABLES)

@@ -20,7 +20,7 @@ TABLE_SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
                  ("comment_type", S), ("comment_parent", L)],
     "commentmeta": [("meta_id", L), ("comment_id", L), ("meta_key", S), ("meta_value", S)],
     "termmeta": [("meta_id", L), ("term_id", L), ("meta_key", S), ("meta_value", S)],
-    "terms": [("term_id", L)],
+    "terms": [("term_id", L), ("name", S), ("slug", S)],
     "term_taxonomy": [("term_taxonomy_id", L), ("term_id", L), ("taxonomy", S),
                       ("description", S), ("parent", L), ("count", L)],
     "term_relationships": [("object_id", L), ("term_taxonomy_id", L), ("term_order", L)],
@@ -36,11 +36,14 @@ TABLE_SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
 # Tables every cleanup needs: if one is missing, an empty stand-in would make every
 # child row look orphaned, so loading fails instead.
 REQUIRED_TABLES = ("posts", "postmeta", "comments", "commentmeta", "term_taxonomy",
-                   "term_relationships", "users", "usermeta", "site_options")
+                   "term_relationships", "users", "usermeta", "site_options", "terms", "termmeta")
 # Tables whose absence only disables the rules that read them.
-OPTIONAL_TABLES = ("scheduler_actions", "scheduler_logs", "terms", "termmeta", "cleanup_log")
+OPTIONAL_TABLES = ("scheduler_actions", "scheduler_logs", "cleanup_log")
 # The tables a site scan reports, in report order.
-SCANNED_TABLES = REQUIRED_TABLES + ("terms", "termmeta", "scheduler_actions", "scheduler_logs")
+SCANNED_TABLES = REQUIRED_TABLES + ("scheduler_actions", "scheduler_logs")
+# Names that a site's own database gives to tables, looked for where ours is absent.
+DATABASE_NAMES = {"site_options": "options", "scheduler_actions": "actionscheduler_actions",
+                  "scheduler_logs": "actionscheduler_logs"}
 
 # Row key of each table, used to remove rows by key and to order capped batches.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {

@@ -11,9 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepkit.sources.snapshots import exists
-from sweepkit.sources.schemas import (OPTIONAL_TABLES, REQUIRED_TABLES, SCANNED_TABLES,
-                                      TABLE_SCHEMAS)
+from sweepkit.sources.schemas import (DATABASE_NAMES, OPTIONAL_TABLES, REQUIRED_TABLES, SCANNED_TABLES,
+                                      TABLE_SCHEMAS, struct_type)
 
 
 class SiteError(ValueError):
@@ -36,11 +35,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                       for c in df.columns])
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None where there is no such path. A folder without files
+    is an empty table; any other error is the caller's."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA" and table in TABLE_SCHEMAS:
+            return spark.read.schema(struct_type(table)).parquet(path)
+        raise
 
 
 class Site:
@@ -90,6 +95,14 @@ class Site:
         out._missing = set(self._missing)
         return out
 
+    def without(self, *names: str) -> "Site":
+        """A new Site that has no such tables."""
+        out = self.replace()
+        for name in names:
+            out.tables.pop(name, None)
+            out._missing.add(name)
+        return out
+
     @property
     def scheduler_enabled(self) -> bool:
         """Job-history rules run only when the scheduler tables exist."""
@@ -108,11 +121,14 @@ class Site:
 def load_site(spark: SparkSession, source: str, prefix: str = "",
               required: tuple[str, ...] = REQUIRED_TABLES,
               optional: tuple[str, ...] = OPTIONAL_TABLES,
-              file_info: bool = False, check_required: bool = False) -> Site:
+              file_info: bool = False, check_required: bool = False,
+              names: dict[str, str] | None = None) -> Site:
     """A site whose tables are read lazily, each on first use.
 
     source -- a folder holding ``<prefix><table>.parquet`` files or folders, or
               ``catalog:<database>`` to read ``<database>.<prefix><table>`` tables.
+    names -- what the source calls a table, where that is not its own name. Without an entry
+              a table that is absent is looked for under the name of `DATABASE_NAMES`.
     file_info -- add ``_file``/``_file_size`` columns from Parquet file metadata, used
               to estimate reclaimable bytes per file.
 
@@ -123,12 +139,16 @@ def load_site(spark: SparkSession, source: str, prefix: str = "",
     """
     catalog = source.startswith("catalog:")
 
-    def loader(name: str) -> DataFrame | None:
+    def stored(name: str, kind: str) -> DataFrame | None:
         if catalog:
             full = f"{source[len('catalog:'):]}.{prefix}{name}"
-            df = spark.table(full) if spark.catalog.tableExists(full) else None
-        else:
-            df = _read_parquet(spark, f"{source.rstrip('/')}/{prefix}{name}.parquet")
+            return spark.table(full) if spark.catalog.tableExists(full) else None
+        return _read_parquet(spark, f"{source.rstrip('/')}/{prefix}{name}.parquet", kind)
+
+    def loader(name: str) -> DataFrame | None:
+        df = None
+        for own in [names[name]] if names and name in names else [name, DATABASE_NAMES.get(name)]:
+            df = stored(own, name) if df is None and own else df
         if df is None:
             if name in required:
                 raise SiteError(f"required table {name!r} not found under {source!r}")
@@ -138,12 +158,10 @@ def load_site(spark: SparkSession, source: str, prefix: str = "",
                            F.col("_metadata.file_size").alias("_file_size"))
         return conform(df, name) if name in TABLE_SCHEMAS else df
 
-    names = tuple(required) + tuple(t for t in optional if t not in required)
-    site = Site(spark, loader=loader, names=names)
+    site = Site(spark, loader=loader, names=tuple(dict.fromkeys([*required, *optional])))
     if check_required:
         for name in required:
-            if not catalog and not exists(spark, f"{source.rstrip('/')}/{prefix}{name}.parquet"):
-                raise SiteError(f"required table {name!r} not found under {source!r}")
+            site.has(name)
     return site
 
 

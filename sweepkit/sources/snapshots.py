@@ -9,6 +9,7 @@ already written and repeats nothing. The folders live under the session's
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 # Partition column of tagged tables: the rule that removes the row, or KEPT.
 REMOVED_BY = "removed_by"
 KEPT = "kept"
+MANIFEST = "_manifest"
 RUN_TAG_CONF = "spark.sweepkit.run.tag"
 
 
@@ -89,6 +91,22 @@ class RunFolder:
             w.save(path)
         return path
 
+    def finish(self, record: dict) -> dict:
+        """Mark the run as complete. `record` says what it did; with the schemas of all tables
+        written, it is all that a restart needs."""
+        text = json.dumps({"record": record, "schemas": {n: s.jsonValue() for n, s in self._schemas.items()}})
+        self.spark.range(1).select(F.lit(text).alias("value")).coalesce(1) \
+            .write.mode("overwrite").text(self.table_path(MANIFEST))
+        return record
+
+    def finished(self) -> dict | None:
+        """The record of a complete run, whose tables can then be read; None for any other."""
+        if not is_complete(self.spark, self.table_path(MANIFEST)):
+            return None
+        found = json.loads(self.spark.read.text(self.table_path(MANIFEST)).first()[0])
+        self._schemas |= {n: StructType.fromJson(s) for n, s in found["schemas"].items()}
+        return found["record"]
+
     def write_tagged(self, name: str, tagged: DataFrame) -> str:
         """Write a table tagged with REMOVED_BY, partitioned by it.
 

@@ -1,9 +1,19 @@
 """Runs follow the state of their input and survive tables that are or become empty."""
 
 import datetime as dt
+import os
+import shutil
 
-from sweepkit.jobs import logs, passes
-from sweepkit.sources.schemas import struct_type
+import pytest
+
+from sweepkit.config import SweepConfig
+from sweepkit.jobs import logs, passes, reports
+from sweepkit.jobs.common import audit_path
+from sweepkit.operators.audit import append_audit, read_audit
+from sweepkit.plans import passes as P
+from sweepkit.sources.schemas import DATABASE_NAMES, REQUIRED_TABLES, struct_type
+from sweepkit.sources.site import SiteError, load_site, site_scan
+from sweepkit.sources.snapshots import RunFolder, shared_root
 
 OLD = dt.datetime(2025, 1, 1)
 
@@ -32,3 +42,70 @@ def test_passes_accept_empty_and_emptied_tables(spark, site_dir):
 
 def test_recent_audit_rows_without_a_table(spark, site_dir):
     assert logs.audit_recent(spark, site_dir({})).count() == 0
+
+
+@pytest.mark.parametrize("optional", [("scheduler_actions", "scheduler_logs"), ("scheduler_actions",), ()])
+@pytest.mark.parametrize("job", [passes.daily_cleanup, passes.weekly_cleanup, passes.monthly_cleanup, passes.cleanup_all])
+def test_finished_runs_resume_with_empty_and_absent_tables(spark, site_dir, job, optional):
+    folder = site_dir({"postmeta": [(1, 99, "k", "v")]}, optional)
+    first = sorted(map(tuple, job(spark, folder).collect()))
+    assert sorted(map(tuple, job(spark, folder).collect())) == first
+    assert len(first) == {"daily_cleanup": 2, "weekly_cleanup": 11, "monthly_cleanup": 3, "cleanup_all": 4}[job.__name__]
+
+
+def test_an_empty_log_parses_to_nothing(spark, site_dir):
+    assert logs.cleanup_log_parse(spark, site_dir({})).count() == 0
+
+
+def files_under(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root.removeprefix("file:")) for f in names}
+
+
+@pytest.mark.parametrize("job", [reports.health_report, passes.weekly_cleanup_candidates, passes.monthly_cleanup_candidates])
+def test_reports_and_dry_runs_leave_no_files(spark, sf_dirs, job):
+    before = files_under(shared_root(spark))
+    job(spark, sf_dirs["sf0.001"]).collect()
+    assert files_under(shared_root(spark)) == before
+
+
+def test_a_full_cleanup_writes_each_table_once(spark, sf_dirs):
+    run = RunFolder(spark, f"once-{os.urandom(4).hex()}")
+    P.run_all(load_site(spark, sf_dirs["sf0.001"]), SweepConfig(), run, None)
+    written = [os.path.basename(d) for d, _, names in os.walk(run.path.removeprefix("file:")) if "_SUCCESS" in names]
+    assert sorted(written) == sorted({*run.finished()["counts"], "_manifest"})
+
+
+def test_a_database_dump_loads_by_its_own_names(spark, sf_dirs, tmp_path):
+    source, dump = sf_dirs["sf0.001"], tmp_path / "dump"
+    dump.mkdir()
+    for table in (*REQUIRED_TABLES, "scheduler_actions", "scheduler_logs"):
+        shutil.copy(f"{source}/{table}.parquet", dump / f"st_{DATABASE_NAMES.get(table, table)}.parquet")
+    assert site_scan(load_site(spark, str(dump), "st_")).collect() == site_scan(load_site(spark, source)).collect()
+    own = load_site(spark, str(dump), "st_", names={"site_options": "missing"})
+    with pytest.raises(SiteError):
+        own["site_options"]
+
+
+def test_scans_fail_on_missing_tables_and_columns(spark, sf_dirs, tmp_path):
+    names = [t for t in REQUIRED_TABLES if t != "terms"]
+    for table in names:
+        shutil.copy(f"{sf_dirs['sf0.001']}/{table}.parquet", tmp_path / f"{table}.parquet")
+    with pytest.raises(SiteError, match="terms"):
+        reports.site_scan(spark, str(tmp_path))
+    spark.createDataFrame([(1, "a")], "term_id long, slug string").write.parquet(str(tmp_path / "terms.parquet"))
+    with pytest.raises(SiteError, match="name"):
+        reports.site_scan(spark, str(tmp_path))
+
+
+def test_old_audit_rows_go_and_appends_go_on(spark, site_dir):
+    folder, cfg = site_dir({}), SweepConfig()
+    path = audit_path(spark, folder)
+    cutoff = cfg.as_of - dt.timedelta(days=90)
+    for number, at in enumerate((cutoff - dt.timedelta(seconds=1), cutoff, cfg.as_of)):
+        append_audit(spark, path, 1, at, "AUTO", [("monthly", number, 0)], f"run{number}")
+    got = {r.log_date: (r.n_removed, r.n_kept) for r in logs.audit_table_retention(spark, folder).collect()}
+    assert got == {cutoff.date() - dt.timedelta(days=1): (1, 0), cutoff.date(): (0, 1), cfg.as_of.date(): (0, 1)}
+    assert all(r.n_removed == 0 for r in logs.audit_table_retention(spark, folder).collect())
+    append_audit(spark, path, 1, cfg.as_of, "AUTO", [("monthly", 3, 0)], "run3")
+    append_audit(spark, path, 1, cutoff, "AUTO", [("monthly", 1, 0)], "run1")           # a repeated run adds nothing
+    assert sorted(r.n_deleted for r in read_audit(spark, path).collect()) == [1, 2, 3]
