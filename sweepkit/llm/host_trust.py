@@ -16,7 +16,7 @@ from sweepkit.llm.common import read_table, saved
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
 DAMPING = 0.85
-ROUNDS = 8
+LEAST = 1e-6            # weight that is too small to pass on: 73 links from a lone seed
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,7 +47,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Trust and distrust of each host after `ROUNDS` steps from `seeds` (host, trust, distrust)."""
+    """Trust and distrust of each host, spread from `seeds` (host, trust, distrust) until no host
+    has `LEAST` or more to pass on."""
     out = links.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("degree"))
     into = links.groupBy(F.col("target").alias("host")).agg(F.count("*").alias("degree"))
     forward = links.join(out, links.source == out.host).select(
@@ -59,20 +60,22 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     edges = saved(forward.unionByName(backward))
     start = seeds.select("host", (F.col("trust") * (1 - DAMPING)).alias("trust"),
                          (F.col("distrust") * (1 - DAMPING)).alias("distrust"))
-    ranks = start
     if edges.isEmpty():
-        return ranks
-    for step in range(ROUNDS):
-        moved = edges.join(ranks, edges["from"] == ranks.host).select(
+        return start
+    ranks, moving = start, saved(start)
+    while not moving.isEmpty():
+        moved = edges.join(moving, edges["from"] == moving.host).select(
             F.col("to").alias("host"), (DAMPING * F.col("trust") * F.col("trust_share")).alias("trust"),
             (DAMPING * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
-        ranks = start.unionByName(moved).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 4 == 3:
-            ranks = saved(ranks)
+        moving = saved(_summed(moved).where(F.greatest("trust", "distrust") >= LEAST))
+        ranks = saved(_summed(ranks.unionByName(moving)))
     return ranks
 
 
+def _summed(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+
+
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """Allow or block every row of `pages` (page_id, url, html).
 

@@ -200,3 +200,11 @@ def test_trust_spreads_over_links(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: ("com/", "allow"), 2: (None, "allow"), 3: (None, "block"), 4: ("net/es/", "block"), 5: (None, "allow"),
                    6: ("www.example.com/en/", "allow"), 7: ("example.com/en/", "block")}
+
+
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    link = '<a href="//h{}.org/">x</a>'
+    rows = [(k, f"https://h{k}.org/", link.format(k + 1)) for k in range(13)]
+    rows += [(13, "https://h13.org/", '<a href="https://bad.net/">x</a>'), (14, "http://bad.net/fr/", None), (15, "http://apart.org", "")]
+    got = {r.page_id: r.verdict for r in host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "block" for k in range(15)} | {15: "allow"}
