@@ -2,6 +2,8 @@
 no window that gathers a whole table, broadcasts only of bounded inputs."""
 
 from sweepkit.jobs import findings, passes, reports
+from sweepkit.operators import dedup, integrity
+from sweepkit.sources.site import load_site
 
 
 def plan(df) -> str:
@@ -25,7 +27,8 @@ def test_rule_plans_stay_in_the_jvm(spark, sf_dirs):
 
 
 def test_dedup_uses_no_window_and_no_table_shuffle(spark, sf_dirs):
-    p = plan(findings.duplicated_postmeta(spark, sf_dirs["sf0.001"]))
+    site = load_site(spark, sf_dirs["sf0.001"])
+    p = plan(dedup.duplicates(site["postmeta"], ["post_id", "meta_key", "meta_value"], "meta_id"))
     assert "Window" not in p
     # Candidate pairs and exact groups are measured small here, so both are broadcast
     # and the attribute table is read once without an exchange.
@@ -34,7 +37,8 @@ def test_dedup_uses_no_window_and_no_table_shuffle(spark, sf_dirs):
 
 
 def test_orphans_probe_a_broadcast_of_missing_owners(spark, sf_dirs):
-    p = plan(findings.orphan_postmeta(spark, sf_dirs["sf0.001"]))
+    site = load_site(spark, sf_dirs["sf0.001"])
+    p = plan(integrity.orphans(site["postmeta"], site["posts"], "post_id", "ID"))
     assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
 
 

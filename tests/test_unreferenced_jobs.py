@@ -23,10 +23,10 @@ CFG = SweepConfig()
 
 
 def test_term_attribute_rules(spark, site_dir):
-    d = site_dir({"terms": [(1,), (2,)],
+    d = site_dir({"terms": [(1, "one", "one"), (2, "two", "two")],
                   "termmeta": [(1, 1, "k", "v"), (2, 1, "k", "v"), (3, 3, "k", "v"), (4, None, "k", "v"),
                                (5, 3, "k", "v"), (6, 2, "k", None), (7, 2, "k", None)]},
-                 optional=("terms", "termmeta"))
+                 optional=())
     assert sorted(r[0] for r in findings.orphan_termmeta(spark, d).select("meta_id").collect()) == [3, 4, 5]
     assert sorted(r[0] for r in findings.duplicated_termmeta(spark, d).select("meta_id").collect()) == [2, 5, 7]
 
