@@ -1,17 +1,19 @@
 """Groups of near-duplicate documents by the Jaccard similarity of their word shingles.
 
-T-occurrence search: a document similar to another one must occur in at least T of the
-inverted lists of its shingles. As in DivideSkip, the lists are divided: the longest T-1 are
-set aside, a partner must then occur in one of the short lists, and only such partners are
-probed in the long ones. Three things keep the search small without losing a pair:
+A document similar to another one must occur in at least T of the inverted lists of its shingles.
+As in DivideSkip, the lists are divided: the longest T-1 are set aside, and a partner must then
+occur in one of the short lists. What remains of the search is a join on the short lists; the
+partners it finds are compared in full. Four things keep it small without losing a pair:
 
 * Documents with equal shingle sets are one set; only different sets are compared.
 * A set takes part only if enough of its shingles occur in another set at all.
+* A list counts only where the longer lists of both sets are enough to reach T.
 * A parity signature bounds the difference of two sets from below, so most partners are
   turned down before their shingles are compared.
 
 Members of a list are first compared with one pivot each. Groups of near copies collapse to a
-component there, and only pairs that are still in different components are compared after it.
+component there. Sets that stay outside the main component of a list meet a few more of its
+members, and only pairs that are still in different components are compared after it.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ SHINGLE = 5
 PERCENT = 75            # least similarity, in percent
 _WORDS = 8              # 64-bit words of a signature
 _PIVOT_ROUNDS = 2
+_OUTSIDER_PIVOTS = 8
 _FILTER_BITS = 1 << 25
 
 
@@ -124,26 +127,54 @@ def _full_sets(docs: DataFrame, keys: DataFrame, members: DataFrame) -> DataFram
 
 
 def _short_lists(sets: DataFrame) -> DataFrame:
-    """(shingle, key): the inverted lists that are left when each set puts its T-1 longest aside."""
+    """(shingle, key, pos): the inverted lists that are left when each set puts its T-1 longest
+    aside. `pos` is the place of the list among all of the set's, from the shortest on."""
     each = sets.select("key", "n", F.explode("shingles").alias("shingle"))
     lengths = each.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
     short = F.floor(F.col("n") * (100 - PERCENT) / 100) + 1
     shared = (each.join(lengths, "shingle").groupBy("key", "n")
               .agg(F.sort_array(F.collect_list(F.struct("length", "shingle"))).alias("lists")))
     # Lists of length one come first and hold no partner.
-    left = short - (F.col("n") - F.size("lists"))
-    return (shared.where(left > 0).select("key", F.explode(F.slice("lists", F.lit(1), left.cast("int"))).alias("list"))
-            .select("list.shingle", "key"))
+    alone = F.col("n") - F.size("lists")
+    return (shared.where(short > alone)
+            .select("key", alone.alias("alone"), F.posexplode(F.slice("lists", F.lit(1), (short - alone).cast("int"))).alias("at", "list"))
+            .select("list.shingle", "key", (F.col("alone") + F.col("at")).alias("pos")))
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Whether sizes and signatures of two sets leave a similarity of `PERCENT` possible."""
+    """Whether two members of a list can be `PERCENT` similar with this list as the shortest they
+    share: by their sizes, by their signatures, and by the number of longer lists each is in."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     differ = reduce(add, (F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(_WORDS)))
-    return ((100 * n >= PERCENT * m) & (100 * m >= PERCENT * n)
+    left = F.least(n - F.col(f"{a}.pos"), m - F.col(f"{b}.pos"))
+    return ((100 * n >= PERCENT * m) & (100 * m >= PERCENT * n) & (left * (100 + PERCENT) >= PERCENT * (n + m))
             & (differ * (100 + PERCENT) <= (100 - PERCENT) * (n + m)))
 
 
+def _candidates(some: DataFrame, others: DataFrame, differ: str) -> DataFrame:
+    """Pairs (a, b) of keys that meet in a list, may match and have different values of `differ`."""
+    return (some.alias("l").join(others.alias("r"), "shingle")
+            .where((F.col(f"l.{differ}") != F.col(f"r.{differ}")) & _may_match("l", "r"))
+            .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")).distinct())
+
+
+def _pivots(lists: DataFrame, *seeds: Column) -> DataFrame:
+    """For each list and seed the member with the lowest hash."""
+    member = F.struct(*[c for c in lists.columns if c != "shingle"])
+    found = lists.groupBy("shingle").agg(F.array(*[F.min_by(member, F.xxhash64("key", seed)) for seed in seeds]).alias("p"))
+    return found.select("shingle", F.explode(F.array_distinct("p")).alias("p")).select("shingle", "p.*")
+
+
+def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose members are in several components, with each member's `root` and the
+    list's `main` component, the one with the most members."""
+    lists = (lists.join(connected(links).withColumnRenamed("node", "key"), "key", "left")
+             .withColumn("root", F.coalesce("root", "key")))
+    main = (lists.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
+            .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots")))
+    return saved(lists.join(main.where("roots > 1").drop("roots"), "shingle"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared in full."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
@@ -155,27 +186,19 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect the same sets as all pairs of similar sets do."""
-    marks = sets.drop("shingles")
-    lists = saved(_short_lists(sets).join(marks, "key").repartition("shingle"))
+    lists = saved(_short_lists(sets).join(sets.drop("shingles"), "key").repartition("shingle"))
     links = None
     for step in range(_PIVOT_ROUNDS):
-        pivots = lists.groupBy("shingle").agg(F.min_by(F.struct("key", "n", *[f"s{k}" for k in range(_WORDS)]),
-                                                       F.xxhash64("key", F.lit(step))).alias("p"))
-        pivots = pivots.select("shingle", "p.*")
-        pairs = (lists.alias("l").join(pivots.alias("r"), "shingle").where((F.col("l.key") != F.col("r.key")) & _may_match("l", "r"))
-                 .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")).distinct())
-        found = _verified(pairs, sets)
+        found = _verified(_candidates(lists, _pivots(lists, F.lit(step)), "key"), sets)
         links = saved(found if links is None else links.unionByName(found).distinct())
-    roots = connected(links)
-    lists = (lists.join(roots.withColumnRenamed("node", "key"), "key", "left")
-             .withColumn("root", F.coalesce("root", "key")))
-    main = lists.groupBy("shingle").agg(F.min("root").alias("main"), F.max("root").alias("last")).where("main != last")
-    lists = saved(lists.join(main.drop("last"), "shingle"))
+    mixed = _mixed_lists(lists, links)
+    # The lists of one outsider differ in their pivots, so it meets many members of the component.
+    seeds = [F.xxhash64("shingle", F.lit(k)) for k in range(_OUTSIDER_PIVOTS)]
+    pairs = _candidates(mixed.where("root != main"), _pivots(mixed.where("root = main"), *seeds), "root")
+    links = saved(links.unionByName(_verified(pairs, sets)).distinct())
+    mixed = _mixed_lists(lists, links)
     # Of two sets in different components, at least one is outside the list's main component.
-    pairs = (lists.where("root != main").alias("l").join(lists.alias("r"), "shingle")
-             .where((F.col("l.root") != F.col("r.root")) & _may_match("l", "r"))
-             .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")).distinct())
-    return links.unionByName(_verified(pairs, sets))
+    return links.unionByName(_verified(_candidates(mixed.where("root != main"), mixed, "root"), sets))
 
 
 def _with_least(docs: DataFrame, row: Column | None, least: Column) -> DataFrame:
