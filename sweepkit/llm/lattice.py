@@ -7,7 +7,7 @@ and out of it to the right. Max-plus products of these matrices are associative;
 them fixes the state at every boundary, and each chunk then traces back its own pieces.
 
 Pieces never join a blank to the word before it, so the path can be cut there, and equal words
-are searched once.
+are searched once, the new ones of a batch together.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ CHUNK = 1 << 16
 _CACHE_UNITS = 300_000
 _BLANK, _LITERAL = "▁", "\ud800"      # pieces write a blank as U+2581; a literal one is set apart
 _NEVER = -np.inf
+_SHORT, _TOGETHER = 32, 1 << 15       # characters of a unit, and units, that are searched together
+_BASE = np.uint64(0x9E3779B97F4A7C15)  # of the hash of a piece; any large odd number works
 
 
 class Lattice:
@@ -51,6 +53,58 @@ class Lattice:
         assert not any(re.search(f"[^{_BLANK}]{_BLANK}|.\n|\n.", piece) for piece in self.ids)
         self.units = re.compile(f"{_BLANK}*[^{_BLANK}\n]+|{_BLANK}+|\n")
         self.known: dict[str, tuple[float, bytes]] = {}
+        assert all(char in self.ids for piece in self.ids for char in piece)
+        hashes = np.zeros(len(plain), np.uint64)
+        codes = _codes(list(self.ids), self.reach)
+        lengths = np.fromiter(map(len, self.ids), np.int64)
+        for place in range(self.reach):
+            hashes = np.where(place < lengths, hashes * _BASE + codes[place], hashes)
+        order = np.argsort(hashes)
+        self.hashes, self.hashed_ids = hashes[order], np.fromiter(self.ids.values(), np.int32)[order]
+        self.hashed_weights = np.fromiter(self.weight.values(), np.float64)[order]
+
+    def learn(self, texts: list[str]) -> None:
+        """Search the units of `texts` that aren't known yet, many at a time."""
+        units = {unit for text in texts for unit in self.units.findall(text) if len(unit) <= _SHORT}
+        new = units - self.known.keys()
+        if len(self.known) + len(new) > _CACHE_UNITS:
+            self.known.clear()
+            new = units
+        by_length = sorted(new, key=len, reverse=True)[:_CACHE_UNITS]
+        for at in range(0, len(by_length), _TOGETHER):
+            self._search_together(by_length[at:at + _TOGETHER])
+
+    def _search_together(self, units: list[str]) -> None:
+        """`search` and `trace` of whole units, the longest first. All units take each step at
+        once; those with a character outside the vocabulary reach no end and stay unknown."""
+        lengths = np.fromiter(map(len, units), np.int64)
+        longest, every = int(lengths[0]), np.arange(len(units))
+        codes = _codes(units, longest)
+        reaching = [int(np.searchsorted(-lengths, -size, side="right")) for size in range(longest + 1)]
+        best = np.full((longest + 1, len(units)), _NEVER)
+        best[0] = 0.0
+        taken, ids = np.zeros(best.shape, np.int64), np.zeros(best.shape, np.int32)
+        for i in range(longest):
+            hashes = np.zeros(len(units), np.uint64)
+            for j in range(i + 1, min(i + self.reach, longest) + 1):
+                hashes = hashes[:reaching[j]] * _BASE + codes[j - 1, :reaching[j]]
+                found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+                hit = np.flatnonzero(self.hashes[found] == hashes)
+                found = found[hit]
+                total = best[i, hit] + self.hashed_weights[found]
+                better = total > best[j, hit]
+                hit, found = hit[better], found[better]
+                best[j, hit], taken[j, hit], ids[j, hit] = total[better], j - i, self.hashed_ids[found]
+        scores = best[lengths, every]
+        path = np.zeros((len(units), longest), np.int32)
+        first, place = np.full(len(units), longest), np.where(scores == _NEVER, 0, lengths)
+        while len(open_ := np.flatnonzero(place)):
+            first[open_] -= 1
+            path[open_, first[open_]] = ids[place[open_], open_]
+            place[open_] -= taken[place[open_], open_]
+        for unit, score, row, start in zip(units, scores.tolist(), path, first.tolist()):
+            if score != _NEVER:
+                self.known[unit] = score, row[start:].tobytes()
 
     def search(self, text: str, entry: int, size: int) -> tuple[list[float], list[int]]:
         """Best sum up to each position from `entry` on, over pieces that begin before `size`,
@@ -134,6 +188,12 @@ def _lattice(path: str) -> Lattice:
     return Lattice(path)
 
 
+def _codes(texts: list[str], width: int) -> np.ndarray:
+    """Code points by place (rows) and text (columns); 0 beyond a text's end."""
+    padded = "".join(text.ljust(width, "\0") for text in texts).encode("utf-32-le", "surrogatepass")
+    return np.ascontiguousarray(np.frombuffer(padded, np.uint32).reshape(-1, width).T).astype(np.uint64)
+
+
 def _as_bytes(char: str) -> bytes:
     return _BLANK.encode() if char == _LITERAL else char.encode()
 
@@ -189,6 +249,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFra
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [_to_pieces(t.as_py()) for t in part["text"]]
+                lattice.learn([t for t in texts if t])
                 yield rows(lattice, ((d, None, 0, t, len(t or ""), 0, 0) for d, t in zip(part["doc_id"].to_pylist(), texts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
