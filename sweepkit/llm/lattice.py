@@ -31,6 +31,7 @@ _BLANK, _LITERAL = "▁", "\ud800"      # pieces write a blank as U+2581; a lite
 _NEVER = -np.inf
 _SHORT, _TOGETHER = 32, 1 << 15       # characters of a unit, and units, that are searched together
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # of the hash of a piece; any large odd number works
+_DROPPED = 42                          # bits of a hash that the first look leaves out
 
 
 class Lattice:
@@ -62,6 +63,8 @@ class Lattice:
         order = np.argsort(hashes)
         self.hashes, self.hashed_ids = hashes[order], np.fromiter(self.ids.values(), np.int32)[order]
         self.hashed_weights = np.fromiter(self.weight.values(), np.float64)[order]
+        self.begun = np.zeros(1 << (64 - _DROPPED), bool)       # by the first bits of the hashes
+        self.begun[hashes >> np.uint64(_DROPPED)] = True
 
     def learn(self, texts: list[str]) -> None:
         """Search the units of `texts` that aren't known yet, many at a time."""
@@ -88,9 +91,10 @@ class Lattice:
             hashes = np.zeros(len(units), np.uint64)
             for j in range(i + 1, min(i + self.reach, longest) + 1):
                 hashes = hashes[:reaching[j]] * _BASE + codes[j - 1, :reaching[j]]
-                found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                hit = np.flatnonzero(self.hashes[found] == hashes)
-                found = found[hit]
+                hit = np.flatnonzero(self.begun[hashes >> np.uint64(_DROPPED)])
+                found = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
+                equal = self.hashes[found] == hashes[hit]
+                hit, found = hit[equal], found[equal]
                 total = best[i, hit] + self.hashed_weights[found]
                 better = total > best[j, hit]
                 hit, found = hit[better], found[better]
@@ -164,8 +168,14 @@ class Lattice:
     def encode(self, text: str, size: int, entry: int = 0, leave: int = 0) -> tuple[float, bytes]:
         """Sum and ids of the best path from `entry` to `size + leave`."""
         if entry == 0 and leave == 0 and size == len(text):
-            found = [self.unit(u) for u in self.units.findall(text)]
-            return sum(score for score, _ in found), b"".join(ids for _, ids in found)
+            units = self.units.findall(text)
+            if not units:
+                return 0, b""
+            try:
+                scores, ids = zip(*map(self.known.__getitem__, units))
+            except KeyError:
+                scores, ids = zip(*map(self.unit, units))
+            return sum(scores), b"".join(ids)
         cuts = self._cuts(text, size)
         if not cuts or entry > cuts[0]:
             best, back = self.search(text, entry, size)
