@@ -36,7 +36,8 @@ def run_log_totals(spark: SparkSession, log_path: str, totals_path: str, checkpo
     totals = daily_totals(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(totals_path)
+        # One file, but not one task for the state of all partitions.
+        batch.repartition(1).write.mode("overwrite").parquet(totals_path)
 
     w = totals.writeStream.outputMode("complete").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
