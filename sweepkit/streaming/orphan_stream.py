@@ -1,7 +1,7 @@
 """Flag orphan attribute rows as they arrive, against a snapshot of their parents.
 
 A stream-static left anti join: each micro-batch of attribute rows is matched against
-the parent keys (a static table, re-read per batch by Spark's planner). Flagged rows
+the parent keys, which are written once when the stream starts. Flagged rows
 are appended to a Parquet sink whose commit log, together with the query checkpoint,
 emits each input row exactly once across restarts.
 """
@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepkit.operators.sizing import measure
 from sweepkit.sources.schemas import struct_type
 from sweepkit.streaming.sources import read_table_stream
 
 
 def flag_orphans(stream: DataFrame, parents: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    pk = parents.select(F.col(parent_key).alias("__pk"))
+    """Rows of `stream` whose `child_key` is no `parent_key`.
+
+    Beyond the bounds of a broadcast each task hashes its share of the parent keys and lets the
+    attribute rows pass by. Streams have no skew handling, so a sort would gather all rows of an
+    owner with many attributes in one task's memory.
+    """
+    pk, small = measure(parents.select(F.col(parent_key).alias("__pk")).distinct())
+    pk = F.broadcast(pk) if small else pk.hint("shuffle_hash")
     return stream.join(pk, stream[child_key] == pk["__pk"], "left_anti")
 
 
