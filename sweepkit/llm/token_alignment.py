@@ -118,7 +118,7 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(i, length) + within, np.repeat(j, length) + within
 
 
-def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str, digests: bool = False) -> DataFrame:
     """Align the tokens of every text of `docs` (doc_id, text) under a byte-level `tokenizers`
     file (A) and a SentencePiece file (B), which puts a blank before the text; A gets it as well.
 
@@ -126,6 +126,9 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
     group, in order. Null and empty texts have no tokens; nor have texts that B does not give
     back byte for byte, such as those with the character that it writes for a blank. Strings of
     special tokens are plain text. Repeated rows each get their row.
+
+    With `digests` the result is that of `with_digests`. The arrays, several times as large as the
+    texts, then never leave the process that made them.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _both_tokenizers(byte_tokenizer, piece_model)
@@ -143,6 +146,8 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
                     found[name].append(values.astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(_lists, found.values())], ["doc_id", *_ARRAYS])
 
+    if digests:
+        return docs.select("doc_id", "text").mapInArrow(lambda batches: _digest(align(batches)), _DIGESTS)
     return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, " + ", ".join(f"{name} array<int>" for name in _ARRAYS))
 
 
@@ -159,30 +164,34 @@ def _written(bits: int) -> np.ndarray:
     return rows.view(np.uint8).reshape(len(rows), -1)
 
 
+_DIGESTS = "doc_id long, n_a long, n_b long, n_groups long, links array<long>, groups_sha256 string"
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums, links = [], []
+        for row in zip(*(batch[name] for name in _ARRAYS)):
+            a_ids, b_ids, a_counts, b_counts = (x.values.to_numpy().astype(np.int64) for x in row)
+            a_last, b_last = np.cumsum(a_counts) - 1, np.cumsum(b_counts) - 1
+            links.append((a_ids[a_last] << 32) + b_ids[b_last])
+            a_codes, b_codes = a_ids << 2, b_ids << 2
+            a_codes[a_last] += 1
+            b_codes[b_last] += 2
+            codes = np.empty(len(a_ids) + len(b_ids), np.int64)
+            codes[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_counts, a_counts)] = a_codes
+            codes[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_counts)] = b_codes
+            text = _written(int(codes.max(initial=1)).bit_length())[codes]
+            sums.append(hashlib.sha256(text[text > 0][:-1].tobytes()).hexdigest() if len(codes) else "")
+        numbers = [pa.compute.list_value_length(batch[name]).cast(pa.int64()) for name in _ARRAYS[:3]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *numbers, _lists(links).cast(pa.list_(pa.int64())), pa.array(sums, pa.string())],
+                                         ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"])
+
+
 def with_digests(aligned: DataFrame) -> DataFrame:
     """Put in the place of the arrays of `align_documents`: n_a, n_b and n_groups, their numbers;
     links, the last ids of each group as a * 2^32 + b; and groups_sha256, of the ids of all groups
     written as in 'a1,a2|b1;a3|b2,b3', or '' where there are none."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums, links = [], []
-            for row in zip(*(batch[name] for name in _ARRAYS)):
-                a_ids, b_ids, a_counts, b_counts = (x.values.to_numpy().astype(np.int64) for x in row)
-                a_last, b_last = np.cumsum(a_counts) - 1, np.cumsum(b_counts) - 1
-                links.append((a_ids[a_last] << 32) + b_ids[b_last])
-                a_codes, b_codes = a_ids << 2, b_ids << 2
-                a_codes[a_last] += 1
-                b_codes[b_last] += 2
-                codes = np.empty(len(a_ids) + len(b_ids), np.int64)
-                codes[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_counts, a_counts)] = a_codes
-                codes[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_counts)] = b_codes
-                text = _written(int(codes.max(initial=1)).bit_length())[codes]
-                sums.append(hashlib.sha256(text[text > 0][:-1].tobytes()).hexdigest() if len(codes) else "")
-            numbers = [pa.compute.list_value_length(batch[name]).cast(pa.int64()) for name in _ARRAYS[:3]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *numbers, _lists(links).cast(pa.list_(pa.int64())), pa.array(sums, pa.string())],
-                                             ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"])
-
-    return aligned.mapInArrow(digest, "doc_id long, n_a long, n_b long, n_groups long, links array<long>, groups_sha256 string")
+    return aligned.mapInArrow(_digest, _DIGESTS)
 
 
 def link_counts(links: DataFrame) -> DataFrame:
@@ -212,11 +221,11 @@ def document_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | No
     """Align the tokens of all `documents` between a byte-level and a SentencePiece vocabulary."""
     files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     aligned = align_documents(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
-                              os.path.join(files, "piece_bpe_32k.model"))
+                              os.path.join(files, "piece_bpe_32k.model"), digests=True)
     name, before = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set(name, str(_BATCH_ROWS))          # a row of ids is several times as wide as its text
     try:
-        rated = rate_links(with_digests(aligned))
+        rated = rate_links(aligned)
     finally:
         spark.conf.set(name, before)
     return rated.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

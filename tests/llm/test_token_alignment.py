@@ -64,6 +64,13 @@ def test_alignment_matches_a_plain_comparison(spark):
         assert got[k].n_best == sum(counts[p] == most[p[1]] for p in links)
 
 
+def test_digests_are_made_where_the_tokens_are(spark):
+    docs = spark.createDataFrame(list(enumerate(made_texts()[:-1])), "doc_id long, text string")
+    direct = alignment.align_documents(docs, A, B, digests=True)
+    assert direct._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted(direct.collect()) == sorted(alignment.with_digests(alignment.align_documents(docs, A, B)).collect())
+
+
 def test_long_texts_give_back_their_ids(spark):
     text = made_texts()[-1]
     row = alignment.align_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), A, B).first()
