@@ -1,9 +1,8 @@
 """Referential integrity: rows whose parent is gone, and what follows from removals.
 
 All lookups are equi-joins written as semi or anti joins (an outer join plus a NULL
-test stays an outer join in Catalyst). Spark picks the physical join: a shuffled
-sort-merge join for two large tables, a broadcast hash join when AQE measures one
-side as small at run time. AQE's skew handling splits hot owners (a page carrying a
+test stays an outer join in Catalyst). A side is broadcast only when it was measured
+small; of two large ones, each task hashes its share of the keys. AQE's skew handling splits hot owners (a page carrying a
 tenth of all attributes) across tasks.
 """
 
@@ -28,10 +27,11 @@ def missing_parent_keys(child: DataFrame, parent: DataFrame, child_key: str,
 
     The child's keys are deduplicated map-side first, so an owner holding a third of all
     rows becomes one row per task before anything is shuffled; only distinct keys meet
-    the parent table.
+    the parent table. The parent keys are shuffled, never broadcast: a column of ids is small in
+    its files and many times as large in memory.
     """
     owners = child.select(F.col(f"`{child_key}`").alias("__mk")).where(F.col("__mk").isNotNull()).distinct()
-    pk = parent.select(F.col(f"`{parent_key}`").alias(_PK))
+    pk = parent.select(F.col(f"`{parent_key}`").alias(_PK)).hint("shuffle_hash")
     return owners.join(pk, owners["__mk"] == pk[_PK], "left_anti")
 
 
@@ -82,7 +82,7 @@ def with_member_flag(df: DataFrame, keys: DataFrame, cols: Sequence[str], key_co
     so `df` is probed where it lies. NULL never matches.
     """
     k = keys.select(*[F.col(f"`{c}`").alias(f"__k{i}") for i, c in enumerate(key_cols)]).distinct()
-    k = measured_side(k, row_bytes=F.lit(8 * len(key_cols) + 8)).withColumn("__member", F.lit(True))
+    k = measured_side(k).withColumn("__member", F.lit(True))
     cond = None
     for i, c in enumerate(cols):
         e = df[f"`{c}`"] == k[f"__k{i}"]
