@@ -32,18 +32,20 @@ def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
     return [keys.get(c, c) if keys else c for c in by]
 
 
-def _candidates(df: DataFrame, gcols: list[str], eligible: Column | None) -> DataFrame:
-    """`df` with boolean __cand: eligible rows whose (owner, hash) pair repeats."""
+def _candidates(df: DataFrame, gcols: list[str], eligible: Column | None) -> tuple[DataFrame, bool]:
+    """`df` with boolean __cand: eligible rows whose (owner, hash) pair repeats; and whether
+    the repeated pairs are few enough to find them without moving `df`."""
     owner, wide = gcols[0], gcols[1:]
     el = eligible if eligible is not None else F.lit(True)
     h = F.xxhash64(*[F.col(c) for c in wide]) if wide else F.lit(0).cast("bigint")
     hashed = df.withColumn("__h", h).withColumn("__el", el)
     pairs = (hashed.where(F.col("__el")).groupBy(F.col(owner).alias("__co"), F.col("__h").alias("__ch"))
              .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
-    pairs = measured_side(pairs).withColumn("__hit_pair", F.lit(True))
+    pairs, few = measure(pairs)
+    pairs = (F.broadcast(pairs) if few else pairs.hint("shuffle_hash")).withColumn("__hit_pair", F.lit(True))
     j = hashed.join(pairs, hashed[owner].eqNullSafe(pairs["__co"]) & (hashed["__h"] == pairs["__ch"]), "left")
     return j.withColumn("__cand", F.col("__el") & F.coalesce(F.col("__hit_pair"), F.lit(False))) \
-        .drop("__co", "__ch", "__hit_pair", "__el")
+        .drop("__co", "__ch", "__hit_pair", "__el"), few
 
 
 def _exact_groups(rows: DataFrame, gcols: list[str], id_col: str) -> DataFrame:
@@ -60,7 +62,7 @@ def duplicate_groups(df: DataFrame, by: Sequence[str], id_col: str,
     (folded comparison); the derived columns must already exist on `df`.
     """
     gcols = _gcols(by, keys)
-    cand = _candidates(df.select(*dict.fromkeys(gcols + [id_col])), gcols, None)
+    cand, _ = _candidates(df.select(*dict.fromkeys(gcols + [id_col])), gcols, None)
     return _exact_groups(cand.where(F.col("__cand")), gcols, id_col)
 
 
@@ -76,13 +78,13 @@ def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
     the other rows pass by on a separate branch.
     """
     gcols = _gcols(by, keys)
-    flagged = _candidates(df, gcols, eligible)
+    flagged, few = _candidates(df, gcols, eligible)
     cand = flagged.where(F.col("__cand"))
+    if not few:         # finding them took a shuffle of the whole table
+        cand = hold(cand)
     g = _exact_groups(cand, gcols, id_col)
     g = g.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(gcols)], "kept_id")
-    width = sum([F.coalesce(F.octet_length(F.col(f"__g{i}").cast("string")), F.lit(0))
-                 for i in range(1, len(gcols))], F.lit(24))
-    g, small = measure(g, row_bytes=width)
+    g, small = measure(g)
     drop = [f"__g{i}" for i in range(len(gcols))]
     if small:
         cond = F.col("__cand")
@@ -93,7 +95,7 @@ def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
     for i, c in enumerate(gcols):
         e = cand[c].eqNullSafe(g[f"__g{i}"])
         cond = e if cond is None else cond & e
-    marked = cand.join(g, cond, "left").drop(*drop)
+    marked = cand.join(g.hint("shuffle_hash"), cond, "left").drop(*drop)
     rest = flagged.where(~F.col("__cand")).withColumn("kept_id", F.lit(None).cast(df.schema[id_col].dataType))
     return marked.unionByName(rest).drop("__h", "__cand")
 
@@ -129,7 +131,7 @@ def folded_duplicates(df: DataFrame, owner: str, id_col: str, folded: Sequence[s
                        *[F.col(c).isNull().alias(f"__n{i}") for i, c in enumerate(folded)])
     narrow = hold(narrow)
     keycols = ["__o", "__h"] + [f"__n{i}" for i in range(len(folded))]
-    pairs = narrow.groupBy(*keycols).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") > 1)
+    pairs = narrow.groupBy(*keycols).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") > 1).hint("shuffle_hash")
     ids = narrow.join(pairs, [narrow[c].eqNullSafe(pairs[c]) for c in keycols], "left_semi") \
         .select(F.col("__id").alias("__cid")).distinct()
     ids = measured_side(ids)

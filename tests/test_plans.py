@@ -2,8 +2,10 @@
 no window that gathers a whole table, broadcasts only of bounded inputs."""
 
 from sweepkit.jobs import findings, passes, reports
-from sweepkit.operators import dedup, integrity
+from sweepkit.operators import dedup, integrity, sizing
 from sweepkit.sources.site import load_site
+from sweepkit.streaming import orphan_stream
+from sweepkit.streaming.log_totals import run_log_totals
 
 
 def plan(df) -> str:
@@ -45,3 +47,38 @@ def test_orphans_probe_a_broadcast_of_missing_owners(spark, sf_dirs):
 def test_scan_reads_only_needed_columns(spark, sf_dirs):
     p = plan(reports.revisions(spark, sf_dirs["sf0.001"]))
     assert "ReadSchema: struct<post_type:string>" in p
+
+
+def test_only_what_is_measured_small_is_broadcast(spark, sf_dirs):
+    site = load_site(spark, sf_dirs["sf0.001"])
+    missing = plan(integrity.missing_parent_keys(site["postmeta"], site["posts"], "post_id", "ID"))
+    large = sizing.measured_side(site["posts"].select("ID"), max_rows=1)
+    joined = plan(site["postmeta"].join(large, site["postmeta"]["post_id"] == large["ID"], "left"))
+    for p in (missing, joined):
+        assert "ShuffledHashJoin" in p and "Broadcast" not in p
+
+
+def test_broadcasts_of_a_job_fit_a_small_driver(spark):
+    @sizing.reporting
+    def job():
+        ids = spark.range(300_000)
+        return spark.createDataFrame([(sizing.measure(ids)[1],) for _ in range(3)], "small boolean")
+    # A row of ids takes about 64 bytes in memory, so only one side of 19 MB fits 32 MiB.
+    assert [r.small for r in job().collect()] == [True, False, False]
+
+
+def test_orphan_stream_sorts_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(orphan_stream, "measure", lambda df: (df, False))
+    rows = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None)], "meta_id long, post_id long")
+    flagged = orphan_stream.flag_orphans(rows, spark.createDataFrame([(7,), (7,)], "ID long"), "post_id", "ID")
+    p = plan(flagged)
+    assert "ShuffledHashJoin" in p and "Sort" not in p
+    assert sorted(r.meta_id for r in flagged.collect()) == [3, 4]
+
+
+def test_log_totals_spread_their_state(spark, sf_dirs, tmp_path):
+    q = run_log_totals(spark, f"{sf_dirs['sf0.001']}/cleanup_log.parquet", str(tmp_path / "totals"), str(tmp_path / "progress"))
+    q.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
