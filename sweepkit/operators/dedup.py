@@ -5,11 +5,10 @@ Groups compare exactly with NULL equal to NULL. The survivor is always the lowes
 
 Plan, built so that wide values are never shuffled for the whole table:
 
-1. A narrow pass shuffles only (owner, 64-bit hash of the other group columns, 1) and
-   counts per (owner, hash) with map-side combining, so a hot group (one owner's
-   repeated value making up a third of the table) collapses to one row per task.
-   (owner, hash) pairs seen twice or more are the candidates.
-2. The candidate pairs are held and measured; when small they are broadcast,
+1. A narrow pass shuffles only a 64-bit hash of the group columns and counts per hash with
+   map-side combining, so a hot group (one owner's repeated value making up a third of
+   the table) collapses to one row per task. Hashes seen twice or more are the candidates.
+2. The candidate hashes are held and measured; when small they are broadcast,
    so every row learns whether it is a candidate without moving.
 3. Only candidate rows are grouped exactly on (owner, key, value), null-safe, for the
    lowest id and group size, and joined back. A hash collision only adds a candidate;
@@ -25,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import hold, measure, measured_side
+from sweepkit.operators.sizing import hold, hold_table, measure, measured_side, row_size
 
 
 def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
@@ -33,19 +32,17 @@ def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
 
 
 def _candidates(df: DataFrame, gcols: list[str], eligible: Column | None) -> tuple[DataFrame, bool]:
-    """`df` with boolean __cand: eligible rows whose (owner, hash) pair repeats; and whether
-    the repeated pairs are few enough to find them without moving `df`."""
-    owner, wide = gcols[0], gcols[1:]
+    """`df` with boolean __cand: eligible rows whose hash repeats; and whether the repeated
+    hashes are few enough to find them without moving `df`."""
     el = eligible if eligible is not None else F.lit(True)
-    h = F.xxhash64(*[F.col(c) for c in wide]) if wide else F.lit(0).cast("bigint")
-    hashed = df.withColumn("__h", h).withColumn("__el", el)
-    pairs = (hashed.where(F.col("__el")).groupBy(F.col(owner).alias("__co"), F.col("__h").alias("__ch"))
-             .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
-    pairs, few = measure(pairs)
-    pairs = (F.broadcast(pairs) if few else pairs.hint("shuffle_hash")).withColumn("__hit_pair", F.lit(True))
-    j = hashed.join(pairs, hashed[owner].eqNullSafe(pairs["__co"]) & (hashed["__h"] == pairs["__ch"]), "left")
-    return j.withColumn("__cand", F.col("__el") & F.coalesce(F.col("__hit_pair"), F.lit(False))) \
-        .drop("__co", "__ch", "__hit_pair", "__el"), few
+    hashed = df.withColumn("__h", F.xxhash64(*[F.col(c) for c in gcols])).withColumn("__el", el)
+    repeated = (hashed.where(F.col("__el")).groupBy(F.col("__h").alias("__ch"))
+                .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
+    repeated, few = measure(repeated)
+    repeated = (F.broadcast(repeated) if few else repeated.hint("shuffle_hash")).withColumn("__repeats", F.lit(True))
+    j = hashed.join(repeated, hashed["__h"] == repeated["__ch"], "left")
+    return j.withColumn("__cand", F.col("__el") & F.coalesce(F.col("__repeats"), F.lit(False))) \
+        .drop("__ch", "__repeats", "__el"), few
 
 
 def _exact_groups(rows: DataFrame, gcols: list[str], id_col: str) -> DataFrame:
@@ -79,12 +76,15 @@ def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
     """
     gcols = _gcols(by, keys)
     flagged, few = _candidates(df, gcols, eligible)
-    cand = flagged.where(F.col("__cand"))
-    if not few:         # finding them took a shuffle of the whole table
-        cand = hold(cand)
+    if few:
+        cand = flagged.where(F.col("__cand"))
+    else:               # finding them takes a shuffle of the whole table
+        kept = hold_table(flagged)
+        cand = kept.where(F.col("__cand")) if kept is not flagged else hold(flagged.where(F.col("__cand")))
+        flagged = kept
     g = _exact_groups(cand, gcols, id_col)
     g = g.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(gcols)], "kept_id")
-    g, small = measure(g)
+    g, small = measure(g, row_size(g, n_keys=len(gcols)))
     drop = [f"__g{i}" for i in range(len(gcols))]
     if small:
         cond = F.col("__cand")

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import hold, measured_side
+from sweepkit.operators.sizing import hold, measured_side, row_size
 from sweepkit.sources.snapshots import shared_root
 
 _PK = "__parent_key"
@@ -82,7 +82,7 @@ def with_member_flag(df: DataFrame, keys: DataFrame, cols: Sequence[str], key_co
     so `df` is probed where it lies. NULL never matches.
     """
     k = keys.select(*[F.col(f"`{c}`").alias(f"__k{i}") for i, c in enumerate(key_cols)]).distinct()
-    k = measured_side(k).withColumn("__member", F.lit(True))
+    k = measured_side(k, row_size(k, len(cols))).withColumn("__member", F.lit(True))
     cond = None
     for i, c in enumerate(cols):
         e = df[f"`{c}`"] == k[f"__k{i}"]

@@ -21,6 +21,7 @@ from sweepkit.config import SweepConfig
 from sweepkit.operators import integrity
 from sweepkit.functions.rows import literal_rows
 from sweepkit.operators.audit import append_audit
+from sweepkit.operators.sizing import hold
 from sweepkit.plans.rules import HIT, RULES, Tables, apply_capped, run_rules, weekly_rule_names
 from sweepkit.sources.schemas import TABLE_KEYS
 from sweepkit.sources.site import Site
@@ -299,7 +300,7 @@ def _without(df: DataFrame, removed: DataFrame | None, table: str) -> DataFrame:
         return df
     by = [*TABLE_KEYS[table], ROW]
     columns = [c for c in df.columns if c != REMOVED_BY]
-    return integrity.with_member_flag(_with_row(df, columns), removed, by, by, "__gone").where(~F.col("__gone")).select(df.columns)
+    return _with_row(df, columns).join(removed.select(by).hint("shuffle_hash"), by, "left_anti").select(df.columns)
 
 
 def run_fixpoint(site: Site, cfg: SweepConfig, run: RunFolder,
@@ -338,25 +339,29 @@ def _rounds(site: Site, cfg: SweepConfig, run: RunFolder) -> dict:
             counts |= found
     rows = [(1, s, r, t, counts.get(r, 0)) for s, r, t in tagged.steps]
     removed, number = dict(delta), 1
+    parents = {p for _, name, _ in tagged.steps for p, _, _ in RULES[name].parents}
     while delta:
         number += 1
-        tables = Tables({t: _without(site[t], removed.get(t), t) for t in WEEKLY_TABLES if site.has(t)})
+        tables = Tables({p: _without(site[p], removed.get(p), p) for p in parents})
         now: dict[str, DataFrame] = {}
         for step, name, t in tagged.steps:
             rule, n = RULES[name], 0
             lookups = [(p, c, k) for p, c, k in rule.parents if p in delta]
             if lookups:
-                df = tables.tagged(t)
+                df = Tables({t: site[t]}).tagged(t)
                 for p, c, k in lookups:
                     df = integrity.with_member_flag(df, delta[p], [c], [k], f"__in_{c}")
                 flags = [f"__in_{c}" for _, c, _ in lookups]
                 near = df.where(F.greatest(*flags) if len(flags) > 1 else F.col(flags[0])).drop(*flags)
+                # Only these few rows meet the keys removed so far, not the whole table.
+                near = hold(_without(_without(near, removed.get(t), t), now.get(t), t))
                 hits = written(f"round{number}/{name}", t, rule.mark(near, tables, cfg).where(F.col(HIT))
                                .withColumn(REMOVED_BY, F.lit(name)))
                 n = hits.count()
                 if n:
                     now[t] = now[t].unionByName(hits) if t in now else hits
-                    tables.set(t, _without(tables.tagged(t), hits, t))
+                    if tables.has(t):
+                        tables.set(t, _without(tables.tagged(t), hits, t))
             rows.append((number, step, name, t, n))
         for t, hits in now.items():
             removed[t] = removed[t].unionByName(hits) if t in removed else hits

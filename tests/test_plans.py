@@ -58,6 +58,14 @@ def test_only_what_is_measured_small_is_broadcast(spark, sf_dirs):
         assert "ShuffledHashJoin" in p and "Broadcast" not in p
 
 
+def test_keys_of_several_columns_count_in_full(spark):
+    # Found by two keys, a row takes four times the memory of a row found by one id.
+    rows = spark.range(200_000).selectExpr("id AS a", "id + 1 AS b")
+    both = plan(integrity.with_member_flag(rows, rows, ["a", "b"], ["a", "b"], "known"))
+    assert "ShuffledHashJoin" in both and "Broadcast" not in both
+    assert "BroadcastHashJoin" in plan(integrity.with_member_flag(rows, rows, ["a"], ["a"], "known"))
+
+
 def test_broadcasts_of_a_job_fit_a_small_driver(spark):
     @sizing.reporting
     def job():
