@@ -38,6 +38,15 @@ def test_dedup_uses_no_window_and_no_table_shuffle(spark, sf_dirs):
     assert "Exchange hashpartitioning" not in p
 
 
+def test_many_repeated_groups_are_found_without_a_broadcast(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 7, "a", "x"), (2, 7, "a", "x"), (3, 8, "a", "x"), (4, None, "b", None), (5, None, "b", None),
+                                  (6, 7, "a", None), (7, 7, None, "a")], "meta_id long, post_id long, meta_key string, meta_value string")
+    monkeypatch.setattr(dedup, "measure", lambda df, row_bytes=None: (df, False))
+    marked = dedup.mark_duplicates(rows, ["post_id", "meta_key", "meta_value"], "meta_id")
+    assert "Broadcast" not in plan(marked)
+    assert {r.meta_id: r.kept_id for r in marked.collect()} == {1: 1, 2: 1, 3: None, 4: 4, 5: 4, 6: None, 7: None}
+
+
 def test_orphans_probe_a_broadcast_of_missing_owners(spark, sf_dirs):
     site = load_site(spark, sf_dirs["sf0.001"])
     p = plan(integrity.orphans(site["postmeta"], site["posts"], "post_id", "ID"))
