@@ -13,6 +13,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def saved(df: DataFrame) -> DataFrame:
     """`df` written to the session's shared checkpoint folder, so that later steps neither
-    compute it again nor lose it with an executor."""
+    compute it again nor lose it with an executor. The shuffle files it was made from are removed
+    at once; otherwise they fill the disks until the driver next collects garbage."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return df.select("*").checkpoint()      # the setting holds for DataFrames made under it
+    finally:
+        conf.set(name, before)

@@ -18,8 +18,7 @@ def connected(links: DataFrame) -> DataFrame:
     the smallest node of its component. Self-links and repeated links do no harm."""
     edges = saved(links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    state = _state(edges)
-    while state[0]:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
         large = (both.join(least, "node").where("root > node")
@@ -28,13 +27,12 @@ def connected(links: DataFrame) -> DataFrame:
         small = (large.join(least, "node").where("root != least")
                  .select(F.col("root").alias("node"), F.col("least").alias("root")))
         edges = saved(small.unionByName(least.withColumnRenamed("least", "root")).distinct())
-        before, state = state, _state(edges)
-        if before == state:
-            break
     roots = edges.select(F.col("root").alias("node"), "root").distinct()
     return edges.unionByName(roots)
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Number of edges and a checksum of them."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root and no root has a root itself."""
+    ends = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) as (id, up, down)")
+    ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or up = 1 and down = 1").count() == 0
