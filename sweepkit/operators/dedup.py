@@ -20,11 +20,13 @@ No window sorts a group in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import hold, hold_table, measure, measured_side, row_size
+from sweepkit.operators.sizing import by_hash, hold, hold_table, measure, measured_side
 
 
 def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
@@ -84,20 +86,16 @@ def mark_duplicates(df: DataFrame, by: Sequence[str], id_col: str,
         flagged = kept
     g = _exact_groups(cand, gcols, id_col)
     g = g.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(gcols)], "kept_id")
-    g, small = measure(g, row_size(g, n_keys=len(gcols)))
-    drop = [f"__g{i}" for i in range(len(gcols))]
+    g, small = measure(by_hash(g, g.columns[:-1]), F.col("__bytes"))
+    own = F.filter("__rows", lambda row: reduce(and_, (F.col(c).eqNullSafe(row[f"__g{i}"]) for i, c in enumerate(gcols))))
+    helpers = ["__hash", "__rows", "__bytes", "__h", "__cand"]
     if small:
-        cond = F.col("__cand")
-        for i, c in enumerate(gcols):
-            cond = cond & flagged[c].eqNullSafe(g[f"__g{i}"])
-        return flagged.join(F.broadcast(g), cond, "left").drop(*drop, "__h", "__cand")
-    cond = None
-    for i, c in enumerate(gcols):
-        e = cand[c].eqNullSafe(g[f"__g{i}"])
-        cond = e if cond is None else cond & e
-    marked = cand.join(g.hint("shuffle_hash"), cond, "left").drop(*drop)
+        marked = flagged.join(F.broadcast(g), F.col("__cand") & (flagged["__h"] == g["__hash"]), "left")
+        return marked.withColumn("kept_id", F.get(own, F.lit(0))["kept_id"]).drop(*helpers)
+    marked = cand.join(g.hint("shuffle_hash"), cand["__h"] == g["__hash"], "left")
+    marked = marked.withColumn("kept_id", F.get(own, F.lit(0))["kept_id"])
     rest = flagged.where(~F.col("__cand")).withColumn("kept_id", F.lit(None).cast(df.schema[id_col].dataType))
-    return marked.unionByName(rest).drop("__h", "__cand")
+    return marked.drop(*helpers).unionByName(rest.drop(*helpers))
 
 
 def duplicates(df: DataFrame, by: Sequence[str], id_col: str) -> DataFrame:

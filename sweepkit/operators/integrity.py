@@ -9,11 +9,14 @@ tenth of all attributes) across tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sweepkit.operators.sizing import hold, measured_side, row_size
+from sweepkit.operators.sizing import by_hash, hold, measured_side, row_size
 from sweepkit.sources.snapshots import shared_root
 
 _PK = "__parent_key"
@@ -35,12 +38,17 @@ def missing_parent_keys(child: DataFrame, parent: DataFrame, child_key: str,
     return owners.join(pk, owners["__mk"] == pk[_PK], "left_anti")
 
 
-def _missing_flags(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
-                   measured: bool) -> DataFrame:
+def _with_missing(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+                  measured: bool) -> DataFrame:
+    """`child` with __missing: true where its key is not NULL and matches no parent key."""
     miss = missing_parent_keys(child, parent, child_key, parent_key)
+    if measured and isinstance(miss.schema["__mk"].dataType, T.StringType):
+        return with_member_flag(child, miss, [child_key], ["__mk"], "__missing")
     if measured:
         miss = measured_side(miss)
-    return miss.withColumn("__missing", F.lit(True))
+    miss = miss.withColumn("__missing", F.lit(True))
+    return child.join(miss, child[f"`{child_key}`"] == miss["__mk"], "left") \
+        .withColumn("__missing", F.coalesce("__missing", F.lit(False))).drop("__mk")
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
@@ -55,9 +63,8 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     are filtered where they lie instead of being shuffled (measured=False leaves the
     choice to the planner).
     """
-    miss = _missing_flags(child, parent, child_key, parent_key, measured)
-    j = child.join(miss, child[f"`{child_key}`"] == miss["__mk"], "left")
-    return j.where(F.col("__missing") | child[f"`{child_key}`"].isNull()).drop("__mk", "__missing")
+    j = _with_missing(child, parent, child_key, parent_key, measured)
+    return j.where(F.col("__missing") | F.col(f"`{child_key}`").isNull()).drop("__missing")
 
 
 def with_parent_flag(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
@@ -67,10 +74,8 @@ def with_parent_flag(child: DataFrame, parent: DataFrame, child_key: str, parent
     Built like `orphans`: only distinct child keys meet the parent, and the (measured)
     set of missing keys is joined back, so each child row appears exactly once.
     """
-    miss = _missing_flags(child, parent, child_key, parent_key, measured)
-    j = child.join(miss, child[f"`{child_key}`"] == miss["__mk"], "left")
-    exists = child[f"`{child_key}`"].isNotNull() & F.col("__missing").isNull()
-    return j.withColumn(flag, exists).drop("__mk", "__missing")
+    j = _with_missing(child, parent, child_key, parent_key, measured)
+    return j.withColumn(flag, F.col(f"`{child_key}`").isNotNull() & ~F.col("__missing")).drop("__missing")
 
 
 def with_member_flag(df: DataFrame, keys: DataFrame, cols: Sequence[str], key_cols: Sequence[str],
@@ -81,15 +86,16 @@ def with_member_flag(df: DataFrame, keys: DataFrame, cols: Sequence[str], key_co
     keys): the distinct keys are materialized and measured, and broadcast when small,
     so `df` is probed where it lies. NULL never matches.
     """
-    k = keys.select(*[F.col(f"`{c}`").alias(f"__k{i}") for i, c in enumerate(key_cols)]).distinct()
-    k = measured_side(k, row_size(k, len(cols))).withColumn("__member", F.lit(True))
-    cond = None
-    for i, c in enumerate(cols):
-        e = df[f"`{c}`"] == k[f"__k{i}"]
-        cond = e if cond is None else cond & e
-    j = df.join(k, cond, "left")
-    return j.withColumn(flag, F.coalesce(F.col("__member"), F.lit(False))) \
-        .drop("__member", *[f"__k{i}" for i in range(len(cols))])
+    k = keys.select(*[F.col(f"`{c}`").try_cast(df.schema[own].dataType).alias(f"__k{i}")
+                      for i, (own, c) in enumerate(zip(cols, key_cols))]).distinct()
+    if row_size(k, len(cols)) is None:
+        k = measured_side(k).withColumn("__member", F.lit(True))
+        return df.join(k, df[f"`{cols[0]}`"] == k["__k0"], "left") \
+            .withColumn(flag, F.coalesce(F.col("__member"), F.lit(False))).drop("__member", "__k0")
+    k = measured_side(by_hash(k.dropna(), k.columns), F.col("__bytes"))
+    j = df.join(k, F.xxhash64(*[df[f"`{c}`"] for c in cols]) == k["__hash"], "left")
+    same = F.exists("__rows", lambda row: reduce(and_, (F.col(f"`{c}`") == row[f"__k{i}"] for i, c in enumerate(cols))))
+    return j.withColumn(flag, F.coalesce(same, F.lit(False))).drop("__hash", "__rows", "__bytes")
 
 
 def children_of(child: DataFrame, removed_parents: DataFrame, child_key: str,

@@ -1,6 +1,8 @@
 """Plan shape: filters reach the scan, no Python in rule plans, no cartesian products,
 no window that gathers a whole table, broadcasts only of bounded inputs."""
 
+import re
+
 from sweepkit.jobs import findings, passes, reports
 from sweepkit.operators import dedup, integrity, sizing
 from sweepkit.sources.site import load_site
@@ -99,3 +101,18 @@ def test_log_totals_spread_their_state(spark, sf_dirs, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(j).stageIds]
     assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_broadcast_rows_are_found_by_one_number(spark):
+    """Found by several keys or by a text, a few rows take a whole memory page."""
+    rows = spark.createDataFrame([(1, 7, "a", "x"), (2, 7, "a", "x"), (3, 8, None, None), (4, 8, None, None), (5, 9, "b", None)],
+                                 "meta_id long, post_id long, meta_key string, meta_value string")
+    first = rows.where("meta_id = 1")
+    marked = dedup.mark_duplicates(rows, ["post_id", "meta_key", "meta_value"], "meta_id")
+    member = integrity.with_member_flag(rows, first, ["post_id", "meta_key"], ["post_id", "meta_key"], "found")
+    parent = integrity.with_parent_flag(rows, first, "meta_key", "meta_key", "found")
+    for df in (marked, member, parent):
+        keys = re.findall(r"HashedRelationBroadcastMode\(List\((.*?)\),\s*false\)", plan(df))
+        assert keys and all(re.fullmatch(r"input\[\d+, bigint, \w+\]", key) for key in keys)
+    assert {r.meta_id: r.kept_id for r in marked.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: None}
+    assert {r.meta_id for r in member.where("found").collect()} == {r.meta_id for r in parent.where("found").collect()} == {1, 2}
