@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sweepkit.operators.sizing import by_hash, hold, measured_side, row_size
+from sweepkit.operators.sizing import by_hash, hold, id_blocks, in_blocks, measured_side, row_size
 from sweepkit.sources.snapshots import shared_root
 
 _PK = "__parent_key"
@@ -42,10 +42,8 @@ def _with_missing(child: DataFrame, parent: DataFrame, child_key: str, parent_ke
                   measured: bool) -> DataFrame:
     """`child` with __missing: true where its key is not NULL and matches no parent key."""
     miss = missing_parent_keys(child, parent, child_key, parent_key)
-    if measured and isinstance(miss.schema["__mk"].dataType, T.StringType):
-        return with_member_flag(child, miss, [child_key], ["__mk"], "__missing")
     if measured:
-        miss = measured_side(miss)
+        return with_member_flag(child, miss, [child_key], ["__mk"], "__missing")
     miss = miss.withColumn("__missing", F.lit(True))
     return child.join(miss, child[f"`{child_key}`"] == miss["__mk"], "left") \
         .withColumn("__missing", F.coalesce("__missing", F.lit(False))).drop("__mk")
@@ -84,10 +82,17 @@ def with_member_flag(df: DataFrame, keys: DataFrame, cols: Sequence[str], key_co
 
     For membership in a set that is usually small (trashed comments, a batch of removed
     keys): the distinct keys are materialized and measured, and broadcast when small,
-    so `df` is probed where it lies. NULL never matches.
+    so `df` is probed where it lies. Ids are kept as a set of bits (`id_blocks`), which stays
+    small beside a large table. NULL never matches.
     """
     k = keys.select(*[F.col(f"`{c}`").try_cast(df.schema[own].dataType).alias(f"__k{i}")
-                      for i, (own, c) in enumerate(zip(cols, key_cols))]).distinct()
+                      for i, (own, c) in enumerate(zip(cols, key_cols))])
+    if len(cols) == 1 and isinstance(k.schema["__k0"].dataType, T.IntegralType):
+        blocks = measured_side(id_blocks(k), F.col("__bytes"))
+        number = df[f"`{cols[0]}`"].cast("bigint")
+        return df.join(blocks, F.shiftright(number, 12) == blocks["__block"], "left") \
+            .withColumn(flag, in_blocks(number)).drop("__block", "__mask", "__words", "__bytes")
+    k = k.distinct()
     if row_size(k, len(cols)) is None:
         k = measured_side(k).withColumn("__member", F.lit(True))
         return df.join(k, df[f"`{cols[0]}`"] == k["__k0"], "left") \
@@ -151,11 +156,12 @@ def resolve_ancestors(removed: DataFrame, id_col: str, parent_col: str,
 
     Returns (id, anc) for every removed row; anc may be 0 or an id absent from the table.
     """
-    ids = removed.select(F.col(id_col).alias("__rid")).distinct()
+    # Each round joins twice, so the removed rows are shuffled and never sent to the driver.
+    ids = removed.select(F.col(id_col).alias("__rid")).distinct().hint("shuffle_hash")
     ptr = removed.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc"))
 
     def step(p: DataFrame) -> DataFrame:
-        hop = p.select(F.col("id").alias("__hid"), F.col("anc").alias("__hanc"))
+        hop = p.select(F.col("id").alias("__hid"), F.col("anc").alias("__hanc")).hint("shuffle_hash")
         j = p.join(hop, p["anc"] == hop["__hid"], "left")
         return j.select("id", F.coalesce(F.col("__hanc"), F.col("anc")).alias("anc"))
 

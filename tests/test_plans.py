@@ -116,3 +116,28 @@ def test_broadcast_rows_are_found_by_one_number(spark):
         assert keys and all(re.fullmatch(r"input\[\d+, bigint, \w+\]", key) for key in keys)
     assert {r.meta_id: r.kept_id for r in marked.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: None}
     assert {r.meta_id for r in member.where("found").collect()} == {r.meta_id for r in parent.where("found").collect()} == {1, 2}
+
+
+def test_sets_of_ids_take_few_bytes(spark):
+    # As one row for each id, 1.5 million of them would be too many to broadcast.
+    ids = spark.range(1_500_000)
+    found = integrity.with_member_flag(spark.range(1_400_000, 1_600_000), ids, ["id"], ["id"], "known")
+    assert "BroadcastHashJoin" in plan(found) and "ShuffledHashJoin" not in plan(found)
+    assert found.where("known").count() == 100_000
+
+
+def test_sets_of_ids_hold_any_number(spark):
+    ends = [0, 1, -1, 63, 64, -64, -65, 4031, 4032, 4095, 4096, -4096, -4097, 2**63 - 1, -2**63]
+    near = sorted({min(max(n + step, -2**63), 2**63 - 1) for n in ends for step in (-2, -1, 0, 1, 2)})
+    ids = spark.createDataFrame([(n,) for n in [*ends, *ends, None]], "id long")
+    rows = spark.createDataFrame([(n,) for n in [*near, None]], "own long")
+    found = integrity.with_member_flag(rows, ids, ["own"], ["id"], "known").collect()
+    assert len(found) == len(near) + 1 and {r.own for r in found if r.known} == set(ends)
+
+
+def test_replies_climb_without_a_broadcast(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(integrity, "hold", lambda df: rounds.append(plan(df)) or df)
+    removed = spark.range(1, 9).selectExpr("id", "id - 1 AS parent")
+    assert {r.anc for r in integrity.resolve_ancestors(removed, "id", "parent").collect()} == {0}
+    assert rounds and not any("Broadcast" in p for p in rounds)
