@@ -8,11 +8,11 @@ Plan, built so that wide values are never shuffled for the whole table:
 1. A narrow pass shuffles only a 64-bit hash of the group columns and counts per hash with
    map-side combining, so a hot group (one owner's repeated value making up a third of
    the table) collapses to one row per task. Hashes seen twice or more are the candidates.
-2. The candidate hashes are held and measured; when small they are broadcast,
-   so every row learns whether it is a candidate without moving.
+2. Of the candidate hashes only the first bits are kept, as a set of some two bytes for each,
+   and broadcast, so every row learns whether it may be a candidate without moving.
 3. Only candidate rows are grouped exactly on (owner, key, value), null-safe, for the
-   lowest id and group size, and joined back. A hash collision only adds a candidate;
-   it never merges two different values.
+   lowest id and group size, and joined back. A hash collision, or a hash that only begins
+   alike, adds a candidate; it never merges two different values.
 
 No window sorts a group in one task.
 """
@@ -26,7 +26,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepkit.operators.sizing import by_hash, hold, hold_table, measure, measured_side
+from sweepkit.operators.sizing import by_hash, hold, hold_table, id_blocks, in_blocks, measure, measured_side
+
+# First bits of the repeated hashes that are looked up: at most 2^26, a set of some 10 MB.
+_MIN_BITS, _MAX_BITS = 16, 26
 
 
 def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
@@ -34,17 +37,20 @@ def _gcols(by: Sequence[str], keys: dict[str, str] | None) -> list[str]:
 
 
 def _candidates(df: DataFrame, gcols: list[str], eligible: Column | None) -> tuple[DataFrame, bool]:
-    """`df` with boolean __cand: eligible rows whose hash repeats; and whether the repeated
-    hashes are few enough to find them without moving `df`."""
+    """`df` with boolean __cand: eligible rows whose hash repeats, or begins like one that does; and
+    whether the repeated hashes are few enough to find them without moving `df`."""
     el = eligible if eligible is not None else F.lit(True)
     hashed = df.withColumn("__h", F.xxhash64(*[F.col(c) for c in gcols])).withColumn("__el", el)
-    repeated = (hashed.where(F.col("__el")).groupBy(F.col("__h").alias("__ch"))
-                .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
-    repeated, few = measure(repeated)
-    repeated = (F.broadcast(repeated) if few else repeated.hint("shuffle_hash")).withColumn("__repeats", F.lit(True))
-    j = hashed.join(repeated, hashed["__h"] == repeated["__ch"], "left")
-    return j.withColumn("__cand", F.col("__el") & F.coalesce(F.col("__repeats"), F.lit(False))) \
-        .drop("__ch", "__repeats", "__el"), few
+    repeated = hold(hashed.where(F.col("__el")).groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+                    .where(F.col("__n") > 1).select("__h"))
+    # So many first bits that at most one row in 16 begins like a repeated hash by chance.
+    bits = min(_MAX_BITS, max(_MIN_BITS, (16 * repeated.count()).bit_length()))
+    begins = F.shiftrightunsigned("__h", 64 - bits)
+    blocks, few = measure(id_blocks(repeated.select(begins)), F.col("__bytes"))
+    blocks = F.broadcast(blocks) if few else blocks.hint("shuffle_hash")
+    j = hashed.join(blocks, F.shiftrightunsigned(hashed["__h"], 64 - bits + 12) == blocks["__block"], "left")
+    return j.withColumn("__cand", F.col("__el") & in_blocks(begins)) \
+        .drop("__block", "__mask", "__words", "__bytes", "__el"), few
 
 
 def _exact_groups(rows: DataFrame, gcols: list[str], id_col: str) -> DataFrame:

@@ -141,3 +141,12 @@ def test_replies_climb_without_a_broadcast(spark, monkeypatch):
     removed = spark.range(1, 9).selectExpr("id", "id - 1 AS parent")
     assert {r.anc for r in integrity.resolve_ancestors(removed, "id", "parent").collect()} == {0}
     assert rounds and not any("Broadcast" in p for p in rounds)
+
+
+def test_rows_of_many_repeated_groups_are_found_where_they_lie(spark):
+    # The 64-bit hashes of 600,000 groups, one row for each, would be too many to broadcast.
+    rows = spark.range(1_210_000).selectExpr("id AS meta_id", "id % 610000 AS post_id", "'a' AS meta_key", "string(id % 610000) AS meta_value")
+    marked = dedup.mark_duplicates(rows, ["post_id", "meta_key", "meta_value"], "meta_id")
+    assert "BroadcastHashJoin" in plan(marked)
+    assert marked.where("kept_id = post_id").count() == 1_200_000
+    assert marked.where("kept_id IS NULL").count() == 10_000
